@@ -20,8 +20,9 @@ from aevault.functions.ages import round_half_away
 from aevault.functions.dates import report_date
 from aevault.operators.compare import compare_sources
 from aevault.operators.repair import repaired_event_date_prefilter
-from aevault.plans.drug import patient_rows, patient_years, repaired_demo
+from aevault.plans.drug import DRUG_EVENT_SQL, DRUG_PATIENT_YEARS_SQL, patient_rows, patient_years, repaired_demo
 from aevault.plans.periods import DEFAULT_COUNTRY, DEFAULT_PERIOD, as_period
+from aevault.plans.vaccine import CLEANSE_VACCINE_EVENTS_SQL, VAX_PATIENT_SQL
 
 # Outcome codes counted by the comparisons.
 OUTCOME_MEASURES = {"death": "DE", "hospitalization": "HO", "life_threat": "LT", "disability": "DS"}
@@ -158,3 +159,64 @@ def compare_by_sex(reports, demo, outcomes, period=DEFAULT_PERIOD, country: str
         "vaccine_cases",
         *[f"vaccine_{m}" for m in measures],
     ).orderBy("sex")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, written as the literal joins of
+# the warehouse entities with default parameters, used to test the comparisons above.
+
+_CROSS_ENTITIES = f"""
+WITH de AS ({DRUG_EVENT_SQL}),
+py AS ({DRUG_PATIENT_YEARS_SQL}),
+ev AS ({CLEANSE_VACCINE_EVENTS_SQL}),
+pt AS ({VAX_PATIENT_SQL}),
+de_f AS (SELECT * FROM de WHERE event_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31' AND country = 'US'),
+ev_f AS (SELECT * FROM ev WHERE onset_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31')
+"""
+
+COMPARE_BY_AGE_SQL = _CROSS_ENTITIES + """,
+d AS (SELECT py.age_yrs AS age, count(DISTINCT py.case_id) AS drug_cases
+      FROM py JOIN de_f ON py.case_id = de_f.case_id GROUP BY py.age_yrs),
+v AS (SELECT pt.age_yrs AS age, count(DISTINCT pt.vaers_id) AS vaccine_cases
+      FROM pt JOIN ev_f ON pt.vaers_id = ev_f.vaers_id GROUP BY pt.age_yrs)
+SELECT d.age, d.drug_cases, v.vaccine_cases FROM d LEFT JOIN v ON d.age = v.age
+WHERE d.age IS NOT NULL ORDER BY d.age
+"""
+
+
+def _month_like_sql(grain: str, drug_expr: str, vax_expr: str) -> str:
+    return _CROSS_ENTITIES + f""",
+d AS (SELECT {drug_expr} AS {grain}, count(DISTINCT case_id) AS drug_cases,
+             count(*) FILTER (WHERE outcome = 'DE') AS drug_death,
+             count(*) FILTER (WHERE outcome = 'HO') AS drug_hospitalization
+      FROM de_f GROUP BY 1),
+v AS (SELECT {vax_expr} AS {grain}, count(DISTINCT vaers_id) AS vaccine_cases,
+             count(*) FILTER (WHERE died) AS vaccine_death,
+             count(*) FILTER (WHERE hospital) AS vaccine_hospitalization
+      FROM ev_f GROUP BY 1)
+SELECT d.{grain}, d.drug_cases, d.drug_death, d.drug_hospitalization, v.vaccine_cases, v.vaccine_death,
+       v.vaccine_hospitalization
+FROM d JOIN v ON d.{grain} = v.{grain} ORDER BY d.{grain}
+"""
+
+
+COMPARE_BY_MONTH_SQL = _month_like_sql("month", "month(event_date)", "month(onset_date)")
+
+COMPARE_BY_DATE_SQL = _month_like_sql("date", "event_date", "onset_date")
+
+COMPARE_BY_SEX_SQL = _CROSS_ENTITIES + """,
+d AS (SELECT py.sex, count(DISTINCT py.case_id) AS drug_cases,
+             count(*) FILTER (WHERE de_f.outcome = 'DE') AS drug_death,
+             count(*) FILTER (WHERE de_f.outcome = 'HO') AS drug_hospitalization,
+             count(*) FILTER (WHERE de_f.outcome = 'LT') AS drug_life_threat,
+             count(*) FILTER (WHERE de_f.outcome = 'DS') AS drug_disability
+      FROM py JOIN de_f ON py.case_id = de_f.case_id WHERE py.sex IN ('M', 'F') GROUP BY py.sex),
+v AS (SELECT pt.sex, count(DISTINCT pt.vaers_id) AS vaccine_cases,
+             count(*) FILTER (WHERE ev_f.died) AS vaccine_death,
+             count(*) FILTER (WHERE ev_f.hospital) AS vaccine_hospitalization,
+             count(*) FILTER (WHERE ev_f.l_threat) AS vaccine_life_threat,
+             count(*) FILTER (WHERE ev_f.disable) AS vaccine_disability
+      FROM pt JOIN ev_f ON pt.vaers_id = ev_f.vaers_id WHERE pt.sex IN ('M', 'F') GROUP BY pt.sex)
+SELECT d.sex, d.drug_cases, d.drug_death, d.drug_hospitalization, d.drug_life_threat, d.drug_disability,
+       v.vaccine_cases, v.vaccine_death, v.vaccine_hospitalization, v.vaccine_life_threat, v.vaccine_disability
+FROM d JOIN v ON d.sex = v.sex ORDER BY d.sex
+"""

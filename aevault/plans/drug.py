@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aevault.functions.ages import age_in_years, has_known_unit
 from aevault.operators.keys import add_surrogate_key, attach_key, build_dimension
+from aevault.operators.repair import EVENT_DATE_FIXES as _EVENT_DATE_FIXES
 from aevault.operators.repair import apply_repairs, rules_for
 
 PATIENT_COLUMNS = ("case_id", "sex", "age", "age_unit", "age_group", "weight", "weight_unit")
@@ -181,3 +182,110 @@ def age_reconcile(patients: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("before_rows"),
         F.count_if(keeps_age()).alias("after_rows"),
     ).select("age_unit", "before_rows", "after_rows", (F.col("before_rows") - F.col("after_rows")).alias("lost"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the models above.
+
+
+def _nulls_first(cols) -> str:
+    return ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
+
+
+_DATE_FIXES_SQL = " ".join(
+    f"WHEN DATE '{bad.isoformat()}' THEN DATE '{good.isoformat()}'" for bad, good in _EVENT_DATE_FIXES.items()
+)
+
+DRUG_REPAIRED_DEMO_SQL = f"""
+SELECT * REPLACE (
+  CASE event_dt_num {_DATE_FIXES_SQL} ELSE event_dt_num END AS event_dt_num,
+  coalesce(mfr_sndr, 'FDA-CTU') AS mfr_sndr,
+  CASE WHEN age < 0 THEN CAST(10 AS BIGINT) ELSE age END AS age,
+  CASE WHEN age_grp = 'A' AND age_cod IN ('HR', 'WK') THEN 'YR' ELSE age_cod END AS age_cod,
+  CASE WHEN age_cod = 'DY' AND age_grp = 'A' THEN 'N' ELSE age_grp END AS age_grp)
+FROM drug_demo
+"""
+
+DRUG_REPAIRED_LINES_SQL = "SELECT * REPLACE (coalesce(prod_ai, 'UNKNOWN') AS prod_ai) FROM drug_lines"
+
+DRUG_PATIENT_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_nulls_first(PATIENT_COLUMNS)}) AS patient_id, * FROM (
+  SELECT primaryid AS case_id, sex, age, age_cod AS age_unit, age_grp AS age_group, wt AS weight,
+         wt_cod AS weight_unit
+  FROM ({DRUG_REPAIRED_DEMO_SQL}))
+"""
+
+DRUG_MAKER_SQL = f"""
+SELECT row_number() OVER (ORDER BY drug_manu ASC NULLS FIRST) AS manu_id, drug_manu
+FROM (SELECT DISTINCT mfr_sndr AS drug_manu FROM ({DRUG_REPAIRED_DEMO_SQL}))
+"""
+
+DRUG_EVENT_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_nulls_first(('case_id', 'event_date', 'country', 'outcome'))}) AS event_id, *
+FROM (
+  SELECT d.primaryid AS case_id, d.event_dt_num AS event_date, d.occr_country AS country, o.outc_cod AS outcome
+  FROM ({DRUG_REPAIRED_DEMO_SQL}) d LEFT JOIN drug_outcomes o ON d.primaryid = o.primaryid)
+"""
+
+DRUG_CASE_SQL = f"""
+SELECT d.primaryid AS case_id, d.i_f_code AS status, d.rept_cod AS type, d.rept_dt_num AS case_date,
+       d.fda_dt_num AS fda_date, d.mfr_dt_num AS manu_date, m.manu_id, d.to_mfr AS manu_notifd,
+       d.occp_cod AS reporter_occp, d.reporter_country
+FROM ({DRUG_REPAIRED_DEMO_SQL}) d JOIN ({DRUG_MAKER_SQL}) m ON d.mfr_sndr = m.drug_manu
+"""
+
+DRUG_NAME_DIM_SQL = """
+SELECT row_number() OVER (ORDER BY drug_name ASC NULLS FIRST) AS drug_id, drug_name
+FROM (SELECT DISTINCT drugname AS drug_name FROM drug_lines)
+"""
+
+DRUG_INGREDIENT_DIM_SQL = f"""
+SELECT row_number() OVER (ORDER BY active_ingredient ASC NULLS FIRST) AS ingredient_id, active_ingredient
+FROM (SELECT DISTINCT prod_ai AS active_ingredient FROM ({DRUG_REPAIRED_LINES_SQL}))
+"""
+
+DRUG_ADMIN_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_nulls_first(ADMIN_COLUMNS)}) AS admin_id, * FROM (
+  SELECT l.primaryid AS case_id, n.drug_id, i.ingredient_id, l.drug_seq, l.role_cod AS drug_role,
+         l.lot_num AS drug_lot, l.route AS drug_route, l.dose_form, l.dose_freq, l.dose_amt, l.dose_unit,
+         l.cum_dose_chr AS cum_dose, l.cum_dose_unit, l.dechal, l.rechal
+  FROM ({DRUG_REPAIRED_LINES_SQL}) l
+  LEFT JOIN ({DRUG_NAME_DIM_SQL}) n ON l.drugname = n.drug_name
+  LEFT JOIN ({DRUG_INGREDIENT_DIM_SQL}) i ON l.prod_ai = i.active_ingredient)
+"""
+
+DRUG_REACTION_FACT_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_nulls_first(('case_id', 'reaction', 'recur_reaction'))}) AS reaction_id, *
+FROM (
+  SELECT c.case_id, r.pt AS reaction, r.drug_rec_act AS recur_reaction
+  FROM drug_reactions r LEFT JOIN ({DRUG_CASE_SQL}) c ON r.primaryid = c.case_id)
+"""
+
+DRUG_DIAGNOSIS_SQL = f"""
+SELECT row_number() OVER (ORDER BY admin_id ASC NULLS FIRST, diagnosis ASC NULLS FIRST) AS diagnosis_id, *
+FROM (
+  SELECT a.admin_id, i.indi_pt AS diagnosis
+  FROM drug_indications i LEFT JOIN ({DRUG_ADMIN_SQL}) a
+    ON i.primaryid = a.case_id AND i.indi_drug_seq = a.drug_seq)
+"""
+
+DRUG_PATIENT_YEARS_SQL = f"""
+SELECT patient_id, case_id, sex,
+  CAST(CASE age_unit WHEN 'YR' THEN age
+    WHEN 'MON' THEN floor(CAST(age AS DOUBLE) / 12.0)
+    WHEN 'WK' THEN floor(CAST(age AS DOUBLE) / 52.14)
+    WHEN 'DY' THEN floor(CAST(age AS DOUBLE) / 365.0)
+    WHEN 'HR' THEN floor(CAST(age AS DOUBLE) / 8760.0)
+    WHEN 'DEC' THEN age * 10 END AS BIGINT) AS age_yrs,
+  age_group, weight, weight_unit
+FROM ({DRUG_PATIENT_SQL})
+WHERE age IS NULL OR age_unit IN ('YR', 'MON', 'WK', 'DY', 'HR', 'DEC')
+"""
+
+DRUG_AGE_RECONCILE_SQL = f"""
+WITH p AS ({DRUG_PATIENT_SQL}), y AS ({DRUG_PATIENT_YEARS_SQL}),
+b AS (SELECT age_unit, count(*) AS before_rows FROM p GROUP BY age_unit),
+a AS (SELECT p.age_unit, count(*) AS after_rows FROM y JOIN p ON y.patient_id = p.patient_id GROUP BY p.age_unit)
+SELECT b.age_unit, b.before_rows, coalesce(a.after_rows, 0) AS after_rows,
+       b.before_rows - coalesce(a.after_rows, 0) AS lost
+FROM b LEFT JOIN a ON b.age_unit IS NOT DISTINCT FROM a.age_unit
+"""

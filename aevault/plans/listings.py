@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aevault.operators.compare import any_slot_equals, ordered_by, top_k
-from aevault.plans.vaccine import SYMPTOM_SLOTS, UNKNOWN_MAKER, typed_reports
+from aevault.plans.vaccine import (
+    SYMPTOM_SLOTS,
+    UNKNOWN_MAKER,
+    VAX_PATIENT_EVENT_SQL,
+    VAX_TYPED_REPORTS_SQL,
+    VAX_VACCINE_EVENT_SQL,
+    typed_reports,
+)
 
 SYMPTOM_PAIR_COLUMNS = (
     "vaers_id", "symptom1", "symptomversion1", "symptom2", "symptomversion2", "symptom3", "symptomversion3",
@@ -140,3 +147,74 @@ def recovered_in_state(
     cols = ["vax_name", "vax_type", "symptom1", "symptom2", "symptom3"]
     rows = d.join(s, "vaers_id").select(*cols)
     return top_k(rows, ordered_by(cols), k)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, written as the literal joins the
+# listings describe, used to test the listings above.
+
+YOUNGEST_HOSPITAL_DEATHS_SQL = f"""
+SELECT * FROM ({VAX_TYPED_REPORTS_SQL}) WHERE died AND hospital AND age_yrs IS NOT NULL
+ORDER BY age_yrs, vaers_id LIMIT 10
+"""
+
+CHILD_ER_VISITS_SQL = f"""
+SELECT * FROM ({VAX_TYPED_REPORTS_SQL}) WHERE age_yrs < 10 AND er_visit
+ORDER BY sex ASC NULLS FIRST, vaers_id LIMIT 20
+"""
+
+SYMPTOM_PAIR_SQL = """
+SELECT * FROM vax_symptoms WHERE symptom1 = 'Nausea' AND symptom2 = 'Vomiting'
+ORDER BY """ + ", ".join(f"{c} ASC NULLS FIRST" for c in SYMPTOM_PAIR_COLUMNS) + " LIMIT 5"
+
+KNOWN_MAKER_DOSES_SQL = """
+SELECT * FROM vax_doses WHERE vax_type = 'FLUX' AND vax_manu IS NOT NULL AND vax_manu <> 'UNKNOWN MANUFACTURER'
+"""
+
+FATAL_CASE_VACCINES_SQL = f"""
+SELECT p.datedied, v.vax_date, v.vax_name, v.vax_type, v.vax_manu
+FROM ({VAX_PATIENT_EVENT_SQL}) p JOIN ({VAX_VACCINE_EVENT_SQL}) v ON p.vaers_id = v.vaers_id
+WHERE p.died
+ORDER BY p.datedied DESC NULLS LAST, v.vax_date ASC NULLS FIRST, v.vax_name ASC NULLS FIRST,
+         v.vax_type ASC NULLS FIRST, v.vax_manu ASC NULLS FIRST
+LIMIT 12
+"""
+
+FATAL_CASE_ROUTES_SQL = f"""
+SELECT v.vax_date, p.onset_date, v.vax_route
+FROM ({VAX_PATIENT_EVENT_SQL}) p JOIN ({VAX_VACCINE_EVENT_SQL}) v ON p.vaers_id = v.vaers_id
+WHERE p.died
+ORDER BY v.vax_date DESC NULLS LAST, p.onset_date ASC NULLS FIRST, v.vax_route ASC NULLS FIRST
+LIMIT 12
+"""
+
+VACCINES_FOR_SYMPTOM_SQL = """
+SELECT d.vax_name, d.vax_type, d.vax_manu
+FROM vax_doses d FULL OUTER JOIN vax_symptoms s ON d.vaers_id = s.vaers_id
+WHERE s.symptom1 = 'Blindness' OR s.symptom2 = 'Blindness' OR s.symptom3 = 'Blindness'
+ORDER BY d.vax_name ASC NULLS FIRST, d.vax_type ASC NULLS FIRST, d.vax_manu ASC NULLS FIRST
+LIMIT 12
+"""
+
+SYMPTOMS_FOR_VACCINE_SQL = """
+SELECT s.symptom1, s.symptom2, s.symptom3
+FROM vax_symptoms s FULL OUTER JOIN vax_doses d ON s.vaers_id = d.vaers_id
+WHERE d.vax_type = 'HPVX'
+ORDER BY d.vaers_id DESC, s.symptom1 ASC NULLS FIRST, s.symptom2 ASC NULLS FIRST, s.symptom3 ASC NULLS FIRST
+LIMIT 12
+"""
+
+LIFE_THREAT_ER_SYMPTOMS_SQL = f"""
+SELECT s.symptom1, s.symptom2, s.symptom3
+FROM vax_symptoms s FULL OUTER JOIN ({VAX_TYPED_REPORTS_SQL}) r ON s.vaers_id = r.vaers_id
+WHERE r.er_visit AND r.l_threat
+ORDER BY r.vax_date DESC NULLS LAST
+"""
+
+RECOVERED_IN_STATE_SQL = """
+SELECT d.vax_name, d.vax_type, s.symptom1, s.symptom2, s.symptom3
+FROM vax_reports r JOIN vax_doses d ON r.vaers_id = d.vaers_id JOIN vax_symptoms s ON r.vaers_id = s.vaers_id
+WHERE r.recovd = 'Y' AND r.state = 'TX'
+ORDER BY d.vax_name ASC NULLS FIRST, d.vax_type ASC NULLS FIRST, s.symptom1 ASC NULLS FIRST,
+         s.symptom2 ASC NULLS FIRST, s.symptom3 ASC NULLS FIRST
+LIMIT 12
+"""

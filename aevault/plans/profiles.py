@@ -124,3 +124,76 @@ def staging_relationships(reports: DataFrame, symptoms: DataFrame, doses: DataFr
             for ln, left, rn, right in pairs
         ]
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the profiles above.
+
+STAGING_KEY_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT table_name, key_columns, rows, distinct_keys, rows = distinct_keys AS passed FROM ("
+    f"SELECT '{name}' AS table_name, '{','.join(keys)}' AS key_columns, "
+    f"(SELECT count(*) FROM {name}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(keys)} FROM {name} WHERE "
+    + " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    + ")) AS distinct_keys)"
+    for name, keys in NATURAL_KEYS
+)
+
+DUPLICATE_ROW_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT table_name, rows, distinct_rows, rows - distinct_rows AS repeated FROM ("
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows)"
+    for name in ("vax_reports", "vax_symptoms", "vax_doses", "drug_demo", "drug_lines", "drug_reactions",
+                 "drug_outcomes", "drug_indications")
+)
+EVENT_DATE_DOMAIN_SQL = """
+SELECT event_dt_num, count(*) AS rows FROM drug_demo GROUP BY event_dt_num ORDER BY event_dt_num ASC NULLS FIRST
+"""
+
+VACCINE_ORPHANS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, c.vaers_id, count(*) AS rows FROM {t} c "
+    "LEFT JOIN vax_reports r ON c.vaers_id = r.vaers_id WHERE r.vaers_id IS NULL GROUP BY c.vaers_id"
+    for t in ("vax_symptoms", "vax_doses")
+)
+
+DRUG_ORPHANS_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{t}' AS table_name, c.primaryid, CAST(NULL AS BIGINT) AS seq, count(*) AS rows FROM {t} c "
+        "WHERE NOT EXISTS (SELECT 1 FROM drug_demo d WHERE d.primaryid = c.primaryid) GROUP BY c.primaryid"
+        for t in ("drug_reactions", "drug_outcomes", "drug_lines")
+    ]
+    + [
+        "SELECT 'drug_indications' AS table_name, i.primaryid, i.indi_drug_seq AS seq, count(*) AS rows "
+        "FROM drug_indications i WHERE NOT EXISTS (SELECT 1 FROM drug_lines l "
+        "WHERE l.primaryid = i.primaryid AND l.drug_seq = i.indi_drug_seq) GROUP BY i.primaryid, i.indi_drug_seq"
+    ]
+)
+
+FLAG_CODE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+    f"count(*) FILTER (WHERE {c} IN ({', '.join(repr(x) for x in codes)})) AS expected_rows, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(x) for x in codes)})) AS other_rows "
+    "FROM vax_reports"
+    for c, codes in EXPECTED_FLAG_CODES.items()
+)
+
+
+def _relationship_sql(left: str, right: str) -> str:
+    return f"""
+SELECT left_table, right_table, left_rows, right_rows, left_keys, right_keys,
+  CASE WHEN left_keyed = left_keys AND right_keyed = right_keys THEN 'one-to-one'
+       WHEN left_keyed = left_keys THEN 'one-to-many'
+       WHEN right_keyed = right_keys THEN 'many-to-one'
+       ELSE 'many-to-many' END AS kind,
+  join_rows
+FROM (SELECT '{left}' AS left_table, '{right}' AS right_table,
+  (SELECT count(*) FROM {left}) AS left_rows, (SELECT count(*) FROM {right}) AS right_rows,
+  (SELECT count(DISTINCT vaers_id) FROM {left}) AS left_keys, (SELECT count(DISTINCT vaers_id) FROM {right}) AS right_keys,
+  (SELECT count(vaers_id) FROM {left}) AS left_keyed, (SELECT count(vaers_id) FROM {right}) AS right_keyed,
+  (SELECT count(*) FROM {left} l JOIN {right} r ON l.vaers_id = r.vaers_id) AS join_rows)
+"""
+
+
+STAGING_RELATIONSHIPS_SQL = " UNION ALL ".join(
+    _relationship_sql(a, b)
+    for a, b in (("vax_reports", "vax_symptoms"), ("vax_reports", "vax_doses"), ("vax_symptoms", "vax_doses"))
+)

@@ -17,7 +17,16 @@ from aevault.functions.ages import round_half_away
 from aevault.functions.dates import report_date
 from aevault.operators.compare import above_average, top_k
 from aevault.plans.periods import DEFAULT_PERIOD, as_period
-from aevault.plans.vaccine import UNKNOWN_MAKER, administrations, clean_events
+from aevault.plans.vaccine import (
+    CLEANSE_VACCINATIONS_SQL,
+    CLEANSE_VACCINE_EVENTS_SQL,
+    UNKNOWN_MAKER,
+    VAX_MAKER_DIM_SQL,
+    VAX_PATIENT_SQL,
+    VAX_VACCINE_DIM_SQL,
+    administrations,
+    clean_events,
+)
 
 # Raw-text forms of the cleansed flags: a cleansed flag is true exactly when the raw
 # text is 'Y'.
@@ -133,3 +142,79 @@ def hospitalizations_by_vaccine(reports: DataFrame, doses: DataFrame, k: int | N
     adm = administrations(reports.filter(hospitalized()), doses).filter(F.col("vax_name").isNotNull())
     agg = adm.groupBy("vax_name").agg(F.count(F.lit(1)).alias("hospitalizations"))
     return top_k(agg, [F.col("hospitalizations").desc(), F.col("vax_name").asc()], k)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, written as the literal joins of
+# the warehouse entities, used to test the reports above.
+
+_ENTITIES = f"""
+WITH ev AS ({CLEANSE_VACCINE_EVENTS_SQL}),
+pt AS ({VAX_PATIENT_SQL}),
+vc AS ({CLEANSE_VACCINATIONS_SQL}),
+vd AS ({VAX_VACCINE_DIM_SQL}),
+md AS ({VAX_MAKER_DIM_SQL})
+"""
+
+CASES_BY_DATE_SQL = _ENTITIES + """
+SELECT onset_date AS date, count(*) AS cases, count(*) FILTER (WHERE died) AS deaths,
+       count(*) FILTER (WHERE recovd) AS recovered
+FROM ev WHERE onset_date IS NOT NULL GROUP BY onset_date ORDER BY date DESC LIMIT 10
+"""
+
+CASES_BY_STATE_SQL = _ENTITIES + """
+SELECT pt.state, count(*) AS cases FROM pt JOIN ev ON pt.vaers_id = ev.vaers_id
+WHERE pt.state IS NOT NULL AND ev.onset_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31'
+GROUP BY pt.state ORDER BY cases DESC, state LIMIT 10
+"""
+
+DEATHS_BY_VACCINE_SQL = _ENTITIES + """
+SELECT vd.vax_name AS vaccine_name, count(*) AS deaths, max(pt.age_yrs) AS max_patient_age,
+       min(pt.age_yrs) AS min_patient_age
+FROM vd JOIN vc ON vd.vax_id = vc.vax_id JOIN ev ON vc.vaers_id = ev.vaers_id JOIN pt ON vc.vaers_id = pt.vaers_id
+WHERE ev.died GROUP BY vd.vax_name HAVING count(*) > 5 AND max(pt.age_yrs) IS NOT NULL
+ORDER BY deaths DESC, vaccine_name
+"""
+
+DEATH_AGE_BY_STATE_SQL = _ENTITIES + """
+SELECT pt.state, avg(pt.age_yrs) AS average_age, count(*) AS deaths FROM pt JOIN ev ON pt.vaers_id = ev.vaers_id
+WHERE ev.died AND pt.state IS NOT NULL GROUP BY pt.state ORDER BY deaths DESC, state LIMIT 10
+"""
+
+DEATHS_BY_MANUFACTURER_SQL = _ENTITIES + """
+SELECT md.vax_manu AS vaccine_manufacturer, count(*) AS deaths
+FROM md JOIN vc ON md.manu_id = vc.manu_id JOIN ev ON vc.vaers_id = ev.vaers_id
+WHERE ev.died AND md.vax_manu IS NOT NULL AND md.vax_manu <> 'UNKNOWN MANUFACTURER'
+GROUP BY md.vax_manu ORDER BY deaths DESC, vaccine_manufacturer
+"""
+
+MULTI_MAKER_VACCINES_SQL = _ENTITIES + """
+SELECT vd.vax_name AS vaccine_name, count(DISTINCT md.vax_manu) AS num_manufacturers
+FROM md JOIN vc ON md.manu_id = vc.manu_id JOIN vd ON vc.vax_id = vd.vax_id
+WHERE md.vax_manu IS NOT NULL AND md.vax_manu <> 'UNKNOWN MANUFACTURER'
+GROUP BY vd.vax_name HAVING count(DISTINCT md.vax_manu) > 1 ORDER BY vaccine_name
+"""
+
+STATES_ABOVE_AVERAGE_DEATHS_SQL = _ENTITIES + """,
+per_state AS (
+  SELECT pt.state, count(*) FILTER (WHERE ev.died) AS deaths FROM pt JOIN ev ON pt.vaers_id = ev.vaers_id
+  WHERE pt.state IS NOT NULL GROUP BY pt.state)
+SELECT state, deaths FROM per_state WHERE deaths > (SELECT avg(deaths) FROM per_state)
+ORDER BY deaths DESC, state LIMIT 10
+"""
+
+DEATHS_BY_AGE_SQL = _ENTITIES + """
+SELECT pt.age_yrs AS age, count(*) AS deaths FROM pt JOIN ev ON pt.vaers_id = ev.vaers_id
+WHERE ev.died AND pt.age_yrs IS NOT NULL AND ev.onset_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31'
+GROUP BY pt.age_yrs ORDER BY deaths DESC, age LIMIT 10
+"""
+
+HOSPITALIZATIONS_BY_SEX_SQL = _ENTITIES + """
+SELECT pt.sex, count(*) AS hospitalizations FROM pt JOIN ev ON pt.vaers_id = ev.vaers_id
+WHERE ev.hospital AND pt.sex IS NOT NULL AND pt.sex <> 'U' GROUP BY pt.sex ORDER BY hospitalizations DESC, sex
+"""
+
+HOSPITALIZATIONS_BY_VACCINE_SQL = _ENTITIES + """
+SELECT vd.vax_name, count(*) AS hospitalizations
+FROM vd JOIN vc ON vd.vax_id = vc.vax_id JOIN ev ON vc.vaers_id = ev.vaers_id
+WHERE ev.hospital AND vd.vax_name IS NOT NULL GROUP BY vd.vax_name ORDER BY hospitalizations DESC, vax_name LIMIT 10
+"""

@@ -153,3 +153,91 @@ def vaccine_event(reports: DataFrame, doses: DataFrame) -> DataFrame:
     return doses.join(rep, "vaers_id").select(
         "vaers_id", "vax_date", "vax_type", "vax_manu", "vax_name", "vax_lot", "vax_route", "vax_site"
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the models above.
+
+
+def _sql_date(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) "
+        f"WHEN regexp_full_match({c}, '\\d{{2}}-\\d{{2}}-\\d{{2}}') "
+        f"THEN CAST(try_strptime(substr({c}, 1, 6) || '20' || substr({c}, 7, 2), '%m-%d-%Y') AS DATE) END"
+    )
+
+
+def _sql_typed(c: str) -> str:
+    if c in DATE_COLUMNS:
+        return f"{_sql_date(c)} AS {c}"
+    if c in FLAG_COLUMNS:
+        return f"CASE WHEN {c} = 'Y' THEN TRUE END AS {c}"
+    return c
+
+
+def _nulls_first(cols) -> str:
+    return ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
+
+
+VAX_TYPED_REPORTS_SQL = (
+    "SELECT " + ", ".join(_sql_typed(c) for c in schemas.column_names(schemas.VAX_REPORTS_TYPED)) + " FROM vax_reports"
+)
+
+VAX_EVENT_SQL = f"SELECT {', '.join(EVENT_COLUMNS)} FROM ({VAX_TYPED_REPORTS_SQL})"
+
+CLEANSE_VACCINE_EVENTS_SQL = (
+    "SELECT vaers_id, onset_date, CASE WHEN recovd = 'Y' THEN TRUE WHEN recovd = 'N' THEN FALSE END AS recovd, "
+    "coalesce(died, FALSE) AS died, datedied, coalesce(l_threat, FALSE) AS l_threat, "
+    "coalesce(ofc_visit, FALSE) AS ofc_visit, coalesce(er_visit, FALSE) AS er_visit, "
+    "coalesce(er_ed_visit, FALSE) AS er_ed_visit, coalesce(hospital, FALSE) AS hospital, hospdays, "
+    "coalesce(x_stay, FALSE) AS x_stay, coalesce(disable, FALSE) AS disable, "
+    "CASE WHEN birth_defect IS NULL THEN FALSE WHEN birth_defect = 'Y' THEN TRUE END AS birth_defect, "
+    f"other_meds, cur_ill, history, prior_vax FROM ({VAX_EVENT_SQL})"
+)
+
+VAX_PATIENT_SQL = (
+    f"SELECT row_number() OVER (ORDER BY {_nulls_first(PATIENT_COLUMNS)}) AS patient_id, * FROM ("
+    "SELECT vaers_id, state, CAST(round(age_yrs) AS BIGINT) AS age_yrs, sex, allergies FROM vax_reports)"
+)
+
+VAX_SYMPTOM_SQL = (
+    f"SELECT row_number() OVER (ORDER BY {_nulls_first(('vaers_id',) + SYMPTOM_SLOTS)}) AS symptom_id, "
+    f"vaers_id, {', '.join(SYMPTOM_SLOTS)} FROM vax_symptoms"
+)
+
+VAX_VACCINE_DIM_SQL = (
+    f"SELECT row_number() OVER (ORDER BY {_nulls_first(('vax_name', 'vax_type'))}) AS vax_id, vax_name, vax_type "
+    "FROM (SELECT DISTINCT vax_name, vax_type FROM vax_doses)"
+)
+
+VAX_MAKER_DIM_SQL = (
+    "SELECT row_number() OVER (ORDER BY vax_manu ASC NULLS FIRST) AS manu_id, vax_manu "
+    "FROM (SELECT DISTINCT vax_manu FROM vax_doses)"
+)
+
+VAX_VACCINATION_SQL = f"""
+WITH vdim AS ({VAX_VACCINE_DIM_SQL}),
+mdim AS ({VAX_MAKER_DIM_SQL}),
+tr AS ({VAX_TYPED_REPORTS_SQL}),
+adm AS (
+  SELECT DISTINCT d.vaers_id, r.vax_date, v.vax_id, m.manu_id, r.v_adminby, r.v_fundby, d.vax_route, d.vax_site
+  FROM vax_doses d JOIN tr r ON d.vaers_id = r.vaers_id
+  LEFT JOIN vdim v ON d.vax_name = v.vax_name
+  LEFT JOIN mdim m ON d.vax_manu = m.vax_manu)
+SELECT row_number() OVER (ORDER BY {_nulls_first(VACCINATION_COLUMNS)}) AS vaccination_id, * FROM adm
+"""
+
+CLEANSE_VACCINATIONS_SQL = (
+    "SELECT vaccination_id, vaers_id, vax_date, vax_id, manu_id, v_adminby, coalesce(v_fundby, 'UNK') AS v_fundby, "
+    f"coalesce(vax_route, 'UN') AS vax_route, coalesce(vax_site, 'UN') AS vax_site FROM ({VAX_VACCINATION_SQL})"
+)
+
+VAX_PATIENT_EVENT_SQL = f"""
+SELECT r.vaers_id, r.state, r.sex, r.age_yrs, r.died, r.er_visit, r.l_threat, r.hospital, r.datedied, r.onset_date,
+       r.recovd, s.symptom1, s.symptom2, s.symptom3, s.symptom4, s.symptom5
+FROM ({VAX_TYPED_REPORTS_SQL}) r LEFT JOIN vax_symptoms s ON r.vaers_id = s.vaers_id
+"""
+
+VAX_VACCINE_EVENT_SQL = f"""
+SELECT d.vaers_id, r.vax_date, d.vax_type, d.vax_manu, d.vax_name, d.vax_lot, d.vax_route, d.vax_site
+FROM vax_doses d JOIN ({VAX_TYPED_REPORTS_SQL}) r ON d.vaers_id = r.vaers_id
+"""
