@@ -161,6 +161,12 @@ SELECT onset_date AS date, count(*) AS cases, count(*) FILTER (WHERE died) AS de
 FROM ev WHERE onset_date IS NOT NULL GROUP BY onset_date ORDER BY date DESC LIMIT 10
 """
 
+CASES_BY_DATE_ALL_SQL = _ENTITIES + """
+SELECT onset_date AS date, count(*) AS cases, count(*) FILTER (WHERE died) AS deaths,
+       count(*) FILTER (WHERE recovd) AS recovered
+FROM ev WHERE onset_date IS NOT NULL GROUP BY onset_date
+"""
+
 CASES_BY_STATE_SQL = _ENTITIES + """
 SELECT pt.state, count(*) AS cases FROM pt JOIN ev ON pt.vaers_id = ev.vaers_id
 WHERE pt.state IS NOT NULL AND ev.onset_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31'

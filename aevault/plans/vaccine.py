@@ -38,22 +38,24 @@ VACCINATION_COLUMNS = (
 UNKNOWN_MAKER = "UNKNOWN MANUFACTURER"
 
 
-def typed_column(name: str):
-    """The typed form of one raw report column."""
-    if name in DATE_COLUMNS:
+def typed_column(name: str, current: str = "string"):
+    """The typed form of one report column; a column already typed passes through."""
+    if name in DATE_COLUMNS and current == "string":
         return report_date(name).alias(name)
-    if name in FLAG_COLUMNS:
+    if name in FLAG_COLUMNS and current == "string":
         return y_flag(name).alias(name)
     return F.col(name)
 
 
 def typed_reports(reports: DataFrame, columns=None) -> DataFrame:
-    """Raw reports with text dates parsed and ``Y`` flags as booleans; order kept.
+    """Reports with text dates parsed and ``Y`` flags as booleans; order kept.
 
-    ``columns`` selects a subset, so a report reading three columns scans three.
+    Accepts the raw table or the typed staging table. ``columns`` selects a subset, so
+    a report reading three columns scans three.
     """
     names = list(columns or schemas.column_names(schemas.VAX_REPORTS_TYPED))
-    return reports.select(*[typed_column(c) for c in names])
+    types = dict(reports.dtypes)
+    return reports.select(*[typed_column(c, types.get(c, "string")) for c in names])
 
 
 def patient_rows(reports: DataFrame) -> DataFrame:

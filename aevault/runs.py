@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aevault import schemas
-from aevault.plans import cross, drug, listings, profiles, reports, vaccine
+from aevault.session import ensure_checkpoint_dir
+from aevault.sources.sinks import run_id
+from aevault.plans import cross, drug, jobs, listings, profiles, reports, vaccine, views
 from aevault.sources.raw import drug_tables, read_raw, vaccine_tables
+from aevault.sources.sinks import create_namespace
+from aevault.streaming import reports_stream
 
 
 def _raw(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
@@ -278,3 +282,86 @@ def flag_code_audit(spark: SparkSession, root: str) -> DataFrame:
 def staging_relationships(spark: SparkSession, root: str) -> DataFrame:
     v = vaccine_tables(spark, root)
     return profiles.staging_relationships(v.reports, v.symptoms, v.doses)
+
+
+# Jobs that write catalog tables, views and streams. Tables go to the session's catalog
+# (``spark.sql.warehouse.dir`` unless a namespace already has a location); snapshots and
+# stream state go to a fresh folder of the current run under the shared checkpoint folder.
+
+
+def _run_folder(spark: SparkSession, purpose: str) -> str:
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{purpose}/{run_id()}"
+
+
+def load_vaccine_staging(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.load_vaccine_staging(spark, root)
+
+
+def load_drug_staging(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.load_drug_staging(spark, root)
+
+
+def repair_drug_staging(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.repair_drug_staging(spark, root)
+
+
+def cleanse_vaccine_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """The event cleansing written to its declared schema in the vaccine warehouse."""
+    layers = jobs.VACCINE_LAYERS
+    create_namespace(spark, layers.warehouse, layers.location)
+    event = vaccine.event(read_raw(spark, root, "vax_reports"))
+    return jobs.cleanse_events_to_table(event, f"`{layers.warehouse}`.`cleanse_vaccine_events`")
+
+
+def cleanse_vaccinations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The vaccination cleansing written to its declared schema in the vaccine warehouse."""
+    layers = jobs.VACCINE_LAYERS
+    create_namespace(spark, layers.warehouse, layers.location)
+    return jobs.cleanse_vaccinations_to_table(vax_vaccination(spark, root), f"`{layers.warehouse}`.`cleanse_vaccinations`")
+
+
+def cleanse_vaccine_events_trial(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.cleanse_events_trial(spark, root, _run_folder(spark, "snapshots"))
+
+
+def build_vaccine_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.build_vaccine_warehouse(spark, root)
+
+
+def build_drug_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.build_drug_warehouse(spark, root)
+
+
+def publish_vaccine_views(spark: SparkSession, root: str) -> DataFrame:
+    """Build the vaccine warehouse, then publish its three dashboard views."""
+    layers = jobs.VACCINE_LAYERS
+    jobs.build_vaccine_tables(spark, root, layers)
+    return views.publish_views(spark, layers.warehouse, views.vaccine_view_sql(layers.warehouse), layers.location)
+
+
+def publish_cross_dataset_views(spark: SparkSession, root: str) -> DataFrame:
+    """Build both warehouses, then publish the four comparison views in the reporting namespace."""
+    jobs.build_vaccine_tables(spark, root, jobs.VACCINE_LAYERS)
+    jobs.build_drug_tables(spark, root, jobs.DRUG_LAYERS)
+    sql = views.cross_view_sql(jobs.VACCINE_LAYERS.warehouse, jobs.DRUG_LAYERS.warehouse)
+    return views.publish_views(spark, jobs.REPORTING, sql)
+
+
+def cleanse_vaccine_events_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the report file through the cleansing into a fresh output folder; return the output."""
+    folder = _run_folder(spark, "streams/cleanse_vaccine_events")
+    source = reports_stream.report_stream(spark, root, files_per_batch=1, glob="vax_reports*.parquet")
+    reports_stream.cleanse_stream(source, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/output")
+
+
+def cases_by_date_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the report file into the daily counts table; return the table."""
+    folder = _run_folder(spark, "streams/cases_by_date")
+    layers = jobs.VACCINE_LAYERS
+    create_namespace(spark, layers.warehouse, layers.location)
+    table = f"`{layers.warehouse}`.`cases_by_date_stream`"
+    source = reports_stream.report_stream(spark, root, files_per_batch=1, glob="vax_reports*.parquet")
+    reports_stream.cases_by_date_stream(source, table, f"{folder}/checkpoint").awaitTermination()
+    return spark.table(table)
