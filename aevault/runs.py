@@ -364,4 +364,6 @@ def cases_by_date_stream(spark: SparkSession, root: str) -> DataFrame:
     table = f"`{layers.warehouse}`.`cases_by_date_stream`"
     source = reports_stream.report_stream(spark, root, files_per_batch=1, glob="vax_reports*.parquet")
     reports_stream.cases_by_date_stream(source, table, f"{folder}/checkpoint").awaitTermination()
+    # The stream writes through its own session; drop this session's cached file listing.
+    spark.catalog.refreshTable(table)
     return spark.table(table)
