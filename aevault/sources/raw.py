@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aevault import schemas
+from aevault.functions.dates import report_date
 
 
 class SchemaMismatch(ValueError):
@@ -51,12 +52,13 @@ def read_csv(
     With a declared schema (``ddl``) every field is read as text and converted to its
     declared type with ``try_cast``; values that do not convert become null, to be
     reported by the caller. ``by_name`` matches header names instead of positions.
-    ``ignore_extra`` keeps rows with surplus trailing fields and drops the surplus.
-    Without a schema every column stays text.
+    Without ``ignore_extra`` a row with more or fewer fields than declared fails the
+    load when the rows are read; with it, surplus trailing fields are dropped. Without
+    a schema, column types are inferred by ``infer_types``.
     """
     reader = spark.read.option("header", True).option("escape", '"')
     if ddl is None:
-        return reader.csv(path)
+        return infer_types(reader.csv(path))
     cols = schemas.columns(ddl)
     if by_name:
         df = reader.csv(path)
@@ -73,11 +75,69 @@ def read_csv(
     return df.select([_typed(n, t) for n, t in cols])
 
 
+def _as_bigint(c):
+    return F.coalesce(c.try_cast("bigint"), F.when(c.try_cast("decimal(38,6)") == c.try_cast("decimal(38,6)").cast("bigint"), c.try_cast("decimal(38,6)").cast("bigint")))
+
+
+def _as_flag(c):
+    return F.when(c == "Y", F.lit(True))
+
+
+def _as_date(c):
+    return F.coalesce(report_date(c), F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd")))
+
+
+# Candidate types tried in order for each text column: the first that converts every
+# non-null value wins. Flags hold only 'Y'; dates use the report layouts or ISO.
+_CANDIDATES = (
+    ("bigint", _as_bigint),
+    ("double", lambda c: c.try_cast("double")),
+    ("date", _as_date),
+    ("boolean", _as_flag),
+)
+
+
+def infer_types(df: DataFrame) -> DataFrame:
+    """Convert text columns to the narrowest type that holds every non-null value.
+
+    One aggregate over the table counts, per column and candidate type, the non-null
+    values that fail to convert; a column with no failures for a type takes it, and
+    text stays text otherwise. Integers written as ``72.0`` count as integers, ``Y`` or
+    empty columns become boolean flags and ``11/19/2018`` or ``01-03-19`` dates.
+    """
+    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    if not text:
+        return df
+    aggs = []
+    for name in text:
+        c = F.col(f"`{name}`")
+        aggs.append(F.count(c).alias(f"{name}__n"))
+        for type_name, conv in _CANDIDATES:
+            aggs.append(F.count_if(c.isNotNull() & conv(c).isNull()).alias(f"{name}__{type_name}"))
+    stats = df.agg(*aggs).first()
+    chosen = {}
+    for name in text:
+        if stats[f"{name}__n"] == 0:
+            continue
+        for type_name, conv in _CANDIDATES:
+            if stats[f"{name}__{type_name}"] == 0:
+                chosen[name] = conv
+                break
+    return df.select(*[(chosen[f.name](F.col(f"`{f.name}`")) if f.name in chosen else F.col(f"`{f.name}`")).alias(f.name) for f in df.schema.fields])
+
+
+def read_table(spark: SparkSession, name_or_sql: str, limit: int | None = None) -> DataFrame:
+    """A catalog table, or the result of a query, optionally capped for a trial run."""
+    text = name_or_sql.strip()
+    df = spark.sql(text) if text.lower().startswith(("select", "with")) else spark.table(text)
+    return df if limit is None else df.limit(limit)
+
+
 def _typed(name: str, type_name: str):
     c = F.col(name)
     if type_name == "bigint":
         # Integer columns may be written as "72.0"; go through decimal so such values survive.
-        return F.coalesce(c.try_cast("bigint"), c.try_cast("decimal(38,6)").cast("bigint")).alias(name)
+        return _as_bigint(c).alias(name)
     if type_name == "string":
         return c.alias(name)
     return c.try_cast(type_name).alias(name)

@@ -120,3 +120,28 @@ def test_approximate_monthly_counts_stay_within_five_percent(spark, root):
             e.drug_death, e.drug_hospitalization, e.vaccine_death, e.vaccine_hospitalization)
         assert abs(a.drug_cases - e.drug_cases) <= round(0.05 * e.drug_cases)
         assert abs(a.vaccine_cases - e.vaccine_cases) <= round(0.05 * e.vaccine_cases)
+
+
+def test_patient_years_equals_the_union_of_per_unit_conversions(spark, small_root):
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from aevault.sources.raw import read_raw
+    from tests.helpers import rows_of
+
+    patients = drug.patient_rows(read_raw(spark, small_root, "drug_demo"))
+    cols = ["case_id", "sex", "age_yrs", "age_group", "weight", "weight_unit"]
+    branches = [patients.filter(F.col("age_unit") == "YR").withColumn("age_yrs", F.col("age"))]
+    for unit, divisor in (("MON", 12.0), ("WK", 52.14), ("DY", 365.0), ("HR", 8760.0)):
+        branches.append(
+            patients.filter(F.col("age_unit") == unit).withColumn("age_yrs", F.floor(F.col("age") / divisor).cast("bigint"))
+        )
+    branches.append(patients.filter(F.col("age_unit") == "DEC").withColumn("age_yrs", F.col("age") * 10))
+    known = ("YR", "MON", "WK", "DY", "HR", "DEC")
+    branches.append(
+        patients.filter(F.col("age").isNull() & (F.col("age_unit").isNull() | ~F.col("age_unit").isin(*known)))
+        .withColumn("age_yrs", F.lit(None).cast("bigint"))
+    )
+    union = reduce(lambda a, b: a.unionByName(b), [b.select(*cols) for b in branches])
+    assert rows_of(drug.patient_years(patients).select(*cols)) == rows_of(union)
