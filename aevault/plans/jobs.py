@@ -25,11 +25,13 @@ from aevault.sources.sinks import create_namespace, replace_table, run_id, snaps
 
 @dataclass(frozen=True)
 class Layers:
-    """Namespace names of the warehouse layers and an optional common location."""
+    """Namespace names of the warehouse layers, an optional common location, and the
+    bucket count of the fact tables (the session's shuffle partitions by default)."""
 
     staging: str
     warehouse: str
     location: str | None = None
+    buckets: int | None = None
 
 
 VACCINE_LAYERS = Layers("vaers_staging", "vaers_warehouse")
@@ -115,7 +117,7 @@ def repair_drug_staging(spark: SparkSession, root: str, layers: Layers = DRUG_LA
 # Cleansing jobs.
 
 def cleanse_events_to_table(
-    event: DataFrame, table: str, snapshots: str | None = None, run: str | None = None
+    event: DataFrame, table: str, snapshots: str | None = None, run: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Cleanse adverse events stage by stage and write them to the declared schema.
 
@@ -130,12 +132,11 @@ def cleanse_events_to_table(
         event = stage(event)
         if snapshots:
             snapshot(event, snapshots, run, f"{i}_{name}")
-    out = write_to_schema(event, table, schemas.CLEAN_EVENTS)
-    return out
+    return write_to_schema(event, table, schemas.CLEAN_EVENTS, "vaers_id", buckets)
 
 
 def cleanse_vaccinations_to_table(
-    vaccinations: DataFrame, table: str, snapshots: str | None = None, run: str | None = None
+    vaccinations: DataFrame, table: str, snapshots: str | None = None, run: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Fill unknown codes in the vaccination table and write it to the declared schema."""
     run = run or run_id()
@@ -144,7 +145,7 @@ def cleanse_vaccinations_to_table(
     clean = fill_unknown_codes(vaccinations)
     if snapshots:
         snapshot(clean, snapshots, run, "1_unknown_codes")
-    return write_to_schema(clean, table, schemas.CLEAN_VACCINATIONS)
+    return write_to_schema(clean, table, schemas.CLEAN_VACCINATIONS, "vaers_id", buckets)
 
 
 def cleanse_events_trial(
@@ -181,18 +182,19 @@ def build_vaccine_tables(spark: SparkSession, root: str, layers: Layers = VACCIN
     create_namespace(spark, layers.warehouse, layers.location)
     st = {s: spark.table(_name(layers.staging, s)) for s in VACCINE_STAGING.values()}
     reports, symptoms, doses = st["events"], st["symptoms"], st["vaccines"]
-    wh = layers.warehouse
+    wh, n = layers.warehouse, layers.buckets
     t: dict[str, DataFrame] = {}
-    t["vax_patient"] = replace_table(vaccine.patient(reports), _name(wh, "vax_patient"))
-    t["vax_event"] = replace_table(vaccine.event(reports), _name(wh, "vax_event"))
-    t["vax_symptom"] = replace_table(vaccine.symptom(symptoms), _name(wh, "vax_symptom"))
+    # Report-level tables are bucketed on the report id, so views and checks join them locally.
+    t["vax_patient"] = replace_table(vaccine.patient(reports), _name(wh, "vax_patient"), "vaers_id", n)
+    t["vax_event"] = replace_table(vaccine.event(reports), _name(wh, "vax_event"), "vaers_id", n)
+    t["vax_symptom"] = replace_table(vaccine.symptom(symptoms), _name(wh, "vax_symptom"), "vaers_id", n)
     t["vax_vaccine_dim"] = replace_table(vaccine.vaccine_dim(doses), _name(wh, "vax_vaccine_dim"))
     t["vax_maker_dim"] = replace_table(vaccine.maker_dim(doses), _name(wh, "vax_maker_dim"))
     t["vax_vaccination"] = replace_table(
-        vaccine.vaccination(reports, doses, t["vax_vaccine_dim"], t["vax_maker_dim"]), _name(wh, "vax_vaccination")
+        vaccine.vaccination(reports, doses, t["vax_vaccine_dim"], t["vax_maker_dim"]), _name(wh, "vax_vaccination"), "vaers_id", n
     )
-    t["cleanse_vaccine_events"] = cleanse_events_to_table(t["vax_event"], _name(wh, "cleanse_vaccine_events"))
-    t["cleanse_vaccinations"] = cleanse_vaccinations_to_table(t["vax_vaccination"], _name(wh, "cleanse_vaccinations"))
+    t["cleanse_vaccine_events"] = cleanse_events_to_table(t["vax_event"], _name(wh, "cleanse_vaccine_events"), buckets=n)
+    t["cleanse_vaccinations"] = cleanse_vaccinations_to_table(t["vax_vaccination"], _name(wh, "cleanse_vaccinations"), buckets=n)
     return t
 
 
@@ -236,20 +238,25 @@ def build_drug_tables(spark: SparkSession, root: str, layers: Layers = DRUG_LAYE
     create_namespace(spark, layers.warehouse, layers.location)
     st = {s: spark.table(_name(layers.staging, s)) for s in DRUG_STAGING.values()}
     demo, lines = st["demographic"], st["drug"]
-    wh = layers.warehouse
+    wh, n = layers.warehouse, layers.buckets
     t: dict[str, DataFrame] = {}
-    t["drug_patient"] = replace_table(drug.patient(demo), _name(wh, "drug_patient"))
-    t["drug_event"] = replace_table(drug.event(demo, st["outcome"]), _name(wh, "drug_event"))
+    # Case-level tables are bucketed on the case id, so views and checks join them locally.
+    t["drug_patient"] = replace_table(drug.patient(demo), _name(wh, "drug_patient"), "case_id", n)
+    t["drug_event"] = replace_table(drug.event(demo, st["outcome"]), _name(wh, "drug_event"), "case_id", n)
     t["drug_maker"] = replace_table(drug.maker(demo), _name(wh, "drug_maker"))
-    t["drug_case"] = replace_table(drug.case(demo, t["drug_maker"]), _name(wh, "drug_case"))
-    t["drug_reaction_fact"] = replace_table(drug.reaction_fact(st["reaction"], t["drug_case"]), _name(wh, "drug_reaction_fact"))
+    t["drug_case"] = replace_table(drug.case(demo, t["drug_maker"]), _name(wh, "drug_case"), "case_id", n)
+    t["drug_reaction_fact"] = replace_table(
+        drug.reaction_fact(st["reaction"], t["drug_case"]), _name(wh, "drug_reaction_fact"), "case_id", n
+    )
     t["drug_name_dim"] = replace_table(drug.name_dim(lines), _name(wh, "drug_name_dim"))
     t["drug_ingredient_dim"] = replace_table(drug.ingredient_dim(lines), _name(wh, "drug_ingredient_dim"))
     t["drug_admin"] = replace_table(
-        drug.admin(lines, t["drug_name_dim"], t["drug_ingredient_dim"]), _name(wh, "drug_admin")
+        drug.admin(lines, t["drug_name_dim"], t["drug_ingredient_dim"]), _name(wh, "drug_admin"), "case_id", n
     )
     t["drug_diagnosis"] = replace_table(drug.diagnosis(st["indication"], t["drug_admin"]), _name(wh, "drug_diagnosis"))
-    t["drug_patient_years"] = replace_table(drug.patient_years(t["drug_patient"]), _name(wh, "drug_patient_years"))
+    t["drug_patient_years"] = replace_table(
+        drug.patient_years(t["drug_patient"]), _name(wh, "drug_patient_years"), "case_id", n
+    )
     return t
 
 

@@ -17,24 +17,30 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
     return name
 
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
+def replace_table(df: DataFrame, name: str, bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
     """Write ``df`` as table ``name``, replacing an earlier version, and return the stored table.
 
     Reading the stored table back cuts the lineage, so later steps start from the files
-    and not from a recomputation of everything before.
+    and not from a recomputation of everything before. With ``bucket_by``, rows are
+    hash-bucketed on that column into ``buckets`` files (one per bucket), so later joins
+    and aggregations on it between tables with the same bucketing need no shuffle.
     """
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    writer = df.write
+    if bucket_by:
+        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer = df.repartition(n, bucket_by).write.bucketBy(n, bucket_by).sortBy(bucket_by)
+    writer.mode("overwrite").format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
 
 
-def write_to_schema(df: DataFrame, name: str, ddl: str) -> DataFrame:
+def write_to_schema(df: DataFrame, name: str, ddl: str, bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
     """Write ``df`` to table ``name`` with exactly the declared columns and types.
 
     Names and types are checked first; a mismatch fails before anything is written.
     The table is created if missing and its rows are replaced if present.
     """
     validate_schema(df, ddl, name)
-    return replace_table(df.to(schemas.struct(ddl)), name)
+    return replace_table(df.to(schemas.struct(ddl)), name, bucket_by, buckets)
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> str:
