@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aevault import schemas
 from aevault.session import ensure_checkpoint_dir
 from aevault.sources.sinks import run_id
-from aevault.plans import cross, drug, jobs, listings, profiles, reports, vaccine, views
+from aevault.plans import cross, drug, jobs, listings, profiles, reports, signals, vaccine, views
 from aevault.sources.raw import drug_tables, read_raw, vaccine_tables
 from aevault.sources.sinks import create_namespace
 from aevault.streaming import reports_stream
@@ -367,3 +367,16 @@ def cases_by_date_stream(spark: SparkSession, root: str) -> DataFrame:
     # The stream writes through its own session; drop this session's cached file listing.
     spark.catalog.refreshTable(table)
     return spark.table(table)
+
+
+# Signal screens.
+
+
+def vaccine_symptom_terms(spark: SparkSession, root: str) -> DataFrame:
+    v = vaccine_tables(spark, root)
+    return signals.vaccine_symptom_terms(v.reports, v.symptoms, v.doses)
+
+
+def drug_reaction_signal(spark: SparkSession, root: str) -> DataFrame:
+    d = drug_tables(spark, root)
+    return signals.drug_reaction_signal(d.lines, d.reactions)

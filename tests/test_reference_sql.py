@@ -11,7 +11,7 @@ import os
 import pytest
 
 from aevault import runs
-from aevault.plans import cross, drug, listings, profiles, reports, vaccine
+from aevault.plans import cross, drug, listings, profiles, reports, signals, vaccine
 from tests.conftest import duck_views
 from tests.helpers import bag, rows_of
 
@@ -71,6 +71,8 @@ CASES = {
     "vax_vaccination": vaccine.VAX_VACCINATION_SQL,
     "vax_patient_event": vaccine.VAX_PATIENT_EVENT_SQL,
     "vax_vaccine_event": vaccine.VAX_VACCINE_EVENT_SQL,
+    "vaccine_symptom_terms": signals.VACCINE_SYMPTOM_TERMS_SQL,
+    "drug_reaction_signal": signals.DRUG_REACTION_SIGNAL_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]

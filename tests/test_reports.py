@@ -145,3 +145,25 @@ def test_patient_years_equals_the_union_of_per_unit_conversions(spark, small_roo
     )
     union = reduce(lambda a, b: a.unionByName(b), [b.select(*cols) for b in branches])
     assert rows_of(drug.patient_years(patients).select(*cols)) == rows_of(union)
+
+
+def test_reaction_signal_matches_a_hand_computed_table(spark):
+    from aevault.plans.signals import drug_reaction_signal
+
+    # Versions 1-4 take ingredient X; reaction R appears on 1, 2, 3 and on 5 (ingredient Y).
+    lines = raw(spark, "drug_lines", [
+        {"primaryid": p, "caseid": p, "drug_seq": 1, "role_cod": "PS", "prod_ai": ai}
+        for p, ai in ((1, "X"), (2, "X"), (3, "X"), (4, "X"), (5, "Y"), (6, "Y"), (7, "Y"), (7, None))
+    ])
+    reactions = raw(spark, "drug_reactions", [
+        {"primaryid": p, "caseid": p, "pt": pt}
+        for p, pt in ((1, "R"), (1, "R"), (2, "R"), (3, "R"), (4, "S"), (5, "R"), (6, "S"), (7, "S"), (8, "R"))
+    ])
+    out = {(r.active_ingredient, r.reaction): r for r in drug_reaction_signal(lines, reactions).collect()}
+    xr = out[("X", "R")]
+    # a=3, b=1, c=1, d=2 over 7 versions with an ingredient and a reaction.
+    assert (xr.reports, xr.ingredient_reports, xr.reaction_reports, xr.total_reports) == (3, 4, 4, 7)
+    assert abs(xr.prr - (3 / 4) / (1 / 3)) < 1e-12
+    assert abs(xr.chi_square - 7 * (3 * 2 - 1 * 1) ** 2 / (4 * 3 * 4 * 3)) < 1e-12
+    assert xr.signal is False
+    assert set(out) == {("X", "R"), ("X", "S"), ("Y", "R"), ("Y", "S")}
