@@ -278,3 +278,135 @@ def drug_checks(t: dict[str, DataFrame]) -> DataFrame:
 def build_drug_warehouse(spark: SparkSession, root: str, layers: Layers = DRUG_LAYERS) -> DataFrame:
     """Raw drug tables to repaired staging, ten warehouse tables and an integrity report."""
     return drug_checks(build_drug_tables(spark, root, layers))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables for the reports the jobs return,
+# used to test the jobs above.
+
+
+def _sql_pk(name: str, sql: str, key: str) -> str:
+    return (
+        f"SELECT 'pk:{name}.{key}' AS \"check\", count(*) AS rows, count(*) - count(DISTINCT {key}) AS violations "
+        f"FROM ({sql})"
+    )
+
+
+def _sql_dup(name: str, sql: str, cols: list[str]) -> str:
+    c = ", ".join(cols)
+    return (
+        f"SELECT 'dup:{name}' AS \"check\", (SELECT count(*) FROM ({sql})) AS rows, "
+        f"(SELECT count(*) FROM ({sql})) - (SELECT count(*) FROM (SELECT DISTINCT {c} FROM ({sql}))) AS violations"
+    )
+
+
+def _sql_fk(name: str, child: str, parent: str, key: str, parent_key: str | None = None) -> str:
+    pk = parent_key or key
+    return (
+        f"SELECT 'fk:{name}.{key}' AS \"check\", count(*) AS rows, "
+        f"count(*) FILTER (WHERE c.{key} IS NULL OR c.{key} NOT IN (SELECT {pk} FROM ({parent}) WHERE {pk} IS NOT NULL)) "
+        f"AS violations FROM ({child}) c"
+    )
+
+
+def _sql_report(parts: list[str]) -> str:
+    body = " UNION ALL ".join(f"({p})" for p in parts)
+    return f'SELECT "check", rows, violations, violations = 0 AS passed FROM ({body})'
+
+
+def _vaccine_report_sql() -> str:
+    v = vaccine
+    tables = {
+        "vax_patient": v.VAX_PATIENT_SQL,
+        "vax_event": v.VAX_EVENT_SQL,
+        "vax_symptom": v.VAX_SYMPTOM_SQL,
+        "vax_vaccine_dim": v.VAX_VACCINE_DIM_SQL,
+        "vax_maker_dim": v.VAX_MAKER_DIM_SQL,
+        "vax_vaccination": v.VAX_VACCINATION_SQL,
+        "cleanse_vaccine_events": v.CLEANSE_VACCINE_EVENTS_SQL,
+        "cleanse_vaccinations": v.CLEANSE_VACCINATIONS_SQL,
+    }
+    cols = {
+        "vax_patient": ["vaers_id", "state", "age_yrs", "sex", "allergies"],
+        "vax_event": list(v.EVENT_COLUMNS),
+        "vax_symptom": ["vaers_id", *v.SYMPTOM_SLOTS],
+        "vax_vaccine_dim": ["vax_name", "vax_type"],
+        "vax_maker_dim": ["vax_manu"],
+        "vax_vaccination": list(v.VACCINATION_COLUMNS),
+    }
+    parts = [_sql_pk(n, tables[n], k) for n, k in VACCINE_KEYS.items()]
+    parts += [_sql_dup(n, tables[n], c) for n, c in cols.items()]
+    parts += [_sql_fk(c, tables[c], tables["vax_event"], "vaers_id") for c in ("vax_patient", "vax_symptom", "vax_vaccination")]
+    parts.append(_sql_fk("vax_vaccination", tables["vax_vaccination"], tables["vax_vaccine_dim"], "vax_id"))
+    parts.append(_sql_fk("vax_vaccination", tables["vax_vaccination"], tables["vax_maker_dim"], "manu_id"))
+    return _sql_report(parts)
+
+
+def _drug_report_sql() -> str:
+    d = drug
+    tables = {
+        "drug_patient": d.DRUG_PATIENT_SQL,
+        "drug_maker": d.DRUG_MAKER_SQL,
+        "drug_event": d.DRUG_EVENT_SQL,
+        "drug_case": d.DRUG_CASE_SQL,
+        "drug_name_dim": d.DRUG_NAME_DIM_SQL,
+        "drug_ingredient_dim": d.DRUG_INGREDIENT_DIM_SQL,
+        "drug_admin": d.DRUG_ADMIN_SQL,
+        "drug_reaction_fact": d.DRUG_REACTION_FACT_SQL,
+        "drug_diagnosis": d.DRUG_DIAGNOSIS_SQL,
+        "drug_patient_years": d.DRUG_PATIENT_YEARS_SQL,
+    }
+    parts = [_sql_pk(n, tables[n], k) for n, k in DRUG_KEYS.items()]
+    parts += [
+        _sql_fk(c, tables[c], tables["drug_case"], "case_id")
+        for c in ("drug_patient", "drug_event", "drug_admin", "drug_reaction_fact", "drug_patient_years")
+    ]
+    parts.append(_sql_fk("drug_case", tables["drug_case"], tables["drug_maker"], "manu_id"))
+    parts.append(_sql_fk("drug_admin", tables["drug_admin"], tables["drug_name_dim"], "drug_id"))
+    parts.append(_sql_fk("drug_admin", tables["drug_admin"], tables["drug_ingredient_dim"], "ingredient_id"))
+    parts.append(_sql_fk("drug_diagnosis", tables["drug_diagnosis"], tables["drug_admin"], "admin_id"))
+    parts.append(
+        "SELECT 'rows:drug_patient_years' AS \"check\", "
+        f"(SELECT count(*) FROM ({tables['drug_patient']})) AS rows, "
+        f"(SELECT count(*) FROM ({tables['drug_patient']})) - (SELECT count(*) FROM ({tables['drug_patient_years']})) "
+        "AS violations"
+    )
+    return _sql_report(parts)
+
+
+BUILD_VACCINE_WAREHOUSE_SQL = _vaccine_report_sql()
+
+BUILD_DRUG_WAREHOUSE_SQL = _drug_report_sql()
+
+LOAD_DRUG_STAGING_SQL = " UNION ALL ".join(
+    f"SELECT '{short}' AS table_name, count(*) AS rows FROM {raw}" for raw, short in DRUG_STAGING.items()
+)
+
+_UNTYPED_TERMS = [
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({vaccine._sql_date(c)}) IS NULL)" for c in vaccine.DATE_COLUMNS
+] + [f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> 'Y')" for c in vaccine.FLAG_COLUMNS]
+
+LOAD_VACCINE_STAGING_SQL = (
+    f"SELECT 'events' AS table_name, count(*) AS rows, CAST({' + '.join(_UNTYPED_TERMS)} AS BIGINT) AS untyped "
+    "FROM vax_reports UNION ALL "
+    "SELECT 'symptoms', count(*), CAST(0 AS BIGINT) FROM vax_symptoms UNION ALL "
+    "SELECT 'vaccines', count(*), CAST(0 AS BIGINT) FROM vax_doses"
+)
+
+_REMAP_DATES = ", ".join(f"DATE '{d.isoformat()}'" for d in drug._EVENT_DATE_FIXES)
+
+_RULE_CONDITIONS = (
+    ("fill_sender", "drug_demo", "mfr_sndr IS NULL"),
+    ("negative_age", "drug_demo", "age < 0"),
+    ("adult_age_unit", "drug_demo", "age_grp = 'A' AND age_cod IN ('HR', 'WK')"),
+    ("neonate_group", "drug_demo", "age_cod = 'DY' AND age_grp = 'A'"),
+    ("event_date_remap", "drug_demo", f"event_dt_num IN ({_REMAP_DATES})"),
+    ("fill_ingredient", "drug_lines", "prod_ai IS NULL"),
+)
+
+REPAIR_DRUG_STAGING_SQL = " UNION ALL ".join(
+    f"SELECT '{rule}' AS rule, '{table}' AS table_name, "
+    f"(SELECT count(*) FROM {table} WHERE {cond}) AS matched_before, "
+    f"(SELECT count(*) FROM ({drug.DRUG_REPAIRED_DEMO_SQL if table == 'drug_demo' else drug.DRUG_REPAIRED_LINES_SQL}) "
+    f"WHERE {cond}) AS matched_after"
+    for rule, table, cond in _RULE_CONDITIONS
+)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aevault.plans import cross, reports
 from aevault.sources.sinks import create_namespace, publish_view
 
 _PERIOD = "BETWEEN DATE'2018-01-01' AND DATE'2018-12-31'"
@@ -98,3 +99,38 @@ def publish_views(spark: SparkSession, namespace: str, views: dict[str, str], lo
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB dialect) over the raw tables: the row counts the published views
+# yield, from the unlimited report queries.
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS view_name, count(*) AS rows FROM ({sql})"
+
+
+def _vaccine_counts_sql() -> str:
+    by_state = reports.CASES_BY_STATE_SQL.replace("ORDER BY cases DESC, state LIMIT 10", "")
+    by_age = reports.DEATHS_BY_AGE_SQL.replace("ORDER BY deaths DESC, age LIMIT 10", "")
+    return " UNION ALL ".join(
+        [
+            _count_sql("v_cases_by_date", reports.CASES_BY_DATE_ALL_SQL),
+            _count_sql("v_cases_by_state", by_state),
+            _count_sql("v_deaths_by_age", by_age),
+        ]
+    )
+
+
+def _cross_counts_sql() -> str:
+    pairs = (
+        ("cases_by_age", cross.COMPARE_BY_AGE_SQL),
+        ("cases_by_month", cross.COMPARE_BY_MONTH_SQL),
+        ("cases_by_gender", cross.COMPARE_BY_SEX_SQL),
+        ("cases_by_date", cross.COMPARE_BY_DATE_SQL),
+    )
+    return " UNION ALL ".join(_count_sql(n, s) for n, s in pairs)
+
+
+PUBLISH_VACCINE_VIEWS_SQL = _vaccine_counts_sql()
+
+PUBLISH_CROSS_DATASET_VIEWS_SQL = _cross_counts_sql()

@@ -103,3 +103,25 @@ def test_trial_cleansing_rows_equal_the_full_cleansing(spark, small_root, layers
     assert all(full[r.vaers_id] == tuple(r) for r in rows)
     stages = sorted(p.name for p in next((tmp_path / "snapshots").iterdir()).iterdir())
     assert stages == ["0_input", "1_recovery", "2_birth_defect", "3_outcome_flags"]
+
+
+JOB_SQL = {
+    "build_vaccine_warehouse": jobs.BUILD_VACCINE_WAREHOUSE_SQL,
+    "build_drug_warehouse": jobs.BUILD_DRUG_WAREHOUSE_SQL,
+    "load_vaccine_staging": jobs.LOAD_VACCINE_STAGING_SQL,
+    "load_drug_staging": jobs.LOAD_DRUG_STAGING_SQL,
+    "repair_drug_staging": jobs.REPAIR_DRUG_STAGING_SQL,
+    "publish_vaccine_views": views.PUBLISH_VACCINE_VIEWS_SQL,
+    "publish_cross_dataset_views": views.PUBLISH_CROSS_DATASET_VIEWS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOB_SQL))
+def test_job_reports_match_reference_sql(spark, small_root, name):
+    from tests.conftest import duck_views
+    from tests.helpers import bag
+
+    df = getattr(runs, name)(spark, small_root)
+    rel = duck_views(small_root).sql(JOB_SQL[name])
+    assert df.columns == rel.columns
+    assert rows_of(df) == bag(rel.fetchall())
