@@ -13,7 +13,7 @@ from aevault import schemas
 from aevault.session import ensure_checkpoint_dir
 from aevault.sources.sinks import run_id
 from aevault.plans import cross, drug, jobs, listings, profiles, reports, signals, vaccine, views
-from aevault.sources.raw import drug_tables, read_raw, vaccine_tables
+from aevault.sources.raw import drug_tables, read_raw, table_glob, vaccine_tables
 from aevault.sources.sinks import create_namespace
 from aevault.streaming import reports_stream
 
@@ -351,7 +351,7 @@ def publish_cross_dataset_views(spark: SparkSession, root: str) -> DataFrame:
 def cleanse_vaccine_events_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the report file through the cleansing into a fresh output folder; return the output."""
     folder = _run_folder(spark, "streams/cleanse_vaccine_events")
-    source = reports_stream.report_stream(spark, root, files_per_batch=1, glob="vax_reports*.parquet")
+    source = reports_stream.report_stream(spark, table_glob(root, "vax_reports"), files_per_batch=1)
     reports_stream.cleanse_stream(source, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/output")
 
@@ -362,7 +362,7 @@ def cases_by_date_stream(spark: SparkSession, root: str) -> DataFrame:
     layers = jobs.VACCINE_LAYERS
     create_namespace(spark, layers.warehouse, layers.location)
     table = f"`{layers.warehouse}`.`cases_by_date_stream`"
-    source = reports_stream.report_stream(spark, root, files_per_batch=1, glob="vax_reports*.parquet")
+    source = reports_stream.report_stream(spark, table_glob(root, "vax_reports"), files_per_batch=1)
     reports_stream.cases_by_date_stream(source, table, f"{folder}/checkpoint").awaitTermination()
     # The stream writes through its own session; drop this session's cached file listing.
     spark.catalog.refreshTable(table)

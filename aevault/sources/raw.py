@@ -24,6 +24,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A glob matching exactly the table path, whether it is one file or a folder of parts.
+
+    Streaming file sources accept folders and globs but not a single file path; a glob
+    that matches only ``<name>.parquet`` serves both layouts.
+    """
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw table from ``root`` by name."""
     return spark.read.parquet(table_path(root, name))
