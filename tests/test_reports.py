@@ -167,3 +167,38 @@ def test_reaction_signal_matches_a_hand_computed_table(spark):
     assert abs(xr.chi_square - 7 * (3 * 2 - 1 * 1) ** 2 / (4 * 3 * 4 * 3)) < 1e-12
     assert xr.signal is False
     assert set(out) == {("X", "R"), ("X", "S"), ("Y", "R"), ("Y", "S")}
+
+
+def test_pair_listings_equal_the_literal_pair_join_with_a_hot_report(spark):
+    from pyspark.sql import functions as F
+
+    from aevault.plans import listings
+    from tests.helpers import bag
+
+    # Report 1 is hot: 30 symptom rows (with copies) and 20 dose rows; the others are small.
+    reports_rows = [_report(1, died="Y", datedied="05/01/2018", vax_date="04/01/2018", recovd="Y", state="TX")]
+    reports_rows += [_report(i, died="Y", datedied=f"05/0{i}/2018", vax_date="04/02/2018", recovd="Y", state="TX") for i in (2, 3)]
+    reports_rows += [_report(4, state="TX")]
+    symptoms_rows = [{"vaers_id": 1, "symptom1": f"S{i % 7}", "symptom2": "Blindness" if i % 5 == 0 else None} for i in range(30)]
+    symptoms_rows += [{"vaers_id": 2, "symptom1": "Blindness"}, {"vaers_id": 9, "symptom1": "Blindness"}]
+    doses_rows = [{"vaers_id": 1, "vax_type": "HPVX" if i % 3 else "FLU4", "vax_manu": f"M{i % 4}", "vax_name": f"V{i % 6}"} for i in range(20)]
+    doses_rows += [{"vaers_id": 3, "vax_type": "HPVX", "vax_manu": "M", "vax_name": "W"}]
+    rep, sym, dos = raw(spark, "vax_reports", reports_rows), raw(spark, "vax_symptoms", symptoms_rows), raw(spark, "vax_doses", doses_rows)
+    for k in (1, 12, 500):
+        pe = vaccine.patient_event(rep, sym)
+        ve = vaccine.vaccine_event(rep, dos)
+        wide = pe.alias("p").join(ve.alias("v"), "vaers_id").filter(F.col("p.died"))
+        brute = wide.select("p.datedied", "v.vax_date", "v.vax_name", "v.vax_type", "v.vax_manu").orderBy(
+            F.col("datedied").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in ("vax_date", "vax_name", "vax_type", "vax_manu")]
+        ).limit(k)
+        assert bag(listings.fatal_case_vaccines(rep, sym, dos, k).collect()) == bag(brute.collect())
+        cols = ["vax_name", "vax_type", "symptom1", "symptom2", "symptom3"]
+        lit = rep.filter((F.col("recovd") == "Y") & (F.col("state") == "TX")).select("vaers_id").join(dos, "vaers_id").join(sym, "vaers_id")
+        brute = lit.select(*cols).orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(k)
+        assert bag(listings.recovered_in_state(rep, sym, dos, "TX", k).collect()) == bag(brute.collect())
+        full = dos.join(sym, "vaers_id", "full").filter(F.array_contains(F.array("symptom1", "symptom2", "symptom3"), "Blindness"))
+        brute = full.select("vax_name", "vax_type", "vax_manu").orderBy(*[F.col(c).asc_nulls_first() for c in ("vax_name", "vax_type", "vax_manu")]).limit(k)
+        assert bag(listings.vaccines_for_symptom(sym, dos, "Blindness", 3, k).collect()) == bag(brute.collect())
+        full = sym.alias("s").join(dos.alias("d"), F.col("s.vaers_id") == F.col("d.vaers_id"), "full").filter(F.col("d.vax_type") == "HPVX")
+        brute = full.orderBy(F.col("d.vaers_id").desc(), *[F.col(f"s.{c}").asc_nulls_first() for c in ("symptom1", "symptom2", "symptom3")]).select("s.symptom1", "s.symptom2", "s.symptom3").limit(k)
+        assert bag(listings.symptoms_for_vaccine(sym, dos, "HPVX", k).collect()) == bag(brute.collect())
