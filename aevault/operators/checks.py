@@ -1,6 +1,6 @@
 """Profiling and integrity checks.
 
-Each check returns a small DataFrame of counts and a verdict rather than printing, so
+Each check returns a small DataFrame of counts and a pass flag rather than printing, so
 checks can be collected into one report and asserted in tests. Every check is one
 aggregate query: counts and distinct counts are computed together, never by pulling
 rows to the driver.
@@ -27,7 +27,7 @@ def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_primary_key(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Rows against distinct non-null keys; a null or repeated key is a violation."""
-    return _verdict(
+    return _with_passed(
         key_counts(df, keys).select(
             F.lit(name).alias("check"),
             F.col("rows"),
@@ -52,7 +52,7 @@ def duplicate_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
 
 def check_duplicates(df: DataFrame, name: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Rows against distinct rows over ``cols``; leave generated keys out of ``cols``."""
-    return _verdict(
+    return _with_passed(
         duplicate_counts(df, cols).select(
             F.lit(name).alias("check"),
             F.col("rows"),
@@ -72,7 +72,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: dict[str, str] |
     keys = keys.withColumn("__hit", F.lit(True))
     cond = reduce(lambda a, b: a & b, [child[c] == keys[f"__p{i}"] for i, c in enumerate(on)])
     joined = child.select(*on.keys()).join(keys, cond, "left")
-    return _verdict(
+    return _with_passed(
         joined.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("__hit").isNull()).alias("violations"),
@@ -124,7 +124,7 @@ def reconcile_counts(before: DataFrame, after: DataFrame, name: str) -> DataFram
     """Rows before against rows after a transform; any lost row is a violation."""
     b = before.agg(F.count(F.lit(1)).alias("rows"))
     a = after.agg(F.count(F.lit(1)).alias("after_rows"))
-    return _verdict(b.crossJoin(a).select(F.lit(name).alias("check"), "rows", (F.col("rows") - F.col("after_rows")).alias("violations")))
+    return _with_passed(b.crossJoin(a).select(F.lit(name).alias("check"), "rows", (F.col("rows") - F.col("after_rows")).alias("violations")))
 
 
 def value_domain(df: DataFrame, col: str) -> DataFrame:
@@ -155,7 +155,7 @@ def combine(reports: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def _verdict(df: DataFrame) -> DataFrame:
+def _with_passed(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("check").cast("string"),
         F.col("rows").cast("bigint"),
