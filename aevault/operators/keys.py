@@ -27,9 +27,10 @@ _POS = "__aev_pos"
 _PART = "__aev_part"
 _OFFSET = "__aev_offset"
 
-# Dimensions up to this many rows are broadcast to the join; larger ones are joined by
-# shuffle, where adaptive execution still splits skewed keys.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Dimensions up to this many rows (a key and a name or two, some tens of megabytes) are
+# broadcast to the join; larger ones are joined by shuffle, where adaptive execution
+# still splits skewed keys.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def add_surrogate_key(

@@ -8,7 +8,9 @@ with all other ingredients, with the chi-square statistic of the 2x2 table and t
 usual screening flag (at least 3 reports, PRR at least 2, chi-square at least 4).
 
 Both reduce each side to distinct (report, value) pairs before pairing, so a report
-contributes each combination once, and every count is a grouped aggregate.
+contributes each combination once and the pairs of one report are bounded by the
+vocabularies (ingredients times reaction terms, types times symptom terms), however
+many rows the report has. Every count is a grouped aggregate with map-side combining.
 """
 
 from __future__ import annotations
