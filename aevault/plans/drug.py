@@ -153,6 +153,25 @@ def diagnosis(indications: DataFrame, admins: DataFrame) -> DataFrame:
     return add_surrogate_key(rows, "diagnosis_id", ["admin_id", "diagnosis"])
 
 
+def latest_versions(demo: DataFrame) -> DataFrame:
+    """The repaired demographic row of each case's latest version, one row per case id.
+
+    The latest version has the highest ``caseversion``, then the latest FDA date, then
+    the highest ``primaryid``. It is picked with one grouped ``max_by``, which combines
+    map-side, so a case with very many rows never lands whole in one task; copies of the
+    chosen version are identical, so any one of them is the row.
+    """
+    rep = repaired_demo(demo)
+    cols = rep.columns
+    order = F.struct(
+        F.coalesce(F.col("caseversion"), F.lit(-1)).alias("v"),
+        F.coalesce(F.col("fda_dt_num"), F.lit("0001-01-01").cast("date")).alias("d"),
+        F.col("primaryid").alias("p"),
+    )
+    picked = rep.groupBy("caseid").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("__row"))
+    return picked.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
+
+
 def patient_years(patients: DataFrame) -> DataFrame:
     """Patients with age in whole years; a row with an age but no known unit is dropped."""
     kept = patients.filter(keeps_age())
@@ -289,3 +308,12 @@ SELECT b.age_unit, b.before_rows, coalesce(a.after_rows, 0) AS after_rows,
        b.before_rows - coalesce(a.after_rows, 0) AS lost
 FROM b LEFT JOIN a ON b.age_unit IS NOT DISTINCT FROM a.age_unit
 """
+
+DRUG_LATEST_VERSIONS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY caseid
+    ORDER BY coalesce(caseversion, -1) DESC, coalesce(fda_dt_num, DATE '0001-01-01') DESC, primaryid DESC) AS rn
+  FROM ({DRUG_REPAIRED_DEMO_SQL}))
+WHERE rn = 1
+"""

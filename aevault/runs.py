@@ -216,6 +216,10 @@ def drug_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     return drug.diagnosis(d.indications, drug_admin(spark, root))
 
 
+def drug_latest_versions(spark: SparkSession, root: str) -> DataFrame:
+    return drug.latest_versions(read_raw(spark, root, "drug_demo"))
+
+
 def drug_patient_years(spark: SparkSession, root: str) -> DataFrame:
     return drug.patient_years(drug_patient(spark, root))
 

@@ -32,6 +32,9 @@ def local_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", os.environ.get("AEVAULT_DRIVER_MEMORY", "8g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Surrogate keys checkpoint their positioned rows; let the cleaner remove those
+        # files once the DataFrames that use them are gone.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if warehouse_dir:
         builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)

@@ -73,6 +73,7 @@ CASES = {
     "vax_vaccine_event": vaccine.VAX_VACCINE_EVENT_SQL,
     "vaccine_symptom_terms": signals.VACCINE_SYMPTOM_TERMS_SQL,
     "drug_reaction_signal": signals.DRUG_REACTION_SIGNAL_SQL,
+    "drug_latest_versions": drug.DRUG_LATEST_VERSIONS_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]

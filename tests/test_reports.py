@@ -202,3 +202,17 @@ def test_pair_listings_equal_the_literal_pair_join_with_a_hot_report(spark):
         full = sym.alias("s").join(dos.alias("d"), F.col("s.vaers_id") == F.col("d.vaers_id"), "full").filter(F.col("d.vax_type") == "HPVX")
         brute = full.orderBy(F.col("d.vaers_id").desc(), *[F.col(f"s.{c}").asc_nulls_first() for c in ("symptom1", "symptom2", "symptom3")]).select("s.symptom1", "s.symptom2", "s.symptom3").limit(k)
         assert bag(listings.symptoms_for_vaccine(sym, dos, "HPVX", k).collect()) == bag(brute.collect())
+
+
+def test_latest_version_per_case(spark):
+    demo = raw(spark, "drug_demo", [
+        _drug_case(11, caseid=1, caseversion=1),
+        _drug_case(12, caseid=1, caseversion=2, age=-4),
+        _drug_case(12, caseid=1, caseversion=2, age=-4),
+        _drug_case(21, caseid=2, caseversion=1),
+        _drug_case(31, caseid=3, caseversion=None, fda_dt_num=dt.date(2018, 9, 1)),
+        _drug_case(32, caseid=3, caseversion=None, fda_dt_num=dt.date(2018, 8, 1)),
+    ])
+    out = {r.caseid: r for r in drug.latest_versions(demo).collect()}
+    assert {k: r.primaryid for k, r in out.items()} == {1: 12, 2: 21, 3: 31}
+    assert out[1].age == 10
