@@ -26,6 +26,8 @@ from aevault.plans.vaccine import CLEANSE_VACCINE_EVENTS_SQL, VAX_PATIENT_SQL
 
 # Outcome codes counted by the comparisons.
 OUTCOME_MEASURES = {"death": "DE", "hospitalization": "HO", "life_threat": "LT", "disability": "DS"}
+# Log2 of the HLL sketch buckets for estimated distinct counts (relative error ~0.8%).
+SKETCH_LG_K = 14
 # Vaccine flags matching those outcomes.
 FLAG_MEASURES = {"death": "died", "hospitalization": "hospital", "life_threat": "l_threat", "disability": "disable"}
 
@@ -79,7 +81,9 @@ def _by_event_grain(reports, demo, outcomes, period, country, grain: str, approx
         vax = _vaccine_rows(reports, period).withColumn(grain, F.col("__onset"))
 
     def distinct(c: str) -> Column:
-        return F.approx_count_distinct(c, rsd=0.01) if approx else F.count_distinct(c)
+        if approx:
+            return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K)).cast("bigint")
+        return F.count_distinct(c)
 
     out = compare_sources(
         drug,
@@ -101,7 +105,12 @@ def compare_by_month(reports, demo, outcomes, period=DEFAULT_PERIOD, country: st
 
 
 def approx_compare_by_month(reports, demo, outcomes, period=DEFAULT_PERIOD, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """``compare_by_month`` with the two distinct case counts estimated (HyperLogLog++, 1% error)."""
+    """``compare_by_month`` with the two distinct case counts estimated by HLL sketches.
+
+    Each task builds a small mergeable sketch per month instead of shuffling every
+    (month, case) pair; with ``SKETCH_LG_K`` = 14 the relative standard error is about
+    0.8%, and small counts are held exactly.
+    """
     return _by_event_grain(reports, demo, outcomes, period, country, "month", approx=True)
 
 
