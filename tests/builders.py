@@ -1,4 +1,7 @@
-"""Builders of small raw tables for tests: every declared column, unset ones null."""
+"""Builders of small raw tables for tests: every declared column, unset ones null.
+
+The report rows the tests build are made up for the tests.
+"""
 
 from __future__ import annotations
 
