@@ -1,6 +1,7 @@
 """End-to-end jobs: load staging, repair, cleanse, build the two warehouses, publish views.
 
-Jobs read the raw tables, write catalog tables in namespaces and return small report
+Jobs read the raw tables (a folder of Parquet tables, or tables loaded from any source,
+such as ``csv_tables``), write catalog tables in namespaces and return small report
 DataFrames. Each stored table is read back before the next step uses it, so lineage is
 cut at every table and a lost executor only recomputes work since the last table.
 Every write replaces the earlier version, so a rerun after a stop gives the same
@@ -19,7 +20,7 @@ from aevault.operators.checks import check_duplicates, check_foreign_key, check_
 from aevault.operators.cleanse import EVENT_STAGES, fill_unknown_codes
 from aevault.operators.repair import DRUG_RULES, audit_repairs
 from aevault.plans import drug, vaccine
-from aevault.sources.raw import read_raw, validate_schema
+from aevault.sources.raw import RawSource, raw_table, validate_schema
 from aevault.sources.sinks import create_namespace, replace_table, run_id, snapshot, write_to_schema
 
 
@@ -73,10 +74,10 @@ def untyped_counts(reports: DataFrame) -> DataFrame:
     return reports.agg(total.cast("bigint").alias("untyped"))
 
 
-def load_vaccine_staging(spark: SparkSession, root: str, layers: Layers = VACCINE_LAYERS) -> DataFrame:
+def load_vaccine_staging(spark: SparkSession, root: RawSource, layers: Layers = VACCINE_LAYERS) -> DataFrame:
     """Typed staging tables of the three raw vaccine tables, and rows that failed typing."""
     create_namespace(spark, layers.staging, layers.location)
-    raw = {n: validate_schema(read_raw(spark, root, n), schemas.RAW_TABLES[n], n) for n in VACCINE_STAGING}
+    raw = {n: validate_schema(raw_table(spark, root, n), schemas.RAW_TABLES[n], n) for n in VACCINE_STAGING}
     replace_table(vaccine.typed_reports(raw["vax_reports"]), _name(layers.staging, "events"))
     replace_table(raw["vax_symptoms"], _name(layers.staging, "symptoms"))
     replace_table(raw["vax_doses"], _name(layers.staging, "vaccines"))
@@ -86,24 +87,24 @@ def load_vaccine_staging(spark: SparkSession, root: str, layers: Layers = VACCIN
     return out.select("table_name", "rows", F.coalesce("untyped", F.lit(0)).cast("bigint").alias("untyped"))
 
 
-def load_drug_staging(spark: SparkSession, root: str, layers: Layers = DRUG_LAYERS) -> DataFrame:
+def load_drug_staging(spark: SparkSession, root: RawSource, layers: Layers = DRUG_LAYERS) -> DataFrame:
     """The five raw drug tables, checked against their declared schemas, as staging tables."""
     create_namespace(spark, layers.staging, layers.location)
-    raw = {n: validate_schema(read_raw(spark, root, n), schemas.RAW_TABLES[n], n) for n in DRUG_STAGING}
+    raw = {n: validate_schema(raw_table(spark, root, n), schemas.RAW_TABLES[n], n) for n in DRUG_STAGING}
     for n, short in DRUG_STAGING.items():
         replace_table(raw[n], _name(layers.staging, short))
     return _row_counts(spark, {s: _name(layers.staging, s) for s in DRUG_STAGING.values()})
 
 
-def repair_drug_staging(spark: SparkSession, root: str, layers: Layers = DRUG_LAYERS) -> DataFrame:
+def repair_drug_staging(spark: SparkSession, root: RawSource, layers: Layers = DRUG_LAYERS) -> DataFrame:
     """Repaired demographic and drug staging tables, and a per-rule audit.
 
     Repairs read the delivered tables, never their own output, so a second run writes
     the same tables and the audit reads the same counts.
     """
     create_namespace(spark, layers.staging, layers.location)
-    demo = read_raw(spark, root, "drug_demo")
-    lines = read_raw(spark, root, "drug_lines")
+    demo = raw_table(spark, root, "drug_demo")
+    lines = raw_table(spark, root, "drug_lines")
     demo_fixed = replace_table(drug.repaired_demo(demo), _name(layers.staging, "drug_repaired_demo"))
     lines_fixed = replace_table(drug.repaired_lines(lines), _name(layers.staging, "drug_repaired_lines"))
     order = {r.name: i for i, r in enumerate(DRUG_RULES)}
@@ -149,7 +150,7 @@ def cleanse_vaccinations_to_table(
 
 
 def cleanse_events_trial(
-    spark: SparkSession, root: str, snapshots: str, layers: Layers = VACCINE_LAYERS, rows: int = 50
+    spark: SparkSession, root: RawSource, snapshots: str, layers: Layers = VACCINE_LAYERS, rows: int = 50
 ) -> DataFrame:
     """Trial run of the event cleansing on ``rows`` reports, written to a separate table.
 
@@ -157,7 +158,7 @@ def cleanse_events_trial(
     full cleansed table is left alone.
     """
     create_namespace(spark, layers.warehouse, layers.location)
-    sample = vaccine.event(read_raw(spark, root, "vax_reports")).limit(rows)
+    sample = vaccine.event(raw_table(spark, root, "vax_reports")).limit(rows)
     sample = replace_table(sample, _name(layers.warehouse, "cleanse_vaccine_events_trial_input"))
     return cleanse_events_to_table(sample, _name(layers.warehouse, "cleanse_vaccine_events_trial"), snapshots)
 
@@ -176,7 +177,7 @@ VACCINE_KEYS = {
 }
 
 
-def build_vaccine_tables(spark: SparkSession, root: str, layers: Layers = VACCINE_LAYERS) -> dict[str, DataFrame]:
+def build_vaccine_tables(spark: SparkSession, root: RawSource, layers: Layers = VACCINE_LAYERS) -> dict[str, DataFrame]:
     """Typed staging and the eight vaccine warehouse tables; returns the stored tables."""
     load_vaccine_staging(spark, root, layers)
     create_namespace(spark, layers.warehouse, layers.location)
@@ -212,7 +213,7 @@ def vaccine_checks(t: dict[str, DataFrame]) -> DataFrame:
     return combine(checks)
 
 
-def build_vaccine_warehouse(spark: SparkSession, root: str, layers: Layers = VACCINE_LAYERS) -> DataFrame:
+def build_vaccine_warehouse(spark: SparkSession, root: RawSource, layers: Layers = VACCINE_LAYERS) -> DataFrame:
     """Raw vaccine tables to typed staging, eight warehouse tables and an integrity report."""
     return vaccine_checks(build_vaccine_tables(spark, root, layers))
 
@@ -231,7 +232,7 @@ DRUG_KEYS = {
 }
 
 
-def build_drug_tables(spark: SparkSession, root: str, layers: Layers = DRUG_LAYERS) -> dict[str, DataFrame]:
+def build_drug_tables(spark: SparkSession, root: RawSource, layers: Layers = DRUG_LAYERS) -> dict[str, DataFrame]:
     """Repaired staging and the ten drug warehouse tables, in dependency order."""
     load_drug_staging(spark, root, layers)
     repair_drug_staging(spark, root, layers)
@@ -275,7 +276,7 @@ def drug_checks(t: dict[str, DataFrame]) -> DataFrame:
     return combine(checks)
 
 
-def build_drug_warehouse(spark: SparkSession, root: str, layers: Layers = DRUG_LAYERS) -> DataFrame:
+def build_drug_warehouse(spark: SparkSession, root: RawSource, layers: Layers = DRUG_LAYERS) -> DataFrame:
     """Raw drug tables to repaired staging, ten warehouse tables and an integrity report."""
     return drug_checks(build_drug_tables(spark, root, layers))
 

@@ -7,6 +7,7 @@ selection and filters reach the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,7 @@ def read_csv(
     ddl: str | None = None,
     by_name: bool = False,
     ignore_extra: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load CSV files with one header row.
 
@@ -63,9 +65,17 @@ def read_csv(
     reported by the caller. ``by_name`` matches header names instead of positions.
     Without ``ignore_extra`` a row with more or fewer fields than declared fails the
     load when the rows are read; with it, surplus trailing fields are dropped. Without
-    a schema, column types are inferred by ``infer_types``.
+    a schema, column types are inferred by ``infer_types``. ``multi_line`` reads quoted
+    fields that span lines; it makes each file a single split, so it is off by default.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
+        # Leading and trailing spaces are part of the values (names differ by them).
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if ddl is None:
         return infer_types(reader.csv(path))
     cols = schemas.columns(ddl)
@@ -135,6 +145,28 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.select(*[(chosen[f.name](F.col(f"`{f.name}`")) if f.name in chosen else F.col(f"`{f.name}`")).alias(f.name) for f in df.schema.fields])
 
 
+# A raw source: a folder holding one ``<table>.parquet`` per raw table, or the raw tables
+# already loaded, by name.
+RawSource = str | Mapping[str, DataFrame]
+
+
+def raw_table(spark: SparkSession, source: RawSource, name: str) -> DataFrame:
+    """One raw table from a folder of Parquet tables or from a mapping of loaded tables."""
+    return read_raw(spark, source, name) if isinstance(source, str) else source[name]
+
+
+def csv_tables(spark: SparkSession, paths: Mapping[str, str], multi_line: bool = False) -> dict[str, DataFrame]:
+    """Raw tables loaded from CSV files (``name -> path``) against their declared schemas.
+
+    Columns are matched by header name, case-insensitively, so files whose columns are
+    in another order or lack trailing columns still load.
+    """
+    return {
+        name: read_csv(spark, path, schemas.RAW_TABLES[name], by_name=True, multi_line=multi_line)
+        for name, path in paths.items()
+    }
+
+
 def read_table(spark: SparkSession, name_or_sql: str, limit: int | None = None) -> DataFrame:
     """A catalog table, or the result of a query, optionally capped for a trial run."""
     text = name_or_sql.strip()
