@@ -57,6 +57,8 @@ def read_csv(
     by_name: bool = False,
     ignore_extra: bool = False,
     multi_line: bool = False,
+    sep: str = ",",
+    null_text: tuple[str, ...] = (),
 ) -> DataFrame:
     """Load CSV files with one header row.
 
@@ -67,6 +69,8 @@ def read_csv(
     load when the rows are read; with it, surplus trailing fields are dropped. Without
     a schema, column types are inferred by ``infer_types``. ``multi_line`` reads quoted
     fields that span lines; it makes each file a single split, so it is off by default.
+    ``null_text`` lists text values that stand for a missing value (drug report files
+    write ``None`` and ``NaN``); they become null before typing.
     """
     reader = (
         spark.read.option("header", True)
@@ -75,23 +79,28 @@ def read_csv(
         # Leading and trailing spaces are part of the values (names differ by them).
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("sep", sep)
     )
     if ddl is None:
         return infer_types(reader.csv(path))
     cols = schemas.columns(ddl)
+
+    def text(c):
+        return F.when(c.isin(*null_text), F.lit(None).cast("string")).otherwise(c) if null_text else c
+
     if by_name:
         df = reader.csv(path)
         lowered = {c.lower(): c for c in df.columns}
         return df.select(
             [
-                (F.col(f"`{lowered[n]}`").try_cast(t) if n in lowered else F.lit(None).cast(t)).alias(n)
+                (_typed_value(text(F.col(f"`{lowered[n]}`")), t) if n in lowered else F.lit(None).cast(t)).alias(n)
                 for n, t in cols
             ]
         )
     text_schema = ", ".join(f"`{n}` string" for n, _ in cols)
     mode = "PERMISSIVE" if ignore_extra else "FAILFAST"
     df = reader.option("mode", mode).schema(text_schema).csv(path)
-    return df.select([_typed(n, t) for n, t in cols])
+    return df.select([_typed_value(text(F.col(n)), t).alias(n) for n, t in cols])
 
 
 def _as_bigint(c):
@@ -155,14 +164,29 @@ def raw_table(spark: SparkSession, source: RawSource, name: str) -> DataFrame:
     return read_raw(spark, source, name) if isinstance(source, str) else source[name]
 
 
-def csv_tables(spark: SparkSession, paths: Mapping[str, str], multi_line: bool = False) -> dict[str, DataFrame]:
+# Text that drug report files write for a missing value.
+DRUG_NULL_TEXT = ("None", "NaN")
+
+
+def csv_tables(
+    spark: SparkSession, paths: Mapping[str, str], multi_line: bool = False, sep: str = ","
+) -> dict[str, DataFrame]:
     """Raw tables loaded from CSV files (``name -> path``) against their declared schemas.
 
     Columns are matched by header name, case-insensitively, so files whose columns are
-    in another order or lack trailing columns still load.
+    in another order or lack trailing columns still load. In the drug tables ``None``
+    and ``NaN`` read as null; vaccine free text keeps them, since there they are words.
     """
     return {
-        name: read_csv(spark, path, schemas.RAW_TABLES[name], by_name=True, multi_line=multi_line)
+        name: read_csv(
+            spark,
+            path,
+            schemas.RAW_TABLES[name],
+            by_name=True,
+            multi_line=multi_line,
+            sep=sep,
+            null_text=DRUG_NULL_TEXT if name.startswith("drug_") else (),
+        )
         for name, path in paths.items()
     }
 
@@ -174,14 +198,13 @@ def read_table(spark: SparkSession, name_or_sql: str, limit: int | None = None)
     return df if limit is None else df.limit(limit)
 
 
-def _typed(name: str, type_name: str):
-    c = F.col(name)
+def _typed_value(c, type_name: str):
     if type_name == "bigint":
         # Integer columns may be written as "72.0"; go through decimal so such values survive.
-        return _as_bigint(c).alias(name)
+        return _as_bigint(c)
     if type_name == "string":
-        return c.alias(name)
-    return c.try_cast(type_name).alias(name)
+        return c
+    return c.try_cast(type_name)
 
 
 @dataclass(frozen=True)
