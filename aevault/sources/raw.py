@@ -169,13 +169,19 @@ DRUG_NULL_TEXT = ("None", "NaN")
 
 
 def csv_tables(
-    spark: SparkSession, paths: Mapping[str, str], multi_line: bool = False, sep: str = ","
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    multi_line: bool = False,
+    sep: str = ",",
+    drug_null_text: tuple[str, ...] = (),
 ) -> dict[str, DataFrame]:
     """Raw tables loaded from CSV files (``name -> path``) against their declared schemas.
 
     Columns are matched by header name, case-insensitively, so files whose columns are
-    in another order or lack trailing columns still load. In the drug tables ``None``
-    and ``NaN`` read as null; vaccine free text keeps them, since there they are words.
+    in another order or lack trailing columns still load. ``drug_null_text`` (for files
+    that write missing values as text, ``DRUG_NULL_TEXT``) reads those values as null in
+    the drug tables only; vaccine free text keeps them, since there they are words. By
+    default every value is kept as written.
     """
     return {
         name: read_csv(
@@ -185,7 +191,7 @@ def csv_tables(
             by_name=True,
             multi_line=multi_line,
             sep=sep,
-            null_text=DRUG_NULL_TEXT if name.startswith("drug_") else (),
+            null_text=drug_null_text if name.startswith("drug_") else (),
         )
         for name, path in paths.items()
     }

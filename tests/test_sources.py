@@ -67,14 +67,16 @@ def test_tables_views_and_snapshots(spark, tmp_path):
 
 
 def test_drug_csv_text_nulls_and_decimal_integers(spark, tmp_path):
-    from aevault.sources.raw import csv_tables
+    from aevault.sources.raw import DRUG_NULL_TEXT, csv_tables
 
     # Made-up drug report rows in the delivered style: tab separated, None and NaN for missing values.
     header = "primaryid\tcaseid\tcaseversion\ti_f_code\tevent_dt\tevent_dt_num\tage\tage_cod\twt\tmfr_sndr"
     rows = ["151278151\t15127815\t1\tI\t20170815.0\t2017-08-15\t72.0\tYR\tNaN\tNone", "151320861\t15132086\t1\tI\tNaN\tNone\tNaN\tNone\t80.5\tACME"]
     demo = _write(tmp_path / "demo.txt", "\n".join([header, *rows]) + "\n")
     notes = _write(tmp_path / "reports.txt", "VAERS_ID\tCUR_ILL\n1\tNone\n")
-    loaded = csv_tables(spark, {"drug_demo": demo, "vax_reports": notes}, sep="\t")
+    loaded = csv_tables(spark, {"drug_demo": demo, "vax_reports": notes}, sep="\t", drug_null_text=DRUG_NULL_TEXT)
+    kept = csv_tables(spark, {"drug_demo": demo}, sep="\t")["drug_demo"].orderBy("primaryid").first()
+    assert kept.mfr_sndr == "None"
     d = loaded["drug_demo"].orderBy("primaryid").collect()
     assert (d[0].event_dt, d[0].event_dt_num, d[0].age, d[0].wt, d[0].mfr_sndr) == (20170815, dt.date(2017, 8, 15), 72, None, None)
     assert (d[1].event_dt, d[1].event_dt_num, d[1].age, d[1].age_cod, d[1].wt) == (None, None, None, None, 80.5)
