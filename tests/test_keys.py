@@ -50,10 +50,11 @@ def test_dimension_counts_null_as_a_value_and_lookup_never_matches_it(spark):
     assert [(r.name, r.id) for r in joined] == [(None, None), ("a", 2), ("b", 3), ("b", 3)]
 
 
-def test_key_plan_has_no_single_partition_exchange_of_the_rows(spark):
+def test_key_plan_numbers_checkpointed_rows_and_ranks_only_partition_sizes(spark):
     df = spark.range(0, 1000).select((F.col("id") % 10).alias("a"), F.col("id").alias("b"))
     keyed = add_surrogate_key(df, "k", ["a"])
     keyed.collect()
     plan = keyed._jdf.queryExecution().executedPlan().toString()
-    # The only windowed step ranks the per-partition sizes, never the rows themselves.
-    assert "rangepartitioning" not in plan.lower() or "SinglePartition" not in plan.split("BroadcastExchange")[0]
+    rows_side, _, sizes_side = plan.partition("BroadcastExchange")
+    assert "Scan ExistingRDD" in rows_side and "Window" not in rows_side
+    assert "Window" in sizes_side
