@@ -7,6 +7,8 @@ minted with a reliable checkpoint, which runs when the keyed frame is built.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aevault import schemas
@@ -288,9 +290,16 @@ def staging_relationships(spark: SparkSession, root: str) -> DataFrame:
     return profiles.staging_relationships(v.reports, v.symptoms, v.doses)
 
 
-# Jobs that write catalog tables, views and streams. Tables go to the session's catalog
-# (``spark.sql.warehouse.dir`` unless a namespace already has a location); snapshots and
-# stream state go to a fresh folder of the current run under the shared checkpoint folder.
+# Jobs that write catalog tables, views and streams. Each Spark application keeps its
+# namespaces in a folder of its own under the catalog warehouse, so runs in separate
+# processes never meet (or replace) each other's files; within one application a rerun
+# replaces its own tables. Snapshots and stream state go to a fresh folder of the
+# current run under the shared checkpoint folder.
+
+
+def _layers(spark: SparkSession, base: jobs.Layers) -> jobs.Layers:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return replace(base, location=f"{warehouse}/aevault_runs/{spark.sparkContext.applicationId}")
 
 
 def _run_folder(spark: SparkSession, purpose: str) -> str:
@@ -299,20 +308,20 @@ def _run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def load_vaccine_staging(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.load_vaccine_staging(spark, root)
+    return jobs.load_vaccine_staging(spark, root, _layers(spark, jobs.VACCINE_LAYERS))
 
 
 def load_drug_staging(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.load_drug_staging(spark, root)
+    return jobs.load_drug_staging(spark, root, _layers(spark, jobs.DRUG_LAYERS))
 
 
 def repair_drug_staging(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.repair_drug_staging(spark, root)
+    return jobs.repair_drug_staging(spark, root, _layers(spark, jobs.DRUG_LAYERS))
 
 
 def cleanse_vaccine_events_job(spark: SparkSession, root: str) -> DataFrame:
     """The event cleansing written to its declared schema in the vaccine warehouse."""
-    layers = jobs.VACCINE_LAYERS
+    layers = _layers(spark, jobs.VACCINE_LAYERS)
     create_namespace(spark, layers.warehouse, layers.location)
     event = vaccine.event(read_raw(spark, root, "vax_reports"))
     return jobs.cleanse_events_to_table(event, f"`{layers.warehouse}`.`cleanse_vaccine_events`")
@@ -320,36 +329,37 @@ def cleanse_vaccine_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 def cleanse_vaccinations_job(spark: SparkSession, root: str) -> DataFrame:
     """The vaccination cleansing written to its declared schema in the vaccine warehouse."""
-    layers = jobs.VACCINE_LAYERS
+    layers = _layers(spark, jobs.VACCINE_LAYERS)
     create_namespace(spark, layers.warehouse, layers.location)
     return jobs.cleanse_vaccinations_to_table(vax_vaccination(spark, root), f"`{layers.warehouse}`.`cleanse_vaccinations`")
 
 
 def cleanse_vaccine_events_trial(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.cleanse_events_trial(spark, root, _run_folder(spark, "snapshots"))
+    return jobs.cleanse_events_trial(spark, root, _run_folder(spark, "snapshots"), _layers(spark, jobs.VACCINE_LAYERS))
 
 
 def build_vaccine_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.build_vaccine_warehouse(spark, root)
+    return jobs.build_vaccine_warehouse(spark, root, _layers(spark, jobs.VACCINE_LAYERS))
 
 
 def build_drug_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.build_drug_warehouse(spark, root)
+    return jobs.build_drug_warehouse(spark, root, _layers(spark, jobs.DRUG_LAYERS))
 
 
 def publish_vaccine_views(spark: SparkSession, root: str) -> DataFrame:
     """Build the vaccine warehouse, then publish its three dashboard views."""
-    layers = jobs.VACCINE_LAYERS
+    layers = _layers(spark, jobs.VACCINE_LAYERS)
     jobs.build_vaccine_tables(spark, root, layers)
     return views.publish_views(spark, layers.warehouse, views.vaccine_view_sql(layers.warehouse), layers.location)
 
 
 def publish_cross_dataset_views(spark: SparkSession, root: str) -> DataFrame:
     """Build both warehouses, then publish the four comparison views in the reporting namespace."""
-    jobs.build_vaccine_tables(spark, root, jobs.VACCINE_LAYERS)
-    jobs.build_drug_tables(spark, root, jobs.DRUG_LAYERS)
-    sql = views.cross_view_sql(jobs.VACCINE_LAYERS.warehouse, jobs.DRUG_LAYERS.warehouse)
-    return views.publish_views(spark, jobs.REPORTING, sql)
+    vax, drg = _layers(spark, jobs.VACCINE_LAYERS), _layers(spark, jobs.DRUG_LAYERS)
+    jobs.build_vaccine_tables(spark, root, vax)
+    jobs.build_drug_tables(spark, root, drg)
+    sql = views.cross_view_sql(vax.warehouse, drg.warehouse)
+    return views.publish_views(spark, jobs.REPORTING, sql, vax.location)
 
 
 def cleanse_vaccine_events_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -363,7 +373,7 @@ def cleanse_vaccine_events_stream(spark: SparkSession, root: str) -> DataFrame:
 def cases_by_date_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the report file into the daily counts table; return the table."""
     folder = _run_folder(spark, "streams/cases_by_date")
-    layers = jobs.VACCINE_LAYERS
+    layers = _layers(spark, jobs.VACCINE_LAYERS)
     create_namespace(spark, layers.warehouse, layers.location)
     table = f"`{layers.warehouse}`.`cases_by_date_stream`"
     source = reports_stream.report_stream(spark, table_glob(root, "vax_reports"), files_per_batch=1)
