@@ -1,7 +1,7 @@
 """Signal screens over the two sources.
 
 ``vaccine_symptom_terms`` counts, per vaccine type and symptom term, the reports that
-name both, over all five symptom slots. ``drug_reaction_signal`` computes the
+name both, over all five symptom slots; ``vaccine_symptom_signal`` screens those pairs. ``drug_reaction_signal`` computes the
 proportional reporting ratio (PRR) of each active ingredient and reaction term over
 report versions: how much more often the reaction is reported with the ingredient than
 with all other ingredients, with the chi-square statistic of the 2x2 table and the
@@ -44,41 +44,35 @@ def vaccine_symptom_terms(reports: DataFrame, symptoms: DataFrame, doses: DataFr
     return counts.orderBy(F.col("reports").desc(), "vax_type", "term")
 
 
-def drug_reaction_signal(lines: DataFrame, reactions: DataFrame) -> DataFrame:
-    """PRR and chi-square of each (active ingredient, reaction term) pair over report versions.
+def disproportionality(exposures: DataFrame, events: DataFrame, exposure: str, event: str) -> DataFrame:
+    """PRR, chi-square and screening flag of each (exposure, event) pair over reports.
 
-    Only versions with at least one known ingredient and one reaction are counted.
-    Columns: ``active_ingredient, reaction, reports`` (versions with both),
-    ``ingredient_reports``, ``reaction_reports``, ``total_reports``, ``prr``, ``chi_square``
-    and ``signal``.
+    ``exposures`` and ``events`` hold distinct ``(report, value)`` rows with the report
+    id in column ``report``. Only reports with at least one exposure and one event are
+    counted. For a pair, ``reports`` (a) have both, ``exposure_reports`` (a + b) the
+    exposure, ``event_reports`` (a + c) the event, ``total_reports`` (a + b + c + d) any.
+    PRR = (a / (a + b)) / (c / (c + d)); null where c is 0.
     """
-    ingredients = (
-        repaired_lines(lines)
-        .filter(F.col("prod_ai") != UNKNOWN_INGREDIENT)
-        .select("primaryid", F.col("prod_ai").alias("active_ingredient"))
-        .distinct()
-    )
-    terms = reactions.select("primaryid", F.col("pt").alias("reaction")).filter(F.col("reaction").isNotNull()).distinct()
-    ingredients = ingredients.join(terms.select("primaryid").distinct(), "primaryid", "left_semi")
-    terms = terms.join(ingredients.select("primaryid").distinct(), "primaryid", "left_semi")
-    total = ingredients.agg(F.count_distinct("primaryid").alias("total_reports"))
-    per_ingredient = ingredients.groupBy("active_ingredient").agg(F.count(F.lit(1)).alias("ingredient_reports"))
-    per_reaction = terms.groupBy("reaction").agg(F.count(F.lit(1)).alias("reaction_reports"))
-    pairs = ingredients.join(terms, "primaryid").groupBy("active_ingredient", "reaction").agg(F.count(F.lit(1)).alias("reports"))
-    t = pairs.join(per_ingredient, "active_ingredient").join(per_reaction, "reaction").crossJoin(F.broadcast(total))
+    exposures = exposures.join(events.select("report").distinct(), "report", "left_semi")
+    events = events.join(exposures.select("report").distinct(), "report", "left_semi")
+    total = exposures.agg(F.count_distinct("report").alias("total_reports"))
+    per_exposure = exposures.groupBy(exposure).agg(F.count(F.lit(1)).alias("exposure_reports"))
+    per_event = events.groupBy(event).agg(F.count(F.lit(1)).alias("event_reports"))
+    pairs = exposures.join(events, "report").groupBy(exposure, event).agg(F.count(F.lit(1)).alias("reports"))
+    t = pairs.join(per_exposure, exposure).join(per_event, event).crossJoin(F.broadcast(total))
     a = F.col("reports").cast("double")
-    b = (F.col("ingredient_reports") - F.col("reports")).cast("double")
-    c = (F.col("reaction_reports") - F.col("reports")).cast("double")
-    d = (F.col("total_reports") - F.col("ingredient_reports") - F.col("reaction_reports") + F.col("reports")).cast("double")
+    b = (F.col("exposure_reports") - F.col("reports")).cast("double")
+    c = (F.col("event_reports") - F.col("reports")).cast("double")
+    d = (F.col("total_reports") - F.col("exposure_reports") - F.col("event_reports") + F.col("reports")).cast("double")
     prr = (a / (a + b)) / (c / (c + d))
     n = a + b + c + d
     chi2 = n * F.pow(a * d - b * c, 2) / ((a + b) * (c + d) * (a + c) * (b + d))
     out = t.select(
-        "active_ingredient",
-        "reaction",
+        exposure,
+        event,
         "reports",
-        "ingredient_reports",
-        "reaction_reports",
+        "exposure_reports",
+        "event_reports",
         "total_reports",
         F.when(c > 0, prr).alias("prr"),
         F.when(((a + b) * (c + d) * (a + c) * (b + d)) > 0, chi2).alias("chi_square"),
@@ -91,6 +85,48 @@ def drug_reaction_signal(lines: DataFrame, reactions: DataFrame) -> DataFrame:
     return out.withColumn("signal", flag)
 
 
+def drug_reaction_signal(lines: DataFrame, reactions: DataFrame) -> DataFrame:
+    """PRR and chi-square of each (active ingredient, reaction term) pair over report versions.
+
+    Only versions with at least one known ingredient and one reaction are counted.
+    Columns: ``active_ingredient, reaction, reports`` (versions with both),
+    ``ingredient_reports``, ``reaction_reports``, ``total_reports``, ``prr``, ``chi_square``
+    and ``signal``.
+    """
+    ingredients = (
+        repaired_lines(lines)
+        .filter(F.col("prod_ai") != UNKNOWN_INGREDIENT)
+        .select(F.col("primaryid").alias("report"), F.col("prod_ai").alias("active_ingredient"))
+        .distinct()
+    )
+    terms = (
+        reactions.filter(F.col("pt").isNotNull())
+        .select(F.col("primaryid").alias("report"), F.col("pt").alias("reaction"))
+        .distinct()
+    )
+    out = disproportionality(ingredients, terms, "active_ingredient", "reaction")
+    return out.withColumnRenamed("exposure_reports", "ingredient_reports").withColumnRenamed("event_reports", "reaction_reports")
+
+
+def vaccine_symptom_signal(reports: DataFrame, symptoms: DataFrame, doses: DataFrame) -> DataFrame:
+    """PRR and chi-square of each (vaccine type, symptom term) pair over existing reports.
+
+    Columns: ``vax_type, term, reports``, ``type_reports``, ``term_reports``,
+    ``total_reports``, ``prr``, ``chi_square`` and ``signal``.
+    """
+    ids = reports.select("vaers_id")
+    types = (
+        doses.filter(F.col("vax_type").isNotNull())
+        .select("vaers_id", "vax_type")
+        .distinct()
+        .join(ids, "vaers_id", "left_semi")
+        .withColumnRenamed("vaers_id", "report")
+    )
+    terms = symptom_terms(symptoms).join(ids, "vaers_id", "left_semi").withColumnRenamed("vaers_id", "report")
+    out = disproportionality(types, terms, "vax_type", "term")
+    return out.withColumnRenamed("exposure_reports", "type_reports").withColumnRenamed("event_reports", "term_reports")
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the screens above.
 
 VACCINE_SYMPTOM_TERMS_SQL = """
@@ -126,3 +162,32 @@ s AS (
   FROM t)
 SELECT *, reports >= 3 AND coalesce(prr >= 2, FALSE) AND coalesce(chi_square >= 4, FALSE) AS signal FROM s
 """
+
+VACCINE_SYMPTOM_SIGNAL_SQL = """
+WITH i AS (
+  SELECT DISTINCT vaers_id AS report, vax_type FROM vax_doses
+  WHERE vax_type IS NOT NULL AND vaers_id IN (SELECT vaers_id FROM vax_reports)),
+r0 AS (
+  SELECT DISTINCT vaers_id AS report, term FROM (
+    SELECT vaers_id, unnest([symptom1, symptom2, symptom3, symptom4, symptom5]) AS term FROM vax_symptoms)
+  WHERE term IS NOT NULL AND vaers_id IN (SELECT vaers_id FROM vax_reports)),
+e AS (SELECT * FROM i WHERE report IN (SELECT report FROM r0)),
+r AS (SELECT * FROM r0 WHERE report IN (SELECT report FROM e)),
+n AS (SELECT count(DISTINCT report) AS total_reports FROM e),
+pe AS (SELECT vax_type, count(*) AS type_reports FROM e GROUP BY 1),
+pr AS (SELECT term, count(*) AS term_reports FROM r GROUP BY 1),
+p AS (SELECT vax_type, term, count(*) AS reports FROM e JOIN r USING (report) GROUP BY 1, 2),
+t AS (
+  SELECT p.vax_type, p.term, p.reports, pe.type_reports, pr.term_reports, n.total_reports,
+         CAST(p.reports AS DOUBLE) AS a, CAST(pe.type_reports - p.reports AS DOUBLE) AS b,
+         CAST(pr.term_reports - p.reports AS DOUBLE) AS c,
+         CAST(n.total_reports - pe.type_reports - pr.term_reports + p.reports AS DOUBLE) AS d
+  FROM p JOIN pe USING (vax_type) JOIN pr USING (term) CROSS JOIN n),
+s AS (
+  SELECT vax_type, term, reports, type_reports, term_reports, total_reports,
+         CASE WHEN c > 0 THEN (a / (a + b)) / (c / (c + d)) END AS prr,
+         CASE WHEN (a + b) * (c + d) * (a + c) * (b + d) > 0
+              THEN (a + b + c + d) * pow(a * d - b * c, 2) / ((a + b) * (c + d) * (a + c) * (b + d)) END AS chi_square
+  FROM t)
+SELECT *, reports >= 3 AND coalesce(prr >= 2, FALSE) AND coalesce(chi_square >= 4, FALSE) AS signal FROM s
+"""

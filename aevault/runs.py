@@ -394,3 +394,8 @@ def vaccine_symptom_terms(spark: SparkSession, root: str) -> DataFrame:
 def drug_reaction_signal(spark: SparkSession, root: str) -> DataFrame:
     d = drug_tables(spark, root)
     return signals.drug_reaction_signal(d.lines, d.reactions)
+
+
+def vaccine_symptom_signal(spark: SparkSession, root: str) -> DataFrame:
+    v = vaccine_tables(spark, root)
+    return signals.vaccine_symptom_signal(v.reports, v.symptoms, v.doses)

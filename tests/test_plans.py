@@ -18,7 +18,7 @@ LAZY_QUERIES = [
     "symptoms_for_vaccine", "life_threat_er_symptoms", "recovered_in_state", "youngest_hospital_deaths",
     "child_er_visits", "symptom_pair", "known_maker_doses", "staging_key_profile", "duplicate_row_profile",
     "event_date_domain", "vaccine_orphans", "drug_orphans", "flag_code_audit", "staging_relationships",
-    "drug_age_reconcile", "vaccine_symptom_terms", "drug_reaction_signal", "drug_repaired_demo",
+    "drug_age_reconcile", "vaccine_symptom_terms", "vaccine_symptom_signal", "drug_reaction_signal", "drug_repaired_demo",
 ]
 
 

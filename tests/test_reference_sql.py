@@ -74,6 +74,7 @@ CASES = {
     "vaccine_symptom_terms": signals.VACCINE_SYMPTOM_TERMS_SQL,
     "drug_reaction_signal": signals.DRUG_REACTION_SIGNAL_SQL,
     "drug_latest_versions": drug.DRUG_LATEST_VERSIONS_SQL,
+    "vaccine_symptom_signal": signals.VACCINE_SYMPTOM_SIGNAL_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]
