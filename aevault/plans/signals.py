@@ -1,13 +1,14 @@
 """Signal screens over the two sources.
 
 ``vaccine_symptom_terms`` counts, per vaccine type and symptom term, the reports that
-name both, over all five symptom slots; ``vaccine_symptom_signal`` screens those pairs. ``drug_reaction_signal`` computes the
-proportional reporting ratio (PRR) of each active ingredient and reaction term over
-report versions: how much more often the reaction is reported with the ingredient than
-with all other ingredients, with the chi-square statistic of the 2x2 table and the
-usual screening flag (at least 3 reports, PRR at least 2, chi-square at least 4).
-
-Both reduce each side to distinct (report, value) pairs before pairing, so a report
+name both, over all five symptom slots. ``vaccine_symptom_signal`` and
+``drug_reaction_signal`` compute the proportional reporting ratio (PRR) of each vaccine
+type and symptom term, and of each active ingredient and reaction term: how much more
+often the event is reported with the exposure than with all others, with the
+chi-square statistic of the 2x2 table and the usual screening flag (at least 3 reports,
+PRR at least 2, chi-square at least 4).
+
+All reduce each side to distinct (report, value) pairs before pairing, so a report
 contributes each combination once and the pairs of one report are bounded by the
 vocabularies (ingredients times reaction terms, types times symptom terms), however
 many rows the report has. Every count is a grouped aggregate with map-side combining.
@@ -18,11 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aevault.operators.repair import UNKNOWN_INGREDIENT
 from aevault.operators.signal import disproportionality
 from aevault.plans.drug import repaired_lines
 from aevault.plans.vaccine import SYMPTOM_SLOTS
-from aevault.operators.repair import UNKNOWN_INGREDIENT
-
 
 
 def symptom_terms(symptoms: DataFrame) -> DataFrame:
