@@ -58,3 +58,17 @@ def test_key_plan_numbers_checkpointed_rows_and_ranks_only_partition_sizes(spark
     rows_side, _, sizes_side = plan.partition("BroadcastExchange")
     assert "Scan ExistingRDD" in rows_side and "Window" not in rows_side
     assert "Window" in sizes_side
+
+
+def test_lookup_beyond_the_broadcast_bound_gives_the_same_rows(spark):
+    facts = spark.createDataFrame([("b", 1), (None, 2), ("a", 3), ("b", 4), ("c", 5)], "name string, v long")
+    dim = build_dimension(facts.select("name"), ["name"], "id")
+    small = attach_key(facts, dim, {"name": "name"}, "id", max_broadcast_rows=100)
+    large = attach_key(facts, dim, {"name": "name"}, "id", max_broadcast_rows=1)
+    assert bag(small.collect()) == bag(large.collect())
+    # The dimension's own plan broadcasts its partition offsets; only the checked path
+    # adds a broadcast of the dimension itself.
+    def hints(df):
+        return df._jdf.queryExecution().logical().toString().count("strategy=broadcast")
+
+    assert hints(small) == hints(large) + 1
