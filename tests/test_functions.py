@@ -138,3 +138,16 @@ def test_no_python_evaluation_in_cleansing(spark):
     )
     plan = cleanse_events(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_untyped_counts_report_values_that_typing_turns_into_null(spark):
+    from aevault.plans.jobs import untyped_counts
+    from tests.builders import raw
+
+    # Made-up raw reports: an impossible day, a third layout, an 'N' flag and a lower-case flag.
+    rows = [
+        {"vaers_id": 1, "recvdate": "02/30/2018", "died": "N", "sex": "F", "form_vers": 2},
+        {"vaers_id": 2, "recvdate": "2018-01-02", "hospital": "y", "onset_date": "01-03-19", "sex": "M", "form_vers": 2},
+        {"vaers_id": 3, "recvdate": "01/02/2018", "died": "Y", "datedied": None, "sex": "U", "form_vers": 1},
+    ]
+    assert untyped_counts(raw(spark, "vax_reports", rows)).first().untyped == 4
