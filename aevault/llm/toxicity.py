@@ -51,59 +51,86 @@ def ngram_features(column) -> tuple[np.ndarray, np.ndarray]:
     return keys & ((1 << _BITS) - 1), np.searchsorted(keys, np.arange(count + 1) << _BITS)
 
 
-def fit_column(column, labels: np.ndarray, rounds: int = 150, penalty: float = 1e-3) -> ToxicityModel:
-    """Fit the classifier to texts and their 0/1 labels in memory.
-
-    Each n-gram's feature value is the log of the ratio of its smoothed frequencies in
-    both classes; n-grams as frequent in one class as in the other are left out. Without
-    texts of both classes every text scores the smoothed share of label 1.
-    """
-    labels = np.asarray(labels, np.float64)
-    bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-    weights = np.zeros(1 << _BITS, np.float32)
-    if not 0 < labels.sum() < len(labels):
-        return ToxicityModel(weights, bias)
+def class_counts(column, labels: np.ndarray) -> np.ndarray:
+    """For labels 1 and 0: the number of texts, then of texts that hold each n-gram."""
     features, first = ngram_features(column)
     text_of = np.repeat(np.arange(len(labels)), np.diff(first))
-    hits = np.bincount(features, weights=labels[text_of], minlength=1 << _BITS)
-    misses = np.bincount(features, minlength=1 << _BITS) - hits
-    ratio = np.log((hits + 1) / (labels.sum() + 2)) - np.log((misses + 1) / (len(labels) - labels.sum() + 2))
-    used = (np.abs(ratio) > 1) & (hits + misses >= max(2, len(labels) // 1000))
-    keep = used[features]
-    features, text_of = features[keep], text_of[keep]
+    return np.array([[np.sum(labels == x), *np.bincount(features[labels[text_of] == x], minlength=1 << _BITS)] for x in (1, 0)])
+
+
+def log_ratios(counts: np.ndarray) -> np.ndarray:
+    """Log ratio of each n-gram's smoothed frequencies in both classes; 0 for rare and for indifferent ones."""
+    share = np.log((counts[:, 1:] + 0.5) / (counts[:, :1] + 1))
+    ratio = share[0] - share[1]
+    return np.where((np.abs(ratio) > 1) & (counts[:, 1:].sum(0) >= 3), ratio, 0.0)
+
+
+def fit_weights(features: np.ndarray, first: np.ndarray, labels: np.ndarray, ratio: np.ndarray, rounds: int = 400, penalty: float = 1e-4) -> ToxicityModel:
+    """Logistic regression on n-grams, each held one counting as its log ratio."""
+    text_of = np.repeat(np.arange(len(labels)), np.diff(first))
     names, features = np.unique(features, return_inverse=True)
     values = ratio[names]
-    w, speed = np.zeros(len(names)), np.zeros(len(names))
+    bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
+    w, speed = np.zeros(len(names)), np.full(len(names), 1e-12)
     for _ in range(rounds):  # gradient steps with a step size of its own for each n-gram
         score = bias + np.bincount(text_of, weights=(w * values)[features], minlength=len(labels))
         error = 1 / (1 + np.exp(-np.clip(score, -50, 50))) - labels
         slope = np.bincount(features, weights=error[text_of], minlength=len(names)) * values / len(labels) + penalty * w
         speed += slope**2
-        w -= 0.1 * slope / (np.sqrt(speed) + 1e-9)
-        bias -= 0.5 * error.mean()
+        w -= 0.05 * slope / np.sqrt(speed)
+        bias -= error.mean()
+    weights = np.zeros(1 << _BITS, np.float32)
     weights[names] = w * values
-    return ToxicityModel(weights, float(bias))
+    return ToxicityModel(weights, bias)
 
 
-def fit_toxicity(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 6000) -> ToxicityModel:
+def fit_toxicity(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 40_000) -> ToxicityModel:
     """Fit the classifier to at most about ``sample`` labelled rows, chosen by a hash of their id.
 
     Rows without a label, an id or a text are left out; of several labels for an id the
-    highest counts.
+    highest counts. Without texts of both classes every text gets the smoothed share of
+    label 1 as its score.
     """
     known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).dropna().groupBy("id").agg(F.max("label").alias("label"))
     share = min(1.0, sample / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = df.select(F.col(id).alias("id"), F.col(text).alias("text")).dropna().join(F.broadcast(chosen), "id").select("text", "label")
 
+    def count(batches):
+        for table in slices(batches):
+            counts = class_counts(table["text"], (np.asarray(table["label"]) > 0).astype(int))
+            yield pa.RecordBatch.from_pydict({"counts": pa.array([counts.astype(np.int32).tobytes()], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in table["counts"])
+        return pa.table({"counts": pa.array([total.tobytes()], pa.binary())})
+
+    found = rows.mapInArrow(count, "counts binary").groupBy().applyInArrow(add, "counts binary").first()
+    counts = np.frombuffer(found["counts"], np.int64).reshape(2, -1) if found else np.zeros((2, 1 + (1 << _BITS)))
+    if not counts[:, 0].all():
+        bias = float(np.log((counts[0, 0] + 0.5) / (counts[1, 0] + 0.5)))
+        return ToxicityModel(np.zeros(1 << _BITS, np.float32), bias)
+    ratio = log_ratios(counts)
+
+    def informative(batches):
+        for table in slices(batches):
+            features, first = ngram_features(table["text"])
+            used = ratio[features] != 0
+            ends = np.concatenate([[0], np.cumsum(used)])[first]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "label": table["label"].combine_chunks(),
+                    "features": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(features[used], pa.int32())),
+                }
+            )
+
     def fit(table: pa.Table) -> pa.Table:
-        model = fit_column(table["text"], np.asarray(table["label"]) > 0)
+        held = table["features"].combine_chunks()
+        model = fit_weights(held.values.to_numpy(), held.offsets.to_numpy(), np.asarray(table["label"]) > 0, ratio)
         return pa.table({"weights": pa.array([model.weights.tobytes()], pa.binary()), "bias": pa.array([model.bias])})
 
-    found = rows.groupBy().applyInArrow(fit, "weights binary, bias double").collect()
-    if not found:
-        return ToxicityModel(np.zeros(1 << _BITS, np.float32), 0.0)
-    return ToxicityModel(np.frombuffer(found[0]["weights"], np.float32), found[0]["bias"])
+    model = rows.mapInArrow(informative, "label int, features array<int>").groupBy().applyInArrow(fit, "weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(model["weights"], np.float32), model["bias"])
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
