@@ -14,6 +14,7 @@ from aevault.llm.text import LOWER, U64, utf8
 
 _BITS = 18
 _LENGTHS = (4, 5)
+_SLICE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -25,13 +26,16 @@ class ToxicityModel:
 
     def score(self, column) -> np.ndarray:
         """Probability of the label 1 for each text of a string column; null counts as empty."""
-        features, first = ngram_features(column)
+        features, first = ngram_features(column, self.weights != 0)
         sums = np.concatenate([[0.0], np.cumsum(self.weights[features], dtype=np.float64)])
         return 1 / (1 + np.exp(-np.clip(self.bias + sums[first[1:]] - sums[first[:-1]], -50, 50)))
 
 
-def ngram_features(column) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed n-grams of the bytes of each text in lower case (A-Z), and where each text's begin."""
+def ngram_features(column, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashed n-grams of the bytes of each text in lower case (A-Z), and where each text's begin.
+
+    With ``used``, a flag for each hash, other n-grams are left out.
+    """
     data, offsets = utf8(column)
     count = len(offsets) - 1
     # One blank around each text marks words at its ends.
@@ -44,9 +48,10 @@ def ngram_features(column) -> tuple[np.ndarray, np.ndarray]:
     for n in range(2, max(_LENGTHS) + 1):
         code = (code[:-1] << U64(8)) | padded[n - 1 :]
         if n in _LENGTHS and len(code):
+            hashed = ((code * U64(0x9E3779B97F4A7C15) + U64(n) * U64(0xD6E8FEB86659FD93)) >> U64(64 - _BITS)).astype(np.int32)
             inside = text_of[: len(code)] == text_of[n - 1 :]
-            hashed = (code * U64(0x9E3779B97F4A7C15) + U64(n) * U64(0xD6E8FEB86659FD93)) >> U64(64 - _BITS)
-            found.append((text_of[: len(code)][inside] << _BITS) + hashed[inside].astype(np.int64))
+            at = np.flatnonzero(inside if used is None else inside & used[hashed])
+            found.append((text_of[at] << _BITS) + hashed[at])
     keys = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
     return keys & ((1 << _BITS) - 1), np.searchsorted(keys, np.arange(count + 1) << _BITS)
 
@@ -84,7 +89,7 @@ def fit_weights(features: np.ndarray, first: np.ndarray, labels: np.ndarray, rat
     return ToxicityModel(weights, bias)
 
 
-def fit_toxicity(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 40_000) -> ToxicityModel:
+def fit_toxicity(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 20_000) -> ToxicityModel:
     """Fit the classifier to at most about ``sample`` labelled rows, chosen by a hash of their id.
 
     Rows without a label, an id or a text are left out; of several labels for an id the
@@ -97,7 +102,7 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str
     rows = df.select(F.col(id).alias("id"), F.col(text).alias("text")).dropna().join(F.broadcast(chosen), "id").select("text", "label")
 
     def count(batches):
-        for table in slices(batches):
+        for table in slices(batches, limit=_SLICE):
             counts = class_counts(table["text"], (np.asarray(table["label"]) > 0).astype(int))
             yield pa.RecordBatch.from_pydict({"counts": pa.array([counts.astype(np.int32).tobytes()], pa.binary())})
 
@@ -113,14 +118,12 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str
     ratio = log_ratios(counts)
 
     def informative(batches):
-        for table in slices(batches):
-            features, first = ngram_features(table["text"])
-            used = ratio[features] != 0
-            ends = np.concatenate([[0], np.cumsum(used)])[first]
+        for table in slices(batches, limit=_SLICE):
+            features, first = ngram_features(table["text"], ratio != 0)
             yield pa.RecordBatch.from_pydict(
                 {
                     "label": table["label"].combine_chunks(),
-                    "features": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(features[used], pa.int32())),
+                    "features": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(features, pa.int32())),
                 }
             )
 
@@ -142,7 +145,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", scor
     df = df.drop(score)
 
     def add(batches):
-        for table in slices(batches, text):
+        for table in slices(batches, text, _SLICE):
             yield from table.append_column(score, pa.array(model.score(table[text]), pa.float64())).to_batches()
 
     return df.mapInArrow(add, df.withColumn(score, F.lit(0.0)).schema)
