@@ -121,7 +121,7 @@ def owned(asked: DataFrame, width: int = 8) -> tuple[int, int]:
     return row["k"] or 0, row["t"] or 0
 
 
-def slices(batches, text: str = "text", limit: int = 8 << 20):
+def slices(batches, text: str = "text", limit: int = 4 << 20):
     """The rows of Arrow batches in tables of about ``limit`` bytes of text each."""
     for batch in batches:
         sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch[text]), 0), np.int64)

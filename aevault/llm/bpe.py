@@ -28,6 +28,13 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _SAFE_CUT = re.compile(rb"(?<=[A-Za-z]) (?=[A-Za-z])")
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter by which byte-level vocabularies write each byte."""
+    printable = [b for b in range(256) if chr(b).isprintable() and b not in (32, 173)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class ByteBpe:
     """Encoder and decoder for a byte-level BPE vocabulary in the JSON format of the tokenizers library."""
 
@@ -35,9 +42,7 @@ class ByteBpe:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        printable = [b for b in range(256) if chr(b).isprintable() and b not in (32, 173)]
-        letters = {chr(b): b for b in printable}
-        letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+        letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.lengths = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)

@@ -8,7 +8,10 @@ without expanding the rest.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import unicodedata
 import uuid
 import zlib
 from dataclasses import dataclass
@@ -17,10 +20,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from aevault.llm.blocks import slices
+from aevault.llm.bpe import byte_letters
 from aevault.llm.text import U64, fingerprints, split
 from aevault.session import ensure_checkpoint_dir
 
@@ -38,7 +45,7 @@ class Grammar:
     expansions: np.ndarray
 
     @classmethod
-    def compress(cls, ids: np.ndarray, end: int, rounds: int = 5, least: int = 12) -> Grammar:
+    def compress(cls, ids: np.ndarray, end: int, rounds: int = 4, least: int = 12) -> Grammar:
         """Replace pairs that occur ``least`` times or more, for some rounds; no pair begins with ``end``."""
         first = int(ids.max(initial=0)) + 1
         symbols, rules = ids.astype(np.int64), []
@@ -89,21 +96,44 @@ class Grammar:
 
 
 class WordEncoder:
-    """Ids of texts under a tokenizer that drops white space, so that each word stands alone.
+    """Ids of texts under a BPE tokenizer with word ends that drops white space, so that each word stands alone.
 
-    Each different word is encoded once, until ``memory`` words are known.
+    Each different word is encoded once, until ``memory`` words are known. Words of Latin
+    letters, digits and signs are split and merged here by the tokenizer's own pattern and
+    merges; words with other letters or special tokens go through the tokenizers library.
     """
 
-    def __init__(self, path: str, memory: int = 300_000):
-        from tokenizers import Tokenizer
+    # The pattern by which the tokenizer splits normalised texts.
+    PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+    _PLAIN = re.compile("[^\u0250-\U0010ffff]*")
+    _END = b"\xff"  # no byte of UTF-8: stands for the end of a word in the merges
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, path: str, memory: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        special = {t["content"] for t in spec["added_tokens"]}
+        self.special = re.compile("|".join(map(re.escape, sorted(special))) or "(?!)")
+        letters, ranks = byte_letters(), {}
+        for token, i in spec["model"]["vocab"].items():
+            if token not in special:
+                stem = token.removesuffix("</w>") or token
+                ranks[bytes(letters[c] for c in stem) + self._END * (stem != token)] = i
+        self.merge = tiktoken.Encoding(path, pat_str=".+", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
         self.known: dict[int, tuple[int, ...]] = {}
         self.memory = memory
 
+    def word(self, word: str) -> tuple[int, ...]:
+        """Ids of one word."""
+        if not self._PLAIN.fullmatch(word) or self.special.search(word):
+            return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
+        if word.isalpha():
+            return tuple(self.merge(word.encode() + self._END))
+        return tuple(i for part in self.PATTERN.findall(word) for i in self.merge(part.encode() + self._END))
+
     def encode(self, column) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's begin."""
         words = split(column)
@@ -111,11 +141,10 @@ class WordEncoder:
         names = names.tolist()
         if len(self.known) > self.memory:
             self.known.clear()
-        new = [i for i, name in enumerate(names) if name not in self.known]
-        raw = words.data.tobytes()
-        texts = [raw[words.start[first[i]] : words.end[first[i]]].decode() for i in new]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[names[i]] = tuple(found.ids)
+        raw, start, end = words.data.tobytes(), words.start[first].tolist(), words.end[first].tolist()
+        for name, a, b in zip(names, start, end):
+            if name not in self.known:
+                self.known[name] = self.word(raw[a:b].decode())
         ids = [self.known[name] for name in names]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
@@ -131,7 +160,7 @@ def load(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def write_token_shards(df: DataFrame, tokenizer: str, folder: str, id: str = "doc_id", text: str = "text", end: int = 1, shard_bytes: int = 8 << 20) -> None:
+def write_token_shards(df: DataFrame, tokenizer: str, folder: str, id: str = "doc_id", text: str = "text", end: int = 1, shard_bytes: int = 4 << 20) -> None:
     """Write the token ids of all texts, each closed by the id ``end``, in ascending order of ``id``.
 
     ``folder`` must not exist yet. ``tokenizer`` is the path of a tokenizers file that all

@@ -113,7 +113,7 @@ def link_similar_texts(
     text: str = "text",
     size: int = 5,
     percent: int = 75,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 4 << 20,
     group_texts: int = 4096,
 ) -> DataFrame:
     """Group texts whose sets of ``size``-word shingles overlap by ``percent`` % of their union.

@@ -96,7 +96,7 @@ def _traverse(levels: list[tuple], totals: list[np.ndarray], tokens: int, kinds:
     return base, step
 
 
-def score_texts(df: DataFrame, learn: Column, text: str = "text", order: int = 2, block_bytes: int = 8 << 20) -> DataFrame:
+def score_texts(df: DataFrame, learn: Column, text: str = "text", order: int = 2, block_bytes: int = 4 << 20) -> DataFrame:
     """Score every text by a backoff model learnt from the rows where ``learn`` holds.
 
     Tokens are the lower-cased words of a text and one end. Single tokens have add-one
