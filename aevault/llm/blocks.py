@@ -46,16 +46,25 @@ def _split(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]), keys * np.uint64(parts)
 
 
-def _pack(places: np.ndarray, width: int) -> bytes:
-    return places.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+def _pack(values: np.ndarray, width: int) -> bytes:
+    """The ``width`` first of eight bytes of each value, byte by byte, so that equal bytes lie together."""
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpack(raw: bytes, width: int) -> np.ndarray:
     out = np.zeros((len(raw) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(raw, np.uint8).reshape(-1, width)
+    out[:, :width] = np.frombuffer(raw, np.uint8).reshape(width, -1).T
     return out.reshape(-1).view(">u8").astype(np.uint64)
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    return _pack(np.minimum(counts, 0xFFFFFFFF).astype(np.uint64) << np.uint64(32), 4)
+
+
+def _unpack_counts(raw: bytes) -> np.ndarray:
+    return (_unpack(raw, 4) >> np.uint64(32)).astype(np.int64)
+
+
 def ask(block: int, keys: np.ndarray, counts: np.ndarray, parts: int, width: int = 8) -> pa.Table:
     """Packed rows that send a block's sorted distinct ``keys`` and their counts to their ranges.
 
@@ -69,7 +78,7 @@ def ask(block: int, keys: np.ndarray, counts: np.ndarray, parts: int, width: int
             "part": pa.array(full, pa.int32()),
             "block": pa.array(np.full(len(full), block), pa.int32()),
             "keys": pa.array([_pack(places[bounds[p] : bounds[p + 1]], width) for p in full], pa.binary()),
-            "counts": pa.array([counts[bounds[p] : bounds[p + 1]].astype("<u4").tobytes() for p in full], pa.binary()),
+            "counts": pa.array([_pack_counts(counts[bounds[p] : bounds[p + 1]]) for p in full], pa.binary()),
         }
     )
 
@@ -79,11 +88,11 @@ def answers(asked: DataFrame, width: int = 8) -> DataFrame:
 
     def add(rows: pa.Table) -> pa.Table:
         keys = [_unpack(k, width) for k in rows["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, "<u4") for c in rows["counts"].to_pylist()])
+        counts = np.concatenate([_unpack_counts(c) for c in rows["counts"].to_pylist()])
         _, which = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(which, weights=counts).astype("<u8")[which]
+        totals = np.bincount(which, weights=counts).astype(np.int64)[which]
         ends = np.cumsum([len(k) for k in keys])[:-1]
-        packed = [np.minimum(t, 0xFFFFFFFF).astype("<u4").tobytes() if t.max(initial=0) > 0xFFFF else t.astype("<u2").tobytes() for t in np.split(totals, ends)]
+        packed = [_pack_counts(t) for t in np.split(totals, ends)]
         return pa.table({"block": rows["block"], "part": rows["part"], "totals": pa.array(packed, pa.binary())})
 
     return asked.groupBy("part").applyInArrow(add, ANSWER)
@@ -94,8 +103,7 @@ def read_answers(rows: pa.Table, keys: np.ndarray, parts: int) -> np.ndarray:
     bounds, _ = _split(keys, parts)
     out = np.zeros(len(keys), np.int64)
     for part, raw in zip(rows["part"].to_pylist(), rows["totals"].to_pylist()):
-        a, b = bounds[part], bounds[part + 1]
-        out[a:b] = np.frombuffer(raw, "<u4" if len(raw) == 4 * (b - a) else "<u2")
+        out[bounds[part] : bounds[part + 1]] = _unpack_counts(raw)
     return out
 
 
@@ -114,7 +122,7 @@ def owned(asked: DataFrame, width: int = 8) -> tuple[int, int]:
 
     def add(rows: pa.Table) -> pa.Table:
         keys = np.concatenate([_unpack(k, width) for k in rows["keys"].to_pylist()])
-        counts = np.concatenate([np.frombuffer(c, "<u4") for c in rows["counts"].to_pylist()])
+        counts = np.concatenate([_unpack_counts(c) for c in rows["counts"].to_pylist()])
         return pa.table({"kinds": pa.array([len(np.unique(keys[counts > 0]))], pa.int64()), "total": pa.array([int(counts.sum(dtype=np.int64))], pa.int64())})
 
     row = asked.groupBy("part").applyInArrow(add, "kinds long, total long").agg(F.sum("kinds").alias("k"), F.sum("total").alias("t")).first()

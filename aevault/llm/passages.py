@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aevault.llm import blocks
-from aevault.llm.text import U64, fingerprints, split, windows
+from aevault.llm.text import LINE_ENDS, U64, fingerprints, split, windows
 
 _SEED_WORDS = 4
 
@@ -100,13 +100,15 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _earlier(rows: pa.Table, size: int) -> pa.Table:
     """For each window of a bucket: does a text of smaller id hold the same words?"""
-    strings = [s.split(b"\n") for s in rows["strings"].to_pylist()]
+    column = rows["strings"].cast(pa.string())
+    strings = split(column, LINE_ENDS)
     ids = np.concatenate([np.frombuffer(i, np.int64) for i in rows["ids"].to_pylist()])
-    words = split(pa.array([s for own in strings for s in own], pa.binary()).cast(pa.string()))
+    words = split(column)
+    row_ends = words.first[1:]
+    words.first = np.append(np.searchsorted(words.start, strings.start), len(words.start))
     keys, inside = windows(fingerprints(words), words.first, size)
     at = np.flatnonzero(inside)
-    text_of = words.text_of[at]
-    keys, ids = keys[at], ids[text_of]
+    keys, ids = keys[at], ids[words.text_of[at]]
     order = np.lexsort((ids, keys))
     _, first = np.unique(keys[order], return_index=True)
     least = order[np.repeat(first, np.diff(np.append(first, len(order))))]
@@ -123,9 +125,7 @@ def _earlier(rows: pa.Table, size: int) -> pa.Table:
     for i in np.flatnonzero(later).tolist():
         if read(i) != read(lead[i]):
             later[i] = any(ids[j] < ids[i] and read(j) == read(i) for j in np.flatnonzero(keys == keys[i]))
-    counts = np.bincount(text_of, minlength=sum(map(len, strings)))
-    ends = np.cumsum(np.add.reduceat(counts, np.cumsum([0, *map(len, strings)])[:-1]))
-    bits = [np.packbits(x).tobytes() for x in np.split(later, ends[:-1])]
+    bits = [np.packbits(x).tobytes() for x in np.split(later, np.searchsorted(at, row_ends[:-1]))]
     return pa.table({"block": rows["block"], "part": rows["part"], "earlier": pa.array(bits, pa.binary())})
 
 
@@ -139,7 +139,7 @@ def drop_repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text"
     """
     rows = df.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     total = blocks.text_bytes(rows)
-    parts = max(1, total // block_bytes)
+    parts = max(1, 2 * total // block_bytes)
     dealt = blocks.in_blocks(rows, total, block_bytes)
 
     def drop(table: pa.Table, got: pa.Table) -> pa.Table:
