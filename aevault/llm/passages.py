@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aevault.llm import blocks
 from aevault.llm.text import LINE_ENDS, U64, fingerprints, split, windows
 
-_SEED_WORDS = 4
+_SEED_WORDS = 2
 
 
 def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -58,7 +59,7 @@ class _Block:
         self.place, self.part, self.size = place, part, size
 
     def packed(self, block: int) -> pa.Table:
-        """One row per bucket: its strings, one a line, and the id of each."""
+        """One row per bucket: its strings, one a line and compressed, and the id of each."""
         raw = self.words.data.tobytes()
         last = np.append(self.begin[1:], len(self.place)) - 1
         start = self.words.start[self.place[self.begin]].tolist()
@@ -72,7 +73,7 @@ class _Block:
             {
                 "part": pa.array(parts, pa.int32()),
                 "block": pa.array(np.full(len(parts), block), pa.int32()),
-                "strings": pa.array([b"\n".join(strings[a:b]) for a, b in pairs], pa.binary()),
+                "strings": pa.array([zstandard.compress(b"\n".join(strings[a:b])) for a, b in pairs], pa.binary()),
                 "ids": pa.array([ids[a:b].tobytes() for a, b in pairs], pa.binary()),
             }
         )
@@ -100,7 +101,7 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _earlier(rows: pa.Table, size: int) -> pa.Table:
     """For each window of a bucket: does a text of smaller id hold the same words?"""
-    column = rows["strings"].cast(pa.string())
+    column = pa.array([zstandard.decompress(s) for s in rows["strings"].to_pylist()], pa.binary()).cast(pa.string())
     strings = split(column, LINE_ENDS)
     ids = np.concatenate([np.frombuffer(i, np.int64) for i in rows["ids"].to_pylist()])
     words = split(column)
