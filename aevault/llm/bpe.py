@@ -11,7 +11,9 @@ encoded anew, across as many chunks as it takes to find one.
 from __future__ import annotations
 
 import json
+import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -101,9 +103,9 @@ class ByteBpe:
         low, high = np.searchsorted(ends, [safe[0], safe[-1]]) + 1
         return tokens[low:high], safe[0], safe[-1]
 
-    def decode(self, ids: list) -> list[str]:
-        """The text of each list of token ids."""
-        return [self.encoding.decode_bytes(x).decode("utf-8", errors="replace") for x in ids]
+    def decode(self, ids: Iterable[list[int] | None]) -> list[str | None]:
+        """The text of each list of token ids; none for none."""
+        return [None if x is None else self.encoding.decode_bytes(x).decode("utf-8", errors="replace") for x in ids]
 
 
 @lru_cache(maxsize=2)
@@ -136,9 +138,7 @@ def decode_texts(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "d
 
     def add(batches):
         for batch in batches:
-            column = batch[ids]
-            texts = load(tokenizer).decode([x or [] for x in column.to_pylist()])
-            texts = [t if known else None for t, known in zip(texts, column.is_valid().to_pylist())]
+            texts = load(tokenizer).decode(x.as_py() for x in batch[ids])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
 
     return df.mapInArrow(add, df.withColumn(text, F.lit("")).schema)
@@ -162,6 +162,4 @@ def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = N
 
 def default_folder() -> str:
     """The folder of tokenizer files that the environment names."""
-    import os
-
     return os.environ["TOKENIZER_DIR"]
