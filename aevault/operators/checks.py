@@ -64,18 +64,19 @@ def check_duplicates(df: DataFrame, name: str, cols: Sequence[str] | None = None
 def check_foreign_key(child: DataFrame, parent: DataFrame, on: dict[str, str] | str, name: str) -> DataFrame:
     """Child rows whose key is null or absent from the parent.
 
-    The parent's distinct keys are joined to the child once, so the child is scanned a
-    single time and never multiplied.
+    Child rows are counted per key before they meet the parent's distinct keys, so a key
+    that very many rows hold is one row of the join.
     """
     on = {on: on} if isinstance(on, str) else dict(on)
     keys = parent.select(*[F.col(p).alias(f"__p{i}") for i, p in enumerate(on.values())]).distinct()
     keys = keys.withColumn("__hit", F.lit(True))
-    cond = reduce(lambda a, b: a & b, [child[c] == keys[f"__p{i}"] for i, c in enumerate(on)])
-    joined = child.select(*on.keys()).join(keys, cond, "left")
+    counted = child.groupBy(*on.keys()).agg(F.count(F.lit(1)).alias("__n"))
+    cond = reduce(lambda a, b: a & b, [counted[c] == keys[f"__p{i}"] for i, c in enumerate(on)])
+    joined = counted.join(keys, cond, "left")
     return _with_passed(
         joined.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("__hit").isNull()).alias("violations"),
+            F.coalesce(F.sum("__n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("__hit").isNull(), F.col("__n"))), F.lit(0)).alias("violations"),
         ).select(F.lit(name).alias("check"), "rows", "violations")
     )
 

@@ -7,9 +7,9 @@ partition; each row's position inside its partition is read from
 lower 33, as documented). The positioned rows are checkpointed so that the partition
 sizes and the positions come from one materialization, then a running offset over the
 per-partition counts (one row per partition, so small enough to broadcast) turns
-positions into global numbers. A random column, last in the order, only separates rows
-that are identical in every numbered column, so even a value held by a third of the
-rows spreads over many partitions.
+positions into global numbers. Rows that are identical in every column are counted first
+and told apart by a copy number, last in the order, so even a value held by a third of the
+rows spreads over many partitions, and a task that runs again places every row as before.
 """
 
 from __future__ import annotations
@@ -22,41 +22,41 @@ from pyspark.sql import functions as F
 from aevault.session import ensure_checkpoint_dir
 
 _POSITION_BITS = 33
-_TIE = "__aev_tie"
+_COPY = "__aev_copy"
+_COPIES = "__aev_copies"
 _POS = "__aev_pos"
 _PART = "__aev_part"
 _OFFSET = "__aev_offset"
 
-# Dimensions up to this many rows (a key and a name or two, some tens of megabytes) are
-# broadcast to the join; larger ones are joined by shuffle, where adaptive execution
-# still splits skewed keys.
+# Copies of one row that are numbered in one step.
+_CHUNK = 10_000
+
+# Dimensions up to this many rows and bytes of values are broadcast to the join; larger
+# ones are joined by shuffle, where adaptive execution still splits skewed keys.
 DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def add_surrogate_key(
     df: DataFrame,
     name: str,
     order_by: Sequence[str],
-    seed: int = 17,
+    distinct: bool = False,
 ) -> DataFrame:
     """Prepend a bigint key numbering the rows 1..N.
 
     Rows are ordered by ``order_by`` and then by every other column in column order,
-    ascending with nulls first. Rows identical in all columns take consecutive numbers in
-    any order.
+    ascending with nulls first. Rows identical in all columns take consecutive numbers.
+    ``distinct`` says that there are none, which saves counting them.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     columns = list(df.columns)
     rest = [c for c in columns if c not in order_by]
     order = [F.col(c).asc_nulls_first() for c in [*order_by, *rest]]
-    ranged = (
-        df.withColumn(_TIE, F.rand(seed))
-        .repartitionByRange(*order, F.col(_TIE))
-        .sortWithinPartitions(*order, F.col(_TIE))
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .drop(_TIE)
-    )
+    rows = df.withColumn(_COPY, F.lit(0)) if distinct else _numbered_copies(df)
+    order.append(F.col(_COPY))
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop(_COPY).withColumn(_POS, F.monotonically_increasing_id())
     positioned = ranged.checkpoint(eager=True)
     part = F.shiftrightunsigned(F.col(_POS), _POSITION_BITS)
     local = F.col(_POS).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
@@ -67,14 +67,27 @@ def add_surrogate_key(
     return keyed.select((F.col(_OFFSET) + local + 1).cast("bigint").alias(name), *[F.col(c) for c in columns])
 
 
+def _numbered_copies(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` with a number that tells identical rows apart."""
+    last = F.col(_COPIES) - 1
+    counted = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(_COPIES))
+    chunks = counted.withColumn(_COPY, F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(_CHUNK).cast("bigint"))))
+    return chunks.withColumn(_COPY, F.explode(F.sequence(F.col(_COPY), F.least(F.col(_COPY) + (_CHUNK - 1), last)))).drop(_COPIES)
+
+
 def build_dimension(df: DataFrame, cols: Sequence[str], key: str, order_by: Sequence[str] | None = None) -> DataFrame:
     """Distinct values of ``cols`` (null counts as a value), numbered by ``order_by``."""
-    return add_surrogate_key(df.select(*cols).distinct(), key, list(order_by or cols))
+    return add_surrogate_key(df.select(*cols).distinct(), key, list(order_by or cols), distinct=True)
 
 
-def sized_for_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def sized_for_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast when ``df`` is small in rows and in bytes, else leave it to shuffle.
+
+    At most ``max_rows`` + 1 rows are measured.
+    """
+    size = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(0).cast("bigint"))
+    found = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).first()
+    return F.broadcast(df) if found["n"] <= max_rows and (found["bytes"] or 0) <= max_bytes else df
 
 
 def attach_key(

@@ -53,7 +53,7 @@ def disproportionality(exposures: DataFrame, events: DataFrame, exposure: str, e
     )
     flag = (
         (F.col("reports") >= SIGNAL_MIN_REPORTS)
-        & (F.coalesce(F.col("prr") >= SIGNAL_MIN_PRR, F.lit(False)))
+        & F.coalesce(F.col("prr") >= SIGNAL_MIN_PRR, F.col("event_reports") == F.col("reports"))
         & (F.coalesce(F.col("chi_square") >= SIGNAL_MIN_CHI2, F.lit(False)))
     )
     return out.withColumn("signal", flag)

@@ -20,7 +20,7 @@ from aevault.functions.ages import round_half_away
 from aevault.functions.dates import report_date
 from aevault.operators.compare import compare_sources
 from aevault.operators.repair import repaired_event_date_prefilter
-from aevault.plans.drug import DRUG_EVENT_SQL, DRUG_PATIENT_YEARS_SQL, patient_rows, patient_years, repaired_demo
+from aevault.plans.drug import DRUG_EVENT_SQL, DRUG_PATIENT_YEARS_SQL, latest_versions, patient_rows, patient_years, repaired_demo
 from aevault.plans.periods import DEFAULT_COUNTRY, DEFAULT_PERIOD, as_period
 from aevault.plans.vaccine import CLEANSE_VACCINE_EVENTS_SQL, VAX_PATIENT_SQL
 
@@ -119,40 +119,77 @@ def compare_by_date(reports, demo, outcomes, period=DEFAULT_PERIOD, country: str
     return _by_event_grain(reports, demo, outcomes, period, country, "date", approx=False)
 
 
+def _drug_patients_in(demo: DataFrame, period, country: str) -> DataFrame:
+    """Patients, age in years, of the report versions of ``drug_events_in``, from one scan.
+
+    All rows of a version are copies, so its patient and its event date are in one row.
+    """
+    lo, hi = as_period(period)
+    raw = demo.filter(repaired_event_date_prefilter(lo, hi) & (F.col("occr_country") == country))
+    rows = repaired_demo(raw).filter(F.col("event_dt_num").between(F.lit(lo), F.lit(hi)))
+    return patient_years(patient_rows(rows))
+
+
+def _drug_cases_by_age(demo: DataFrame, period, country: str) -> DataFrame:
+    ages = _drug_patients_in(demo, period, country).filter(F.col("age_yrs").isNotNull())
+    return ages.groupBy(F.col("age_yrs").alias("age")).agg(F.count_distinct("case_id").alias("drug_cases"))
+
+
+def _vaccine_cases_by_age(reports: DataFrame, period) -> DataFrame:
+    ages = _vaccine_rows(reports, period).groupBy(round_half_away("age_yrs").alias("age"))
+    return ages.agg(F.count_distinct("vaers_id").alias("vaccine_cases"))
+
+
 def compare_by_age(reports, demo, outcomes, period=DEFAULT_PERIOD, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Distinct drug and vaccine cases per whole-year age; ages of the drug side only.
 
     ``outcomes`` does not change which versions have an event row (a version without
     outcomes still has one), so only the report versions are needed.
     """
-    cases = drug_events_in(demo, period, country).select("case_id").distinct()
-    ages = patient_years(patient_rows(demo)).filter(F.col("age_yrs").isNotNull()).select("case_id", "age_yrs").distinct()
-    drug = ages.join(cases, "case_id").groupBy(F.col("age_yrs").alias("age")).agg(F.count(F.lit(1)).alias("drug_cases"))
-    vax = (
-        _vaccine_rows(reports, period)
-        .groupBy(round_half_away("age_yrs").alias("__age"))
-        .agg(F.count_distinct("vaers_id").alias("vaccine_cases"))
+    drug = _drug_cases_by_age(demo, period, country)
+    return drug.join(_vaccine_cases_by_age(reports, period), "age", "left").select("age", "drug_cases", "vaccine_cases").orderBy("age")
+
+
+def compare_by_month_cases(reports, demo, outcomes, period=DEFAULT_PERIOD, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """The monthly comparison with each drug case counted once, by its latest version.
+
+    The latest version is chosen from all versions, before the period and country apply.
+    """
+    lo, hi = as_period(period)
+    measures = {"death": "DE", "hospitalization": "HO"}
+    latest = latest_versions(demo).filter(F.col("event_dt_num").between(F.lit(lo), F.lit(hi)) & (F.col("occr_country") == country))
+    cases = latest.select(F.col("primaryid").alias("case_id"), F.month("event_dt_num").cast("bigint").alias("month"))
+    vax = _vaccine_rows(reports, period).withColumn("month", F.month("__onset").cast("bigint"))
+    out = compare_sources(
+        _with_outcomes(cases, outcomes, measures),
+        vax,
+        "month",
+        [F.count(F.lit(1)).alias("drug_cases"), *[F.count_if(F.col(f"__{m}") > 0).alias(f"drug_{m}") for m in measures]],
+        [F.count_distinct("vaers_id").alias("vaccine_cases"), *_vaccine_measures(measures)],
     )
-    out = drug.join(vax, drug["age"] == vax["__age"], "left")
-    return out.select("age", "drug_cases", "vaccine_cases").orderBy("age")
+    columns = [f"{side}_{m}" for side in ("drug", "vaccine") for m in ("cases", *measures)]
+    return out.select("month", *columns).orderBy("month")
+
+
+def total_cases_by_age(reports, demo, outcomes, period=DEFAULT_PERIOD, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Drug and vaccine cases together per whole-year age of either side, the most first."""
+    drug, vax = _drug_cases_by_age(demo, period, country), _vaccine_cases_by_age(reports, period)
+    sides = drug.withColumn("vaccine_cases", F.lit(0).cast("bigint")).unionByName(vax.withColumn("drug_cases", F.lit(0).cast("bigint")))
+    total = sides.filter("age IS NOT NULL").groupBy("age").agg(F.sum("drug_cases").alias("drug_cases"), F.sum("vaccine_cases").alias("vaccine_cases"))
+    return total.withColumn("total_cases", F.col("drug_cases") + F.col("vaccine_cases")).orderBy(F.desc("total_cases"), "age")
 
 
 def compare_by_sex(reports, demo, outcomes, period=DEFAULT_PERIOD, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Cases, deaths, hospitalizations, life threats and disabilities for M and F."""
     measures = OUTCOME_MEASURES
     sexes = ("M", "F")
-    patients = (
-        patient_years(patient_rows(demo))
-        .filter(F.col("sex").isin(*sexes))
-        .groupBy("case_id", "sex")
-        .agg(F.count(F.lit(1)).alias("__p"))
-    )
-    versions = drug_events_in(demo, period, country).groupBy("case_id").agg(F.count(F.lit(1)).alias("__v"))
-    events = _with_outcomes(versions, outcomes, measures)
-    pairs = patients.join(events, "case_id")
+    # Each of a version's n copies is a patient and an event, which makes n * n pairs.
+    patients = _drug_patients_in(demo, period, country).filter(F.col("sex").isin(*sexes))
+    versions = patients.groupBy("case_id", "sex").agg(F.count(F.lit(1)).alias("__n"))
+    pairs = _with_outcomes(versions, outcomes, measures)
     drug = pairs.groupBy("sex").agg(
         F.count(F.lit(1)).alias("drug_cases"),
-        *[F.sum(F.col("__p") * F.col("__v") * F.col(f"__{m}")).cast("bigint").alias(f"drug_{m}") for m in measures],
+        *[F.sum(F.col("__n") * F.col("__n") * F.col(f"__{m}")).cast("bigint").alias(f"drug_{m}") for m in measures],
     )
     vax = (
         _vaccine_rows(reports, period)

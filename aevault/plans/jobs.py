@@ -89,11 +89,15 @@ def load_vaccine_staging(spark: SparkSession, root: RawSource, layers: Layers =
 
 def load_drug_staging(spark: SparkSession, root: RawSource, layers: Layers = DRUG_LAYERS) -> DataFrame:
     """The five raw drug tables, checked against their declared schemas, as staging tables."""
+    _stage_drug_tables(spark, root, layers, list(DRUG_STAGING))
+    return _row_counts(spark, {s: _name(layers.staging, s) for s in DRUG_STAGING.values()})
+
+
+def _stage_drug_tables(spark: SparkSession, root: RawSource, layers: Layers, names: list[str]) -> None:
     create_namespace(spark, layers.staging, layers.location)
     raw = {n: validate_schema(raw_table(spark, root, n), schemas.RAW_TABLES[n], n) for n in DRUG_STAGING}
-    for n, short in DRUG_STAGING.items():
-        replace_table(raw[n], _name(layers.staging, short))
-    return _row_counts(spark, {s: _name(layers.staging, s) for s in DRUG_STAGING.values()})
+    for n in names:
+        replace_table(raw[n], _name(layers.staging, DRUG_STAGING[n]))
 
 
 def repair_drug_staging(spark: SparkSession, root: RawSource, layers: Layers = DRUG_LAYERS) -> DataFrame:
@@ -177,6 +181,26 @@ VACCINE_KEYS = {
 }
 
 
+def build_report_tables(spark: SparkSession, root: RawSource, layers: Layers = VACCINE_LAYERS) -> dict[str, DataFrame]:
+    """The warehouse tables with one row per vaccine report, from the raw reports alone."""
+    create_namespace(spark, layers.warehouse, layers.location)
+    reports, wh, n = raw_table(spark, root, "vax_reports"), layers.warehouse, layers.buckets
+    return {
+        "vax_patient": replace_table(vaccine.patient(reports), _name(wh, "vax_patient"), "vaers_id", n),
+        "cleanse_vaccine_events": cleanse_events_to_table(vaccine.event(reports), _name(wh, "cleanse_vaccine_events"), buckets=n),
+    }
+
+
+def build_version_tables(spark: SparkSession, root: RawSource, layers: Layers = DRUG_LAYERS) -> dict[str, DataFrame]:
+    """Patients in years and events of drug report versions, from demographics and outcomes alone."""
+    create_namespace(spark, layers.warehouse, layers.location)
+    demo, outcomes, wh, n = raw_table(spark, root, "drug_demo"), raw_table(spark, root, "drug_outcomes"), layers.warehouse, layers.buckets
+    return {
+        "drug_patient_years": replace_table(drug.patient_years(drug.patient(demo)), _name(wh, "drug_patient_years"), "case_id", n),
+        "drug_event": replace_table(drug.event(demo, outcomes), _name(wh, "drug_event"), "case_id", n),
+    }
+
+
 def build_vaccine_tables(spark: SparkSession, root: RawSource, layers: Layers = VACCINE_LAYERS) -> dict[str, DataFrame]:
     """Typed staging and the eight vaccine warehouse tables; returns the stored tables."""
     load_vaccine_staging(spark, root, layers)
@@ -234,8 +258,9 @@ DRUG_KEYS = {
 
 def build_drug_tables(spark: SparkSession, root: RawSource, layers: Layers = DRUG_LAYERS) -> dict[str, DataFrame]:
     """Repaired staging and the ten drug warehouse tables, in dependency order."""
-    load_drug_staging(spark, root, layers)
-    repair_drug_staging(spark, root, layers)
+    _stage_drug_tables(spark, root, layers, ["drug_reactions", "drug_outcomes", "drug_indications"])
+    for name, repaired in (("drug_demo", drug.repaired_demo), ("drug_lines", drug.repaired_lines)):
+        replace_table(repaired(validate_schema(raw_table(spark, root, name), schemas.RAW_TABLES[name], name)), _name(layers.staging, DRUG_STAGING[name]))
     create_namespace(spark, layers.warehouse, layers.location)
     st = {s: spark.table(_name(layers.staging, s)) for s in DRUG_STAGING.values()}
     demo, lines = st["demographic"], st["drug"]

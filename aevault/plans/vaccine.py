@@ -132,7 +132,7 @@ def vaccination(reports: DataFrame, doses: DataFrame, vaccines: DataFrame, maker
     rows = administrations(reports, doses)
     rows = attach_key(rows, vaccines, {"vax_name": "vax_name", "vax_type": "vax_type"}, "vax_id", null_safe=["vax_type"])
     rows = attach_key(rows, makers, {"vax_manu": "vax_manu"}, "manu_id")
-    return add_surrogate_key(rows.select(*VACCINATION_COLUMNS), "vaccination_id", list(VACCINATION_COLUMNS))
+    return add_surrogate_key(rows.select(*VACCINATION_COLUMNS), "vaccination_id", list(VACCINATION_COLUMNS), distinct=True)
 
 
 def clean_vaccination(vaccinations: DataFrame) -> DataFrame:

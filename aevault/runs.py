@@ -245,6 +245,14 @@ def compare_by_month(spark: SparkSession, root: str) -> DataFrame:
     return cross.compare_by_month(*_cross_inputs(spark, root))
 
 
+def compare_by_month_cases(spark: SparkSession, root: str) -> DataFrame:
+    return cross.compare_by_month_cases(*_cross_inputs(spark, root))
+
+
+def total_cases_by_age(spark: SparkSession, root: str) -> DataFrame:
+    return cross.total_cases_by_age(*_cross_inputs(spark, root))
+
+
 def compare_by_sex(spark: SparkSession, root: str) -> DataFrame:
     return cross.compare_by_sex(*_cross_inputs(spark, root))
 
@@ -347,17 +355,17 @@ def build_drug_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_vaccine_views(spark: SparkSession, root: str) -> DataFrame:
-    """Build the vaccine warehouse, then publish its three dashboard views."""
+    """Build the report tables, then publish the three vaccine dashboard views."""
     layers = _layers(spark, jobs.VACCINE_LAYERS)
-    jobs.build_vaccine_tables(spark, root, layers)
+    jobs.build_report_tables(spark, root, layers)
     return views.publish_views(spark, layers.warehouse, views.vaccine_view_sql(layers.warehouse), layers.location)
 
 
 def publish_cross_dataset_views(spark: SparkSession, root: str) -> DataFrame:
-    """Build both warehouses, then publish the four comparison views in the reporting namespace."""
+    """Build the tables compared, then publish the four comparison views in the reporting namespace."""
     vax, drg = _layers(spark, jobs.VACCINE_LAYERS), _layers(spark, jobs.DRUG_LAYERS)
-    jobs.build_vaccine_tables(spark, root, vax)
-    jobs.build_drug_tables(spark, root, drg)
+    jobs.build_report_tables(spark, root, vax)
+    jobs.build_version_tables(spark, root, drg)
     sql = views.cross_view_sql(vax.warehouse, drg.warehouse)
     return views.publish_views(spark, jobs.REPORTING, sql, vax.location)
 
@@ -365,7 +373,7 @@ def publish_cross_dataset_views(spark: SparkSession, root: str) -> DataFrame:
 def cleanse_vaccine_events_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the report file through the cleansing into a fresh output folder; return the output."""
     folder = _run_folder(spark, "streams/cleanse_vaccine_events")
-    source = reports_stream.report_stream(spark, table_glob(root, "vax_reports"), files_per_batch=1)
+    source = reports_stream.report_stream(spark, table_glob(root, "vax_reports"))
     reports_stream.cleanse_stream(source, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/output")
 
@@ -376,7 +384,7 @@ def cases_by_date_stream(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, jobs.VACCINE_LAYERS)
     create_namespace(spark, layers.warehouse, layers.location)
     table = f"`{layers.warehouse}`.`cases_by_date_stream`"
-    source = reports_stream.report_stream(spark, table_glob(root, "vax_reports"), files_per_batch=1)
+    source = reports_stream.report_stream(spark, table_glob(root, "vax_reports"))
     reports_stream.cases_by_date_stream(source, table, f"{folder}/checkpoint").awaitTermination()
     # The stream writes through its own session; drop this session's cached file listing.
     spark.catalog.refreshTable(table)

@@ -18,19 +18,38 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
 
 
 def replace_table(df: DataFrame, name: str, bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
-    """Write ``df`` as table ``name``, replacing an earlier version, and return the stored table.
-
-    Reading the stored table back cuts the lineage, so later steps start from the files
-    and not from a recomputation of everything before. With ``bucket_by``, rows are
-    hash-bucketed on that column into ``buckets`` files (one per bucket), so later joins
-    and aggregations on it between tables with the same bucketing need no shuffle.
+    """Write ``df`` as the rows of table ``name``, replacing earlier ones, and return the stored table.
+
+    The table keeps its folder in the namespace. Files that a stopped write left there are
+    overwritten, so a job can run again after it. Only a change of columns or bucketing
+    creates the table anew. Reading the stored table back cuts the lineage, so later steps
+    start from the files and not from a recomputation of everything before. With
+    ``bucket_by``, rows are hash-bucketed on that column into ``buckets`` files (one per
+    bucket), so later joins and aggregations on it between tables with the same bucketing
+    need no shuffle.
     """
-    writer = df.write
+    spark = df.sparkSession
+    n = (buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))) if bucket_by else 0
     if bucket_by:
-        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        writer = df.repartition(n, bucket_by).write.bucketBy(n, bucket_by).sortBy(bucket_by)
-    writer.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+        df = df.repartition(n, bucket_by)
+    if spark.catalog.tableExists(name) and _shape(spark, name) != ([(f.name, f.dataType) for f in df.schema], n, bucket_by):
+        spark.sql(f"DROP TABLE {name}")
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        clustered = f" CLUSTERED BY (`{bucket_by}`) SORTED BY (`{bucket_by}`) INTO {n} BUCKETS" if bucket_by else ""
+        *namespace, short = name.replace("`", "").split(".")
+        folder = spark.catalog.getDatabase(namespace[0] if namespace else spark.catalog.currentDatabase()).locationUri
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{clustered} LOCATION '{folder.rstrip('/')}/{short}'")
+    df.write.insertInto(name, overwrite=True)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def _shape(spark: SparkSession, name: str) -> tuple[list, int, str | None]:
+    """Columns, number of buckets and bucket column of a stored table."""
+    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    column = about.get("Bucket Columns", "").strip("[]`") or None
+    return [(f.name, f.dataType) for f in spark.table(name).schema], int(about.get("Num Buckets", 0)), column
 
 
 def write_to_schema(df: DataFrame, name: str, ddl: str, bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:

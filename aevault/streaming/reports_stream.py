@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aevault import schemas
 from aevault.plans.vaccine import clean_events
+from aevault.sources.sinks import replace_table
 
 
 def report_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
@@ -58,7 +59,7 @@ def cases_by_date_stream(
     """Start the streaming daily counts, keeping catalog table ``table`` current."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format("parquet").saveAsTable(table)
+        replace_table(batch, table)
 
     writer = (
         daily_counts(reports)
