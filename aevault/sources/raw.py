@@ -42,7 +42,7 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 def validate_schema(df: DataFrame, ddl: str, table: str = "table") -> DataFrame:
     """Fail unless ``df`` has exactly the declared column names and types, in order."""
     expected = [(n, t) for n, t in schemas.columns(ddl)]
-    actual = [(f.name.lower(), f.dataType.simpleString()) for f in df.schema.fields]
+    actual = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     if actual != expected:
         missing = [c for c in expected if c not in actual]
         extra = [c for c in actual if c not in expected]
@@ -59,14 +59,17 @@ def read_csv(
     multi_line: bool = False,
     sep: str = ",",
     null_text: tuple[str, ...] = (),
+    optional: tuple[str, ...] = (),
+    null_bad_values: bool = False,
 ) -> DataFrame:
     """Load CSV files with one header row.
 
     With a declared schema (``ddl``) every field is read as text and converted to its
-    declared type with ``try_cast``; values that do not convert become null, to be
-    reported by the caller. ``by_name`` matches header names instead of positions.
-    Without ``ignore_extra`` a row with more or fewer fields than declared fails the
-    load when the rows are read; with it, surplus trailing fields are dropped. Without
+    declared type. A value that does not convert fails the load when the rows are read;
+    with ``null_bad_values`` it becomes null. ``by_name`` matches header names instead of
+    positions; a declared column that the header lacks fails the load, unless ``optional``
+    names it, and is null then. A row with more or fewer fields than the header fails the
+    load too; with ``ignore_extra`` surplus fields are dropped and short rows filled up. Without
     a schema, column types are inferred by ``infer_types``. ``multi_line`` reads quoted
     fields that span lines; it makes each file a single split, so it is off by default.
     ``null_text`` lists text values that stand for a missing value (drug report files
@@ -88,19 +91,23 @@ def read_csv(
     def text(c):
         return F.when(c.isin(*null_text), F.lit(None).cast("string")).otherwise(c) if null_text else c
 
+    def typed(c, name, type_name):
+        value = _typed_value(text(c), type_name)
+        if null_bad_values or type_name == "string":
+            return value.alias(name)
+        bad = F.raise_error(F.concat(F.lit(f"{path}: {name} is not a {type_name}: "), c)).cast(type_name)
+        return F.when(text(c).isNotNull() & value.isNull(), bad).otherwise(value).alias(name)
+
+    header = [n for n, _ in cols]
     if by_name:
-        df = reader.csv(path)
-        lowered = {c.lower(): c for c in df.columns}
-        return df.select(
-            [
-                (_typed_value(text(F.col(f"`{lowered[n]}`")), t) if n in lowered else F.lit(None).cast(t)).alias(n)
-                for n, t in cols
-            ]
-        )
-    text_schema = ", ".join(f"`{n}` string" for n, _ in cols)
-    mode = "PERMISSIVE" if ignore_extra else "FAILFAST"
-    df = reader.option("mode", mode).schema(text_schema).csv(path)
-    return df.select([_typed_value(text(F.col(n)), t).alias(n) for n, t in cols])
+        header = [c.lower() for c in reader.csv(path).columns]
+        missing = [n for n in (n for n, _ in cols) if n not in header and n not in optional]
+        if missing:
+            raise SchemaMismatch(f"{path}: columns missing from the header: {missing}")
+    # All columns are parsed, so that a row of another length is noticed whatever is selected.
+    reader = reader.option("mode", "PERMISSIVE" if ignore_extra else "FAILFAST").option("columnPruning", False)
+    df = reader.schema(", ".join(f"`{n}` string" for n in header)).csv(path)
+    return df.select([typed(F.col(f"`{n}`"), n, t) if n in header else F.lit(None).cast(t).alias(n) for n, t in cols])
 
 
 def _as_bigint(c):
@@ -115,11 +122,16 @@ def _as_date(c):
     return F.coalesce(report_date(c), F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd")))
 
 
+def _plain_number(c):
+    """Digits with at most one point and no leading zeros; codes such as 0012 or 12D are text."""
+    return c.rlike(r"^-?(0|[1-9]\d*)(\.\d+)?$")
+
+
 # Candidate types tried in order for each text column: the first that converts every
 # non-null value wins. Flags hold only 'Y'; dates use the report layouts or ISO.
 _CANDIDATES = (
-    ("bigint", _as_bigint),
-    ("double", lambda c: c.try_cast("double")),
+    ("bigint", lambda c: F.when(_plain_number(c), _as_bigint(c))),
+    ("double", lambda c: F.when(_plain_number(c), c.try_cast("double"))),
     ("date", _as_date),
     ("boolean", _as_flag),
 )
@@ -174,11 +186,16 @@ def csv_tables(
     multi_line: bool = False,
     sep: str = ",",
     drug_null_text: tuple[str, ...] = (),
+    surplus_fields: tuple[str, ...] = (),
+    optional: tuple[str, ...] = (),
+    null_bad_values: bool = False,
 ) -> dict[str, DataFrame]:
     """Raw tables loaded from CSV files (``name -> path``) against their declared schemas.
 
-    Columns are matched by header name, case-insensitively, so files whose columns are
-    in another order or lack trailing columns still load. ``drug_null_text`` (for files
+    Columns are matched by header name, case-insensitively, in any order. A missing column,
+    a row with more or fewer fields than the header, and a value that does not convert fail
+    the load, unless ``optional`` names the column, ``surplus_fields`` names the table or
+    ``null_bad_values`` is set. ``drug_null_text`` (for files
     that write missing values as text, ``DRUG_NULL_TEXT``) reads those values as null in
     the drug tables only; vaccine free text keeps them, since there they are words. By
     default every value is kept as written.
@@ -192,6 +209,9 @@ def csv_tables(
             multi_line=multi_line,
             sep=sep,
             null_text=drug_null_text if name.startswith("drug_") else (),
+            ignore_extra=name in surplus_fields,
+            optional=optional,
+            null_bad_values=null_bad_values,
         )
         for name, path in paths.items()
     }

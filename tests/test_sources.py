@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from aevault import schemas
-from aevault.sources.raw import SchemaMismatch, read_csv, read_table, validate_schema
+from aevault.sources.raw import SchemaMismatch, csv_tables, read_csv, read_table, validate_schema
 from aevault.sources.sinks import create_namespace, publish_view, replace_table, snapshot, write_to_schema
 
 
@@ -28,14 +28,46 @@ def test_csv_inference_reads_flags_dates_and_integers(spark, tmp_path):
 
 def test_csv_declared_schema_by_position_and_by_name(spark, tmp_path):
     csv = _write(tmp_path / "outcome.csv", "primaryid,caseid,outc_cod\n101,10,DE\n102.0,10,HO\nx,10,OT\n")
-    df = read_csv(spark, csv, schemas.DRUG_OUTCOMES)
+    df = read_csv(spark, csv, schemas.DRUG_OUTCOMES, null_bad_values=True)
     assert df.dtypes == [("primaryid", "bigint"), ("caseid", "bigint"), ("outc_cod", "string")]
     assert [r.primaryid for r in df.collect()] == [101, 102, None]
     reordered = _write(tmp_path / "outcome2.csv", "OUTC_COD,PRIMARYID\nDE,101\n")
-    named = read_csv(spark, reordered, schemas.DRUG_OUTCOMES, by_name=True).collect()
+    named = read_csv(spark, reordered, schemas.DRUG_OUTCOMES, by_name=True, optional=("caseid",)).collect()
     assert [tuple(r) for r in named] == [(101, None, "DE")]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "primaryid,caseid,outc_cod\nabc,10,DE\n",
+        "primaryid,caseid,outc_cod\n101,10,DE,more\n",
+        "primaryid,caseid,outc_cod\n101,10\n",
+        "caseid,outc_cod\n10,DE\n",
+    ],
+    ids=["bad value", "surplus field", "short row", "missing column"],
+)
+def test_csv_tables_refuse_damaged_files(spark, tmp_path, text):
+    # Deliberately damaged outcome rows, made up for the test.
+    path = _write(tmp_path / "outcome.csv", text)
+    with pytest.raises(Exception):
+        csv_tables(spark, {"drug_outcomes": path})["drug_outcomes"].collect()
+
+
+def test_inference_keeps_codes_as_text(spark, tmp_path):
+    df = read_csv(spark, _write(tmp_path / "codes.csv", "a,b,c,d\n12D,0012,7,0.5\n7F,0100,12,12\n"))
+    assert [t for _, t in df.dtypes] == ["string", "string", "bigint", "double"]
+
+
+def test_a_table_is_written_over_the_files_of_a_stopped_write(spark, tmp_path):
+    create_namespace(spark, "t_rerun", str(tmp_path))
+    left = tmp_path / "t_rerun.db" / "numbers"
+    left.mkdir(parents=True)
+    (left / "part-0.parquet").write_text("left by a stopped write, made up for the test")
+    assert replace_table(spark.range(3), "t_rerun.numbers").count() == 3
+    assert replace_table(spark.range(2), "t_rerun.numbers").count() == 2
+    assert replace_table(spark.range(4), "t_rerun.numbers", "id", 2).count() == 4
+
+
 def test_csv_surplus_fields_fail_strict_loads_and_are_dropped_when_allowed(spark, tmp_path):
     header = ",".join(schemas.column_names(schemas.VAX_SYMPTOMS))
     csv = _write(tmp_path / "symptoms.csv", header + "\n7,Nausea,21.0,,,,,,,,,extra\n")
@@ -67,15 +99,16 @@ def test_tables_views_and_snapshots(spark, tmp_path):
 
 
 def test_drug_csv_text_nulls_and_decimal_integers(spark, tmp_path):
-    from aevault.sources.raw import DRUG_NULL_TEXT, csv_tables
+    from aevault.sources.raw import DRUG_NULL_TEXT
 
     # Made-up drug report rows in the delivered style: tab separated, None and NaN for missing values.
     header = "primaryid\tcaseid\tcaseversion\ti_f_code\tevent_dt\tevent_dt_num\tage\tage_cod\twt\tmfr_sndr"
     rows = ["151278151\t15127815\t1\tI\t20170815.0\t2017-08-15\t72.0\tYR\tNaN\tNone", "151320861\t15132086\t1\tI\tNaN\tNone\tNaN\tNone\t80.5\tACME"]
     demo = _write(tmp_path / "demo.txt", "\n".join([header, *rows]) + "\n")
     notes = _write(tmp_path / "reports.txt", "VAERS_ID\tCUR_ILL\n1\tNone\n")
-    loaded = csv_tables(spark, {"drug_demo": demo, "vax_reports": notes}, sep="\t", drug_null_text=DRUG_NULL_TEXT)
-    kept = csv_tables(spark, {"drug_demo": demo}, sep="\t")["drug_demo"].orderBy("primaryid").first()
+    short = tuple(c for table in ("drug_demo", "vax_reports") for c in schemas.column_names(schemas.RAW_TABLES[table]))
+    loaded = csv_tables(spark, {"drug_demo": demo, "vax_reports": notes}, sep="\t", drug_null_text=DRUG_NULL_TEXT, optional=short)
+    kept = csv_tables(spark, {"drug_demo": demo}, sep="\t", optional=short, null_bad_values=True)["drug_demo"].orderBy("primaryid").first()
     assert kept.mfr_sndr == "None"
     d = loaded["drug_demo"].orderBy("primaryid").collect()
     assert (d[0].event_dt, d[0].event_dt_num, d[0].age, d[0].wt, d[0].mfr_sndr) == (20170815, dt.date(2017, 8, 15), 72, None, None)
