@@ -61,9 +61,9 @@ class _Block:
     def packed(self, block: int) -> pa.Table:
         """One row per bucket: its strings, one a line and compressed, and the id of each."""
         raw = self.words.data.tobytes()
-        last = np.append(self.begin[1:], len(self.place)) - 1
+        last = np.append(self.begin[1:], len(self.place))[: len(self.begin)] - 1
         start = self.words.start[self.place[self.begin]].tolist()
-        end = self.words.end[self.place[last] + self.size - 1].tolist() if len(last) else []
+        end = self.words.end[self.place[last] + self.size - 1].tolist()
         strings = [raw[a:b] for a, b in zip(start, end)]
         ids = self.ids[self.lead][self.order][self.begin]
         parts, first = np.unique(self.part[self.begin], return_index=True)

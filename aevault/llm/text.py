@@ -121,7 +121,7 @@ def windows(values: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     out = np.zeros(n, U64)
     for j in range(size):
         out *= _STEP
-        out[: n - j or None] += values[j:]
+        out[: max(0, n - j)] += values[j:]
     inside = np.zeros(n, bool)
     lengths = np.diff(first)
     last = np.repeat(first[1:], lengths)
