@@ -25,7 +25,7 @@ def disproportionality(exposures: DataFrame, events: DataFrame, exposure: str, e
     id in column ``report``. Only reports with at least one exposure and one event are
     counted. For a pair, ``reports`` (a) have both, ``exposure_reports`` (a + b) the
     exposure, ``event_reports`` (a + c) the event, ``total_reports`` (a + b + c + d) any.
-    PRR = (a / (a + b)) / (c / (c + d)); null where c is 0.
+    PRR = (a / (a + b)) / (c / (c + d)); null where c is 0, which counts as above any threshold.
     """
     exposures = exposures.join(events.select("report").distinct(), "report", "left_semi")
     events = events.join(exposures.select("report").distinct(), "report", "left_semi")

@@ -116,7 +116,7 @@ s AS (
          CASE WHEN (a + b) * (c + d) * (a + c) * (b + d) > 0
               THEN (a + b + c + d) * pow(a * d - b * c, 2) / ((a + b) * (c + d) * (a + c) * (b + d)) END AS chi_square
   FROM t)
-SELECT *, reports >= 3 AND coalesce(prr >= 2, FALSE) AND coalesce(chi_square >= 4, FALSE) AS signal FROM s
+SELECT *, reports >= 3 AND coalesce(prr >= 2, reaction_reports = reports) AND coalesce(chi_square >= 4, FALSE) AS signal FROM s
 """
 
 VACCINE_SYMPTOM_SIGNAL_SQL = """
@@ -145,5 +145,5 @@ s AS (
          CASE WHEN (a + b) * (c + d) * (a + c) * (b + d) > 0
               THEN (a + b + c + d) * pow(a * d - b * c, 2) / ((a + b) * (c + d) * (a + c) * (b + d)) END AS chi_square
   FROM t)
-SELECT *, reports >= 3 AND coalesce(prr >= 2, FALSE) AND coalesce(chi_square >= 4, FALSE) AS signal FROM s
+SELECT *, reports >= 3 AND coalesce(prr >= 2, term_reports = reports) AND coalesce(chi_square >= 4, FALSE) AS signal FROM s
 """
