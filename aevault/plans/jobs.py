@@ -100,17 +100,24 @@ def _stage_drug_tables(spark: SparkSession, root: RawSource, layers: Layers, nam
         replace_table(raw[n], _name(layers.staging, DRUG_STAGING[n]))
 
 
+def store_repaired(spark: SparkSession, root: RawSource, name: str, layers: Layers = DRUG_LAYERS) -> DataFrame:
+    """Write the repaired rows of ``drug_demo`` or ``drug_lines`` as their staging table and return it."""
+    create_namespace(spark, layers.staging, layers.location)
+    repaired = {"drug_demo": drug.repaired_demo, "drug_lines": drug.repaired_lines}[name]
+    delivered = validate_schema(raw_table(spark, root, name), schemas.RAW_TABLES[name], name)
+    return replace_table(repaired(delivered), _name(layers.staging, DRUG_STAGING[name]))
+
+
 def repair_drug_staging(spark: SparkSession, root: RawSource, layers: Layers = DRUG_LAYERS) -> DataFrame:
     """Repaired demographic and drug staging tables, and a per-rule audit.
 
     Repairs read the delivered tables, never their own output, so a second run writes
     the same tables and the audit reads the same counts.
     """
-    create_namespace(spark, layers.staging, layers.location)
     demo = raw_table(spark, root, "drug_demo")
     lines = raw_table(spark, root, "drug_lines")
-    demo_fixed = replace_table(drug.repaired_demo(demo), _name(layers.staging, "drug_repaired_demo"))
-    lines_fixed = replace_table(drug.repaired_lines(lines), _name(layers.staging, "drug_repaired_lines"))
+    demo_fixed = store_repaired(spark, root, "drug_demo", layers)
+    lines_fixed = store_repaired(spark, root, "drug_lines", layers)
     order = {r.name: i for i, r in enumerate(DRUG_RULES)}
     audit = audit_repairs(demo, demo_fixed, DRUG_RULES, "drug_demo").unionByName(
         audit_repairs(lines, lines_fixed, DRUG_RULES, "drug_lines")
@@ -259,8 +266,8 @@ DRUG_KEYS = {
 def build_drug_tables(spark: SparkSession, root: RawSource, layers: Layers = DRUG_LAYERS) -> dict[str, DataFrame]:
     """Repaired staging and the ten drug warehouse tables, in dependency order."""
     _stage_drug_tables(spark, root, layers, ["drug_reactions", "drug_outcomes", "drug_indications"])
-    for name, repaired in (("drug_demo", drug.repaired_demo), ("drug_lines", drug.repaired_lines)):
-        replace_table(repaired(validate_schema(raw_table(spark, root, name), schemas.RAW_TABLES[name], name)), _name(layers.staging, DRUG_STAGING[name]))
+    for name in ("drug_demo", "drug_lines"):
+        store_repaired(spark, root, name, layers)
     create_namespace(spark, layers.warehouse, layers.location)
     st = {s: spark.table(_name(layers.staging, s)) for s in DRUG_STAGING.values()}
     demo, lines = st["demographic"], st["drug"]

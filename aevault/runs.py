@@ -7,6 +7,7 @@ minted with a reliable checkpoint, which runs when the keyed frame is built.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,11 +171,13 @@ def recovered_in_state(spark: SparkSession, root: str) -> DataFrame:
 # Drug warehouse models.
 
 def drug_repaired_demo(spark: SparkSession, root: str) -> DataFrame:
-    return drug.repaired_demo(read_raw(spark, root, "drug_demo"))
+    """The repaired demographics, written to the drug staging layer."""
+    return jobs.store_repaired(spark, root, "drug_demo", _layers(spark, jobs.DRUG_LAYERS))
 
 
 def drug_repaired_lines(spark: SparkSession, root: str) -> DataFrame:
-    return drug.repaired_lines(read_raw(spark, root, "drug_lines"))
+    """The repaired drug rows, written to the drug staging layer."""
+    return jobs.store_repaired(spark, root, "drug_lines", _layers(spark, jobs.DRUG_LAYERS))
 
 
 def drug_patient(spark: SparkSession, root: str) -> DataFrame:
@@ -301,8 +304,9 @@ def staging_relationships(spark: SparkSession, root: str) -> DataFrame:
 # Jobs that write catalog tables, views and streams. Each Spark application keeps its
 # namespaces in a folder of its own under the catalog warehouse, so runs in separate
 # processes never meet (or replace) each other's files; within one application a rerun
-# replaces its own tables. Snapshots and stream state go to a fresh folder of the
-# current run under the shared checkpoint folder.
+# replaces its own tables. Snapshots go to a fresh folder of the current run under the
+# shared checkpoint folder. A stream keeps one folder there per source, so a call after a
+# stop goes on where the last one ended.
 
 
 def _layers(spark: SparkSession, base: jobs.Layers) -> jobs.Layers:
@@ -315,6 +319,15 @@ def _run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}/{run_id()}"
 
 
+def _source_name(root: str) -> str:
+    """A short name for a folder of raw tables, the same at each call."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def _stream_folder(spark: SparkSession, purpose: str, root: str) -> str:
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{purpose}/{_source_name(root)}"
+
+
 def load_vaccine_staging(spark: SparkSession, root: str) -> DataFrame:
     return jobs.load_vaccine_staging(spark, root, _layers(spark, jobs.VACCINE_LAYERS))
 
@@ -371,19 +384,19 @@ def publish_cross_dataset_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleanse_vaccine_events_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the report file through the cleansing into a fresh output folder; return the output."""
-    folder = _run_folder(spark, "streams/cleanse_vaccine_events")
+    """Stream the reports that no earlier call took through the cleansing; return all output so far."""
+    folder = _stream_folder(spark, "cleanse_vaccine_events", root)
     source = reports_stream.report_stream(spark, table_glob(root, "vax_reports"))
     reports_stream.cleanse_stream(source, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/output")
 
 
 def cases_by_date_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the report file into the daily counts table; return the table."""
-    folder = _run_folder(spark, "streams/cases_by_date")
+    """Stream the reports that no earlier call took into the daily counts table; return the table."""
+    folder = _stream_folder(spark, "cases_by_date", root)
     layers = _layers(spark, jobs.VACCINE_LAYERS)
     create_namespace(spark, layers.warehouse, layers.location)
-    table = f"`{layers.warehouse}`.`cases_by_date_stream`"
+    table = f"`{layers.warehouse}`.`cases_by_date_stream_{_source_name(root)}`"
     source = reports_stream.report_stream(spark, table_glob(root, "vax_reports"))
     reports_stream.cases_by_date_stream(source, table, f"{folder}/checkpoint").awaitTermination()
     # The stream writes through its own session; drop this session's cached file listing.

@@ -74,6 +74,8 @@ def test_staging_loads_keep_every_row(spark, small_root, layers):
     audit = jobs.repair_drug_staging(spark, small_root, drug_layers).collect()
     assert [r.rule for r in audit] == ["fill_sender", "negative_age", "adult_age_unit", "neonate_group", "event_date_remap", "fill_ingredient"]
     assert all(r.matched_after == 0 for r in audit)
+    staged = spark.table(f"{drug_layers.staging}.demographic"), spark.table(f"{drug_layers.staging}.drug")
+    assert [t.filter(F.col(c).isNull()).count() for t, c in zip(staged, ("mfr_sndr", "prod_ai"))] == [0, 0]
 
 
 def test_views_equal_the_reports(spark, small_root, layers):

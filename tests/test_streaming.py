@@ -6,6 +6,7 @@ import pathlib
 
 from pyspark.sql import functions as F
 
+from aevault import runs
 from aevault.plans import reports, vaccine
 from aevault.sources.raw import read_raw
 from aevault.streaming import reports_stream
@@ -56,3 +57,17 @@ def test_daily_counts_stream_matches_batch_counts(spark, small_root, tmp_path):
         reports_stream.cases_by_date_stream(stream, table, ck).awaitTermination()
     expected = rows_of(reports.cases_by_date(read_raw(spark, small_root, "vax_reports"), k=None))
     assert rows_of(spark.table(table)) == expected
+
+
+def test_streaming_jobs_take_only_new_files_when_called_again(spark, small_root, tmp_path):
+    staged = _split(spark, small_root, str(tmp_path / "staged"), 2)
+    table = tmp_path / "raw" / "vax_reports.parquet"
+    table.mkdir(parents=True)
+    for i, p in enumerate(staged):
+        (table / f"p{i}.parquet").symlink_to(next(pathlib.Path(p).glob("*.parquet")))
+        for _ in range(2):
+            events = runs.cleanse_vaccine_events_stream(spark, str(tmp_path / "raw"))
+            counts = runs.cases_by_date_stream(spark, str(tmp_path / "raw"))
+            now = spark.read.parquet(str(table))
+            assert rows_of(events) == rows_of(vaccine.clean_events(now))
+            assert rows_of(counts) == rows_of(reports.cases_by_date(now, k=None))
