@@ -35,6 +35,10 @@ _BUCKETS = 20
 SHARD = "part int, shard long, n_ids long, first_symbol int, docs binary, lengths binary, rules binary, expansions binary, symbols binary"
 
 
+def _bucket(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.astype(U64) * U64(0x9E3779B97F4A7C15) >> U64(64 - _BUCKETS)).astype(np.int64)
+
+
 @dataclass
 class Grammar:
     """A sequence of symbols: ids below ``first_symbol``, else rules that stand for two symbols each."""
@@ -52,23 +56,32 @@ class Grammar:
         expansions = np.ones(first, np.int64)
         for _ in range(rounds):
             pairs = symbols[:-1] << 32 | symbols[1:]
-            bucket = (pairs.astype(U64) * U64(0x9E3779B97F4A7C15) >> U64(64 - _BUCKETS)).astype(np.int64)
+            bucket = _bucket(pairs)
             often = np.flatnonzero((np.bincount(bucket, minlength=1 << _BUCKETS) >= least)[bucket] & (symbols[:-1] != end))
-            kinds, which, counts = np.unique(pairs[often], return_inverse=True, return_counts=True)
-            at = often[(counts >= least)[which]]
-            if not len(at):
+            pairs, bucket = pairs[often], bucket[often]
+            ranked = np.sort(pairs)
+            begins = np.flatnonzero(np.diff(ranked, prepend=-1))
+            kinds = ranked[begins[np.diff(np.append(begins, len(ranked))) >= least]]
+            if not len(kinds):
                 break
+            # Of frequent pairs in one bucket the last is replaced now, the others in later rounds.
+            holder = np.zeros(1 << _BUCKETS, np.int32)
+            holder[_bucket(kinds)] = np.arange(len(kinds))
+            rule = holder[bucket]
+            own = kinds[rule] == pairs
+            at, rule = often[own], rule[own]
             # Of overlapping pairs, every second one from the left is replaced.
             run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
             place = np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))
-            at = at[place % 2 == 0]
-            new, rule = np.unique(pairs[at], return_inverse=True)
-            rule += len(expansions)
-            left, right = new >> 32, new & 0xFFFFFFFF
+            at, rule = at[place % 2 == 0], rule[place % 2 == 0]
+            used = np.bincount(rule, minlength=len(kinds)) > 0
+            left, right = kinds[used] >> 32, kinds[used] & 0xFFFFFFFF
+            symbols[at] = (len(expansions) + np.cumsum(used) - 1)[rule]
             expansions = np.concatenate([expansions, expansions[left] + expansions[right]])
             rules.append(np.stack([left, right], axis=1))
-            symbols[at] = rule
-            symbols = np.delete(symbols, at + 1)
+            keep = np.ones(len(symbols), bool)
+            keep[at + 1] = False
+            symbols = symbols[keep]
         rules = np.concatenate(rules) if rules else np.zeros((0, 2), np.int64)
         return cls(first, symbols.astype(np.int32), rules.astype(np.int32), expansions[first:].astype(np.int32))
 
@@ -100,58 +113,75 @@ class WordEncoder:
 
     Each different word is encoded once, until ``memory`` words are known. Words of Latin
     letters, digits and signs are split and merged here by the tokenizer's own pattern and
-    merges; words with other letters or special tokens go through the tokenizers library.
+    merges, all new ones in one call; words with other letters or special tokens go through
+    the tokenizers library.
     """
 
     # The pattern by which the tokenizer splits normalised texts.
     PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-    _PLAIN = re.compile("[^\u0250-\U0010ffff]*")
-    _END = b"\xff"  # no byte of UTF-8: stands for the end of a word in the merges
+    _END = b"\n"  # in no word: stands for the end of a word in the merges
 
-    def __init__(self, path: str, memory: int = 600_000):
+    def __init__(self, path: str, memory: int = 2_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         special = {t["content"] for t in spec["added_tokens"]}
-        self.special = re.compile("|".join(map(re.escape, sorted(special))) or "(?!)")
+        self.foreign = re.compile("|".join(["[\u0250-\U0010ffff]", *map(re.escape, sorted(special))]))
         letters, ranks = byte_letters(), {}
         for token, i in spec["model"]["vocab"].items():
             if token not in special:
                 stem = token.removesuffix("</w>") or token
                 ranks[bytes(letters[c] for c in stem) + self._END * (stem != token)] = i
-        self.merge = tiktoken.Encoding(path, pat_str=".+", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
-        self.known: dict[int, tuple[int, ...]] = {}
+        self.merges = tiktoken.Encoding(path, pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self.closes = np.zeros(max(ranks.values()) + 1, bool)
+        self.closes[[i for token, i in ranks.items() if token.endswith(self._END)]] = True
         self.memory = memory
-
-    def word(self, word: str) -> tuple[int, ...]:
-        """Ids of one word."""
-        if not self._PLAIN.fullmatch(word) or self.special.search(word):
-            return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
-        if word.isalpha():
-            return tuple(self.merge(word.encode() + self._END))
-        return tuple(i for part in self.PATTERN.findall(word) for i in self.merge(part.encode() + self._END))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.names, self.ids = np.zeros(0, U64), np.zeros(0, np.int32)
+        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, names: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember the ids of new words, given by their sorted fingerprints."""
+        at = np.searchsorted(self.names, names)
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.names = np.insert(self.names, at, names)
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+
+    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of Latin words in one array, and how many each has."""
+        parts, counts = [], []
+        for word in words:
+            word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
+            found = [word] if word.isalpha() else self.PATTERN.findall(word)
+            parts += found
+            counts.append(len(found))
+        ids = self.merges.encode_to_numpy("".join([part + "\n" for part in parts]), disallowed_special=())
+        ends = np.concatenate([[0], np.flatnonzero(self.closes[ids]) + 1])
+        return ids, np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])
 
     def encode(self, column) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's begin."""
         words = split(column)
         names, first, which = np.unique(fingerprints(words), return_index=True, return_inverse=True)
-        names = names.tolist()
-        if len(self.known) > self.memory:
-            self.known.clear()
-        raw, start, end = words.data.tobytes(), words.start[first].tolist(), words.end[first].tolist()
-        for name, a, b in zip(names, start, end):
-            if name not in self.known:
-                self.known[name] = self.word(raw[a:b].decode())
-        ids = [self.known[name] for name in names]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
-        begins = np.cumsum(sizes) - sizes
-        lengths = sizes[which]
+        if len(self.names) > self.memory:
+            self._forget()
+        new = np.flatnonzero(~np.isin(names, self.names, assume_unique=True))
+        if len(new):
+            raw = words.data.tobytes()
+            texts = [raw[a:b].decode() for a, b in zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())]
+            foreign = np.array([self.foreign.search(t) is not None for t in texts])
+            self._learn(names[new[~foreign]], *self._merge([t for t, f in zip(texts, foreign) if not f]))
+            found = [self.tokenizer.encode(t, add_special_tokens=False).ids for t, f in zip(texts, foreign) if f]
+            self._learn(names[new[foreign]], np.array(list(chain.from_iterable(found)), np.int32), np.array([len(i) for i in found], np.int64))
+        known = np.searchsorted(self.names, names)
+        lengths = self.sizes[known][which]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        out = flat[np.repeat(begins[which] - ends[:-1], lengths) + np.arange(ends[-1])]
+        out = self.ids[np.repeat(self.begins[known][which] - ends[:-1], lengths) + np.arange(ends[-1])]
         return out, ends[words.first]
 
 
