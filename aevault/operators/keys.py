@@ -97,14 +97,12 @@ def attach_key(
     key: str,
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    null_safe: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``dim[key]`` to each fact row whose ``on`` values equal the dimension's.
 
     ``on`` maps fact columns to dimension columns. Plain equality is used, so a null
-    never matches; with ``how='left'`` unmatched facts keep a null key. Fact columns
-    listed in ``null_safe`` match a null dimension value too. A fact row that matches
-    several dimension rows repeats.
+    never matches; with ``how='left'`` unmatched facts keep a null key. A fact row that
+    matches several dimension rows repeats.
     """
     renamed = {d: f"__aev_dim_{i}" for i, d in enumerate(on.values())}
     right = dim.select(F.col(key), *[F.col(d).alias(a) for d, a in renamed.items()])
@@ -112,7 +110,7 @@ def attach_key(
     cond: Column | None = None
     for f_col, d_col in on.items():
         left_col, right_col = fact[f_col], right[renamed[d_col]]
-        term = left_col.eqNullSafe(right_col) if f_col in null_safe else left_col == right_col
+        term = left_col == right_col
         cond = term if cond is None else cond & term
     joined = fact.join(right, cond, how)
     return joined.drop(*renamed.values())

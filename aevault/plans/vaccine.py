@@ -95,6 +95,12 @@ def maker_dim(doses: DataFrame) -> DataFrame:
     return build_dimension(doses, ["vax_manu"], "manu_id")
 
 
+def _reported_doses(reports: DataFrame, doses: DataFrame) -> DataFrame:
+    """Each dose, without lot, series and type, beside its report's vaccination columns."""
+    rep = typed_reports(reports, ["vaers_id", "vax_date", "v_adminby", "v_fundby"])
+    return doses.select("vaers_id", "vax_name", "vax_manu", "vax_route", "vax_site").join(rep, "vaers_id")
+
+
 def administrations(reports: DataFrame, doses: DataFrame) -> DataFrame:
     """Distinct vaccinations with natural values in place of the dimension keys.
 
@@ -110,9 +116,8 @@ def administrations(reports: DataFrame, doses: DataFrame) -> DataFrame:
     carries its ``vaers_id``, filtering before the distinct gives the same rows as
     filtering after.
     """
-    rep = typed_reports(reports, ["vaers_id", "vax_date", "v_adminby", "v_fundby"])
     name_types = doses.select(F.col("vax_name").alias("__name"), F.col("vax_type").alias("__type")).distinct()
-    paired = doses.select("vaers_id", "vax_name", "vax_manu", "vax_route", "vax_site").join(rep, "vaers_id")
+    paired = _reported_doses(reports, doses)
     typed = paired.join(name_types, paired["vax_name"] == name_types["__name"], "left")
     return typed.select(
         "vaers_id",
@@ -128,9 +133,12 @@ def administrations(reports: DataFrame, doses: DataFrame) -> DataFrame:
 
 
 def vaccination(reports: DataFrame, doses: DataFrame, vaccines: DataFrame, makers: DataFrame) -> DataFrame:
-    """Vaccination junction: distinct administrations with vaccine and maker keys."""
-    rows = administrations(reports, doses)
-    rows = attach_key(rows, vaccines, {"vax_name": "vax_name", "vax_type": "vax_type"}, "vax_id", null_safe=["vax_type"])
+    """Vaccination junction: distinct administrations with vaccine and maker keys.
+
+    A name known under several types gives one row per type. Doses are made distinct before
+    the lookups; every dimension row has a key of its own, so the rows stay distinct.
+    """
+    rows = attach_key(_reported_doses(reports, doses).distinct(), vaccines, {"vax_name": "vax_name"}, "vax_id")
     rows = attach_key(rows, makers, {"vax_manu": "vax_manu"}, "manu_id")
     return add_surrogate_key(rows.select(*VACCINATION_COLUMNS), "vaccination_id", list(VACCINATION_COLUMNS), distinct=True)
 
