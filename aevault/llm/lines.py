@@ -1,10 +1,11 @@
-"""Removal of runs of lines that occurred before, found by winnowing.
-
-A gram is the shortest run of lines from a given line on that has ``least`` words. Among
-the grams inside every stretch of ``sure`` words, the one with the smallest fingerprint
-represents the stretch. Two texts with a common run of ``sure`` words therefore choose a
-common gram. Chosen grams meet their earliest occurrence, the match is extended line by
-line both ways, and the later run goes.
+"""Removal of runs of lines that occurred before.
+
+A gram is a run of lines that has ``least`` words and would have fewer without its last
+line, or without its first. The grams inside any run of that many words cover all its
+lines, so a line lies in a repeated run exactly if one of its grams occurred before. Equal
+grams meet in the range of fingerprints that owns them, where all but the earliest are
+found. Each slice of texts sends only its own earliest occurrence of a gram, so a line
+that every text holds loads no task more than others.
 """
 
 from __future__ import annotations
@@ -14,110 +15,89 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aevault.llm.blocks import checkpointed, slices
-from aevault.llm.text import LINE_ENDS, U64, fingerprints, mix, split
+from aevault.llm.blocks import slices, text_bytes
+from aevault.llm.text import LINE_ENDS, U64, fingerprints, runs, split
 
-_STEP = U64(0xD6E8FEB86659FD93)
+_GRAM = np.dtype([("key", "u8"), ("id", "i8"), ("version", "i8"), ("start", "i4"), ("end", "i4")])
+_PART_BYTES = 16 << 20
 
 
-def winnow(lines: np.ndarray, words: np.ndarray, least: int, sure: int) -> list[tuple[int, int]]:
-    """(fingerprint, first line) of the grams that represent a text's lines."""
+def grams(words: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and end of each gram, from the words per line; text d has the lines ``first[d]`` to ``first[d + 1]``."""
     total = np.concatenate([[0], np.cumsum(words)])
-    ends = np.searchsorted(total, total[:-1] + least)
-    ends = ends[ends <= len(lines)]
-    if not len(ends):
-        return []
-    grams = np.empty(len(ends), U64)
-    for i, end in enumerate(ends):
-        value = 0
-        for line in lines[i:end].tolist():
-            value = (value * int(_STEP) + line) & 0xFFFFFFFFFFFFFFFF
-        grams[i] = value
-    grams = mix(grams)
-    chosen = set()
-    for i, end in enumerate(np.searchsorted(total, total[: len(ends)] + sure)):
-        if end <= len(lines):
-            inside = i + int(np.searchsorted(ends[i:], end, side="right"))
-            chosen.add(i + int(np.argmin(grams[i:inside])))
-    return [(int(grams[i].astype(np.int64)), i) for i in sorted(chosen)]
-
-
-def matching_run(lines: np.ndarray, at: int, earlier: np.ndarray, there: int) -> tuple[int, int]:
-    """Bounds in ``lines`` of the longest common run through line ``at`` and the earlier line ``there``."""
-    back = min(at, there)
-    differ = np.flatnonzero(lines[at - back : at][::-1] != earlier[there - back : there][::-1])
-    start = at - (int(differ[0]) if len(differ) else back)
-    on = min(len(lines) - at, len(earlier) - there)
-    differ = np.flatnonzero(lines[at : at + on] != earlier[there : there + on])
-    return start, at + (int(differ[0]) if len(differ) else on)
-
-
-def drop_repeated_lines(df: DataFrame, id: str = "doc_id", text: str = "text", least: int = 12, sure: int = 50) -> DataFrame:
-    """Delete runs of lines that occur before, in a text of smaller ``id`` or earlier in the text.
-
-    Runs of fewer than ``least`` words stay. No run of lines of ``sure`` words or more is
-    left that occurred before. Lines are compared byte by byte. Returns the columns of
+    line, lengths = np.arange(len(words)), np.diff(first)
+    end = np.searchsorted(total, total[:-1] + least)
+    start = np.searchsorted(total, total[1:] - least, side="right") - 1
+    on, back = end <= np.repeat(first[1:], lengths), start >= np.repeat(first[:-1], lengths)
+    starts, ends = np.append(line[on], start[back]), np.append(end[on], line[back] + 1)
+    return np.divmod(np.unique(starts * (len(words) + 1) + ends), len(words) + 1)
+
+
+def earliest_and_later(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest occurrence of each gram, and all occurrences elsewhere."""
+    found = found[np.lexsort([found[c] for c in ("start", "version", "id", "key")])]
+    new = np.ones(len(found), bool)
+    new[1:] = found["key"][1:] != found["key"][:-1]
+    earliest = found[new]
+    own = earliest[np.cumsum(new) - 1]
+    return earliest, found[np.any([found[c] != own[c] for c in ("id", "version", "start")], axis=0)]
+
+
+def drop_repeated_lines(df: DataFrame, id: str = "doc_id", text: str = "text", least: int = 12) -> DataFrame:
+    """Delete all runs of lines that occur before, in a text of smaller ``id`` or earlier in the text.
+
+    Runs of fewer than ``least`` words stay; a run may overlap the one that it repeats. Texts
+    are judged as they come. Lines are compared byte by byte. Returns the columns of
     ``df`` with the shortened text, and ``n_lines`` and ``n_removed``, which replace columns
     of these names; empty lines are not counted. A null text stays null. Rows equal in id
     and text count as one text, each with the same result; a null id comes before all others.
     """
     df = df.drop("n_lines", "n_removed")
     rows = df.withColumn("_id", F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63)))).withColumn("_version", F.xxhash64(text))
+    texts = rows.select("_id", "_version", F.col(text).alias("text"))
+    parts = max(1, text_bytes(texts) // _PART_BYTES)
 
     def read(batches):
         for table in slices(batches):
-            found = split(table["text"], LINE_ENDS)
-            marks = fingerprints(found)
+            pieces = split(table["text"], LINE_ENDS)
             words = split(table["text"])
-            per_line = np.diff(np.append(np.searchsorted(words.start, found.start), len(words.start)))
-            bounds = list(zip(found.first[:-1], found.first[1:]))
-            grams = [winnow(marks[a:b], per_line[a:b], least, sure) for a, b in bounds]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "_id": table["_id"].combine_chunks(),
-                    "_version": table["_version"].combine_chunks(),
-                    "lines": pa.array([marks[a:b].tobytes() for a, b in bounds], pa.binary()),
-                    "grams": pa.array([[g for g, _ in x] for x in grams], pa.list_(pa.int64())),
-                    "at": pa.array([[i for _, i in x] for x in grams], pa.list_(pa.int32())),
-                }
-            )
-
-    shape = "_id long, _version long, lines binary, grams array<long>, at array<int>"
-    texts = checkpointed(rows.select("_id", "_version", F.col(text).alias("text")).mapInArrow(read, shape))
-    own = texts.select("_id", "_version", F.explode(F.arrays_zip("grams", "at")).alias("g")).select("_id", "_version", F.col("g.grams").alias("gram"), F.col("g.at").alias("at"))
-    earliest = own.groupBy("gram").agg(F.min(F.struct("_id", "_version", "at")).alias("e"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = own.join(earliest, "gram").where(F.struct("_id", "_version", "at") != F.col("e"))
-    pairs = later.groupBy("_id", "_version", F.col("e._id").alias("_id2"), F.col("e._version").alias("_version2")).agg(F.collect_set(F.struct("at", F.col("e.at").alias("there"))).alias("matches"))
-    lines = texts.select("_id", "_version", "lines").dropDuplicates(["_id", "_version"])
-    before = lines.select(F.col("_id").alias("_id2"), F.col("_version").alias("_version2"), F.col("lines").alias("earlier"))
-
-    def extend(batches):
-        for batch in batches:
-            runs = []
-            for own_lines, earlier, matches in zip(*(batch[c].to_pylist() for c in ("lines", "earlier", "matches"))):
-                a, b = np.frombuffer(own_lines, U64), np.frombuffer(earlier, U64)
-                runs.append(sorted({matching_run(a, m["at"], b, m["there"]) for m in matches}))
-            yield pa.RecordBatch.from_pydict(
-                {"_id": batch["_id"], "_version": batch["_version"], "runs": pa.array([[list(r) for r in x] for x in runs], pa.list_(pa.list_(pa.int32())))}
-            )
-
-    matched = pairs.join(before, ["_id2", "_version2"]).join(lines, ["_id", "_version"]).select("_id", "_version", "lines", "earlier", "matches")
-    runs = matched.mapInArrow(extend, "_id long, _version long, runs array<array<int>>").groupBy("_id", "_version").agg(F.flatten(F.collect_list("runs")).alias("_runs"))
+            per_line = np.diff(np.append(np.searchsorted(words.start, pieces.start), len(words.start)))
+            start, end = grams(per_line, pieces.first, least)
+            owner = pieces.text_of[start]
+            found = np.empty(len(start), _GRAM)
+            found["key"] = runs(fingerprints(pieces), start, end)
+            found["id"], found["version"] = np.asarray(table["_id"])[owner], np.asarray(table["_version"])[owner]
+            found["start"], found["end"] = start - pieces.first[owner], end - pieces.first[owner]
+            earliest, later = earliest_and_later(found)
+            part = ((earliest["key"] >> U64(32)) * U64(parts) >> U64(32)).astype(np.int64)
+            full, at = np.unique(part, return_index=True)
+            packed = [x.tobytes() for x in np.split(earliest, at[1:])] if len(full) else []
+            if len(later):  # known to be repeats: a part of their own, below zero
+                full, packed = np.append(full, -1 - (int(later["key"][0]) >> 33)), [*packed, later.tobytes()]
+            yield pa.RecordBatch.from_pydict({"part": pa.array(full, pa.int32()), "grams": pa.array(packed, pa.binary())})
+
+    def repeats(key: tuple, table: pa.Table) -> pa.Table:
+        found = np.frombuffer(b"".join(table["grams"].to_pylist()), _GRAM)
+        later = found if key[0].as_py() < 0 else earliest_and_later(found)[1]
+        return pa.table({n: np.ascontiguousarray(later[c]) for n, c in (("_id", "id"), ("_version", "version"), ("start", "start"), ("end", "end"))})
+
+    later = texts.mapInArrow(read, "part int, grams binary").groupBy("part").applyInArrow(repeats, "_id long, _version long, start int, end int")
+    gone = later.groupBy("_id", "_version").agg(F.collect_list(F.array("start", "end")).alias("_runs"))
 
     def cut(batches):
         for table in slices(batches, text):
-            kept, counts, gone = [], [], []
+            kept, counts, removed = [], [], []
             for value, found in zip(table[text].to_pylist(), table["_runs"].to_pylist()):
                 parts = (value or "").split("\n")
                 full = [i for i, part in enumerate(parts) if part]
                 drop = {full[i] for start, end in found or () for i in range(start, end)}
                 kept.append("\n".join(part for i, part in enumerate(parts) if i not in drop) if drop else value)
                 counts.append(len(full))
-                gone.append(len(drop))
+                removed.append(len(drop))
             out = table.set_column(table.column_names.index(text), text, pa.array(kept, table[text].type)).drop_columns(["_runs"])
-            yield from out.append_column("n_lines", pa.array(counts, pa.int64())).append_column("n_removed", pa.array(gone, pa.int64())).to_batches()
+            yield from out.append_column("n_lines", pa.array(counts, pa.int64())).append_column("n_removed", pa.array(removed, pa.int64())).to_batches()
 
-    joined = rows.join(runs, ["_id", "_version"], "left").select(*[F.col(f"`{c}`") for c in df.columns], "_runs")
+    joined = rows.join(gone, ["_id", "_version"], "left").select(*[F.col(f"`{c}`") for c in df.columns], "_runs")
     result = df.withColumn("n_lines", F.lit(0).cast("long")).withColumn("n_removed", F.lit(0).cast("long")).schema
     return joined.mapInArrow(cut, result)
 

@@ -129,6 +129,14 @@ def windows(values: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     return mix(out), inside
 
 
+def runs(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Fingerprints of the values from each ``start`` up to its ``end``."""
+    power, inverse = _powers(len(values) + 1)
+    total = np.zeros(len(values) + 1, U64)
+    np.cumsum(values * power[: len(values)], out=total[1:])
+    return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(U64) * _STEP)
+
+
 def shingle_sets(column, size: int = 5, lower: bool = True) -> list[np.ndarray]:
     """Each text's distinct ``size``-word shingles as sorted fingerprints.
 

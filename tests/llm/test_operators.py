@@ -159,6 +159,18 @@ def test_later_runs_of_lines_go_and_every_line_is_kept_once(spark):
     assert found == {0: (texts[0], 9, 0), 1: ("\nits own line", 9, 8), 2: (texts[2], 1, 0), 3: (None, 0, 0), 4: ("", 0, 0), 5: ("", 8, 8)}
 
 
+def test_a_run_goes_though_an_earlier_text_holds_one_of_its_lines(spark):
+    texts, want = [], []
+    for _ in range(12):  # whichever line has the smallest fingerprint
+        common, before, after = _text(15), _text(20), _text(20)
+        passage = "\n".join([before, common, after])
+        texts += [common, passage, passage]
+        want += [common, f"{before}\n{after}", ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(df).collect()}
+    assert found == dict(enumerate(want))
+
+
 def test_toxicity_of_texts_not_seen_in_training(spark):
     texts = [_text(40) + (" dreadful" if i % 4 == 0 else "") for i in range(240)]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(900, None), (901, "")], "doc_id long, text string")
