@@ -171,6 +171,23 @@ def test_a_run_goes_though_an_earlier_text_holds_one_of_its_lines(spark):
     assert found == dict(enumerate(want))
 
 
+def test_lines_go_exactly_where_a_run_of_12_words_occurred_before(spark):
+    stock = [_text(n) for n in (1, 2, 3, 5, 5, 6, 8, 11, 12, 13, 30)] + ["  "]
+    texts = ["\n".join(_RANDOM.choice([*stock, _text(4)]) for _ in range(_RANDOM.randrange(1, 9))) for _ in range(60)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        parts, gone = text.split("\n"), set()
+        for a in range(len(parts)):
+            for b in range(a + 1, len(parts) + 1):
+                run = tuple(parts[a:b])
+                if len(" ".join(run).split()) >= 12:
+                    gone |= set(range(a, b)) if run in seen else set()
+                    seen.add(run)
+        want[i] = "\n".join(p for k, p in enumerate(parts) if k not in gone)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(df).collect()} == want
+
+
 def test_toxicity_of_texts_not_seen_in_training(spark):
     texts = [_text(40) + (" dreadful" if i % 4 == 0 else "") for i in range(240)]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(900, None), (901, "")], "doc_id long, text string")
