@@ -83,19 +83,39 @@ def ask(block: int, keys: np.ndarray, counts: np.ndarray, parts: int, width: int
     )
 
 
-def answers(asked: DataFrame, width: int = 8) -> DataFrame:
-    """Add up the counts of each key over all blocks and answer each block's rows in its order."""
+def answers(asked: DataFrame, width: int = 8, lead: bool = False) -> DataFrame:
+    """Add up the counts of each key over all blocks and answer each block's rows in its order.
+
+    ``lead`` adds a column of bits that mark each key with a count above zero in one block
+    only, the first that counted it: what is done there is done once for the corpus.
+    """
 
     def add(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("block") if lead else rows
         keys = [_unpack(k, width) for k in rows["keys"].to_pylist()]
         counts = np.concatenate([_unpack_counts(c) for c in rows["counts"].to_pylist()])
         _, which = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(which, weights=counts).astype(np.int64)[which]
         ends = np.cumsum([len(k) for k in keys])[:-1]
         packed = [_pack_counts(t) for t in np.split(totals, ends)]
-        return pa.table({"block": rows["block"], "part": rows["part"], "totals": pa.array(packed, pa.binary())})
+        out = pa.table({"block": rows["block"], "part": rows["part"], "totals": pa.array(packed, pa.binary())})
+        if not lead:
+            return out
+        counted = np.flatnonzero(counts > 0)
+        marked = np.zeros(len(counts), bool)
+        marked[counted[np.unique(which[counted], return_index=True)[1]]] = True
+        return out.append_column("lead", pa.array([np.packbits(m).tobytes() for m in np.split(marked, ends)], pa.binary()))
+
+    return asked.groupBy("part").applyInArrow(add, f"{ANSWER}, lead binary" if lead else ANSWER)
 
-    return asked.groupBy("part").applyInArrow(add, ANSWER)
+
+def read_lead(rows: pa.Table, keys: np.ndarray, parts: int) -> np.ndarray:
+    """Whether each of a block's sorted distinct ``keys`` is marked for it."""
+    bounds, _ = _split(keys, parts)
+    out = np.zeros(len(keys), bool)
+    for part, raw in zip(rows["part"].to_pylist(), rows["lead"].to_pylist()):
+        out[bounds[part] : bounds[part + 1]] = np.unpackbits(np.frombuffer(raw, np.uint8), count=bounds[part + 1] - bounds[part])
+    return out
 
 
 def read_answers(rows: pa.Table, keys: np.ndarray, parts: int) -> np.ndarray:

@@ -7,8 +7,9 @@ and tries again from there. Texts are scored in one left-to-right traversal that
 the log10 weights of the steps taken.
 
 The whole automaton is never in one place. Each block of texts gets the counts of the
-n-grams that it holds, builds the part of the automaton that its texts can reach, and
-traverses it for all its texts.
+n-grams that it holds. The different next tokens of a state are counted over the corpus:
+of all blocks that learnt an n-gram, one counts it for its state. With both, a block builds
+the part of the automaton that its texts can reach, and traverses it for all its texts.
 """
 
 from __future__ import annotations
@@ -46,28 +47,41 @@ def _levels(stream: np.ndarray, first: np.ndarray, order: int) -> list[tuple]:
     return out
 
 
+def _states(levels: list[tuple], n: int) -> np.ndarray:
+    """The state of each distinct n-gram of level ``n``: its place among those of the level below."""
+    grams, at = levels[n]
+    here = np.flatnonzero(at >= 0)
+    place = np.zeros(len(grams), np.int64)
+    place[at[here]] = here
+    return levels[n - 1][1][place - 1]
+
+
 def _questions(rows: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray, list[tuple], np.ndarray]:
-    """Sorted keys of a block with their training counts: its n-grams, and the continuations of each state."""
+    """Sorted n-grams of a block with their training counts, its levels, and the n-grams' order among these."""
     stream, first = _tokens(rows["text"])
     levels = _levels(stream, first, order)
     learn = np.repeat(np.asarray(rows["learn"]).astype(bool), np.diff(first))
-    keys, counts = [], []
-    for n, (grams, at) in enumerate(levels):
-        trained = np.bincount(at[learn & (at >= 0)], minlength=len(grams))
-        keys.append(grams)
-        counts.append(trained)
-        if n:  # different next tokens in this block's training texts, by state
-            state = np.full(len(grams), -1)
-            here = np.flatnonzero(at >= 0)
-            state[at[here]] = levels[n - 1][1][here - 1]
-            keys.append(mix(levels[n - 1][0] ^ _NEXT))
-            counts.append(np.bincount(state[trained > 0], minlength=len(levels[n - 1][0])))
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    keys = np.concatenate([grams for grams, _ in levels])
+    counts = np.concatenate([np.bincount(at[learn & (at >= 0)], minlength=len(grams)) for grams, at in levels])
     order_of = np.argsort(keys, kind="stable")
     return keys[order_of], counts[order_of], levels, order_of
 
 
-def _traverse(levels: list[tuple], totals: list[np.ndarray], tokens: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
+def _by_level(values: np.ndarray, order_of: np.ndarray, levels: list[tuple]) -> list[np.ndarray]:
+    """Values of sorted keys, back in the order of each level."""
+    flat = np.empty_like(values)
+    flat[order_of] = values
+    return np.split(flat, np.cumsum([len(grams) for grams, _ in levels])[:-1])
+
+
+def _state_keys(levels: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys that stand for the next tokens of each state, and their order among the levels."""
+    keys = np.concatenate([np.zeros(0, U64), *[mix(grams ^ _NEXT) for grams, _ in levels[:-1]]])
+    order_of = np.argsort(keys, kind="stable")
+    return keys[order_of], order_of
+
+
+def _traverse(levels: list[tuple], totals: list[np.ndarray], followers: list[np.ndarray], tokens: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
     """log10 weight of each token's step under the word counts alone and under the full automaton.
 
     The step of each distinct (state, token) is resolved once: by the state's arc where
@@ -78,12 +92,12 @@ def _traverse(levels: list[tuple], totals: list[np.ndarray], tokens: int, kinds:
     step = base
     for n in range(1, len(levels)):
         grams, at = levels[n]
-        seen, following = totals[2 * n - 1], totals[2 * n]
+        seen = totals[n]
         here = np.flatnonzero(at >= 0)
         place = np.zeros(len(grams), np.int64)
         place[at[here]] = here
         state = levels[n - 1][1][place - 1]
-        visits, escapes = totals[max(0, 2 * n - 3)][state], following[state]
+        visits, escapes = totals[n - 1][state], followers[n - 1][state]
         lower = step[place]
         known = visits > 0
         failure = np.zeros(len(grams))
@@ -101,8 +115,8 @@ def score_texts(df: DataFrame, learn: Column, text: str = "text", order: int = 2
 
     Tokens are the lower-cased words of a text and one end. Single tokens have add-one
     probabilities in which all unknown words share one place; longer states interpolate
-    with the state below by Witten-Bell weights, whose number of different next tokens is
-    counted per block and added up. Returns the other columns of ``df`` with
+    with the state below by Witten-Bell weights. ``block_bytes`` does not change the scores.
+    Returns the other columns of ``df`` with
 
     * ``n_tokens``, ``n_known``: tokens, and those seen in training;
     * ``train_tokens``: tokens of all training texts;
@@ -136,15 +150,20 @@ def score_texts(df: DataFrame, learn: Column, text: str = "text", order: int = 2
         keys, counts, _, _ = _questions(table, order)
         return blocks.ask(block, keys, counts, parts, _WIDTH)
 
+    def ask_states(table: pa.Table, got: pa.Table) -> pa.Table:
+        keys, _, levels, order_of = _questions(table, order)
+        lead = _by_level(blocks.read_lead(got, keys, parts), order_of, levels)
+        counts = [np.bincount(_states(levels, n)[lead[n]], minlength=len(levels[n - 1][0])) for n in range(1, order)]
+        states, order_of = _state_keys(levels)
+        return blocks.ask(table["block"][0].as_py(), states, np.concatenate([np.zeros(0, np.int64), *counts])[order_of], parts, _WIDTH)
+
     def score(table: pa.Table, got: pa.Table) -> pa.Table:
         keys, _, levels, order_of = _questions(table, order)
-        flat = np.empty(len(keys), np.int64)
-        flat[order_of] = blocks.read_answers(got, keys, parts)
-        sizes = [len(levels[0][0])]
-        for n in range(1, order):
-            sizes += [len(levels[n][0]), len(levels[n - 1][0])]
-        totals = np.split(flat, np.cumsum(sizes)[:-1])
-        base, step = _traverse(levels, totals, tokens, kinds)
+        of_states = np.asarray(got["of_states"]).astype(bool)
+        totals = _by_level(blocks.read_answers(got.filter(pa.array(~of_states)), keys, parts), order_of, levels)
+        states, order_of = _state_keys(levels)
+        followers = _by_level(blocks.read_answers(got.filter(pa.array(of_states)), states, parts), order_of, levels[:-1]) if order > 1 else []
+        base, step = _traverse(levels, totals, followers, tokens, kinds)
         _, first = _tokens(table["text"])
         known = (totals[0] > 0)[levels[0][1]]
         out = {n: table[n] for n in names}
@@ -156,7 +175,10 @@ def score_texts(df: DataFrame, learn: Column, text: str = "text", order: int = 2
 
     asked = blocks.per_block(dealt, ask, blocks.ASK)
     types = ", ".join(f"{n} {t}" for n, (_, t) in zip(names, kept.dtypes))
-    scored = blocks.with_answers(dealt, blocks.answers(asked, _WIDTH), score, f"{types}, {_SCORES}" if types else _SCORES)
+    counted = blocks.answers(asked, _WIDTH, lead=True)
+    followers = blocks.answers(blocks.with_answers(dealt, counted, ask_states, blocks.ASK), _WIDTH)
+    answered = counted.drop("lead").withColumn("of_states", F.lit(False)).union(followers.withColumn("of_states", F.lit(True)))
+    scored = blocks.with_answers(dealt, answered, score, f"{types}, {_SCORES}" if types else _SCORES)
     return scored.select(
         *[F.col(n).alias(c) for n, c in zip(names, kept.columns)],
         "n_tokens",

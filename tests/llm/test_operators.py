@@ -102,6 +102,13 @@ def test_scores_add_up_and_follow_the_word_counts(spark):
     assert learnt.score > learnt.base_score
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_are_the_same_for_one_block_and_many(spark, order):
+    df = _documents(spark).where("doc_id is not null")
+    one, many = ({r.doc_id: r.score for r in scoring.score_texts(df, F.lit(True), order=order, block_bytes=b).collect()} for b in (1 << 20, 500))
+    assert many == pytest.approx(one)
+
+
 def test_byte_bpe_gives_the_ids_and_texts_of_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
