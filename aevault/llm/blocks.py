@@ -58,11 +58,15 @@ def _unpack(raw: bytes, width: int) -> np.ndarray:
 
 
 def _pack_counts(counts: np.ndarray) -> bytes:
-    return _pack(np.minimum(counts, 0xFFFFFFFF).astype(np.uint64) << np.uint64(32), 4)
+    """Four bytes a count, or eight if one of them needs more than four."""
+    width = 8 if len(counts) and counts.max() > 0xFFFFFFFF else 4
+    return _pack(counts.astype(np.uint64) << np.uint64(64 - 8 * width), width)
 
 
-def _unpack_counts(raw: bytes) -> np.ndarray:
-    return (_unpack(raw, 4) >> np.uint64(32)).astype(np.int64)
+def _unpack_counts(raw: bytes, size: int) -> np.ndarray:
+    """The ``size`` counts that were packed."""
+    width = len(raw) // max(1, size) or 4
+    return (_unpack(raw, width) >> np.uint64(64 - 8 * width)).astype(np.int64)
 
 
 def ask(block: int, keys: np.ndarray, counts: np.ndarray, parts: int, width: int = 8) -> pa.Table:
@@ -93,7 +97,7 @@ def answers(asked: DataFrame, width: int = 8, lead: bool = False) -> DataFrame:
     def add(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("block") if lead else rows
         keys = [_unpack(k, width) for k in rows["keys"].to_pylist()]
-        counts = np.concatenate([_unpack_counts(c) for c in rows["counts"].to_pylist()])
+        counts = np.concatenate([_unpack_counts(c, len(k)) for c, k in zip(rows["counts"].to_pylist(), keys)])
         _, which = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(which, weights=counts).astype(np.int64)[which]
         ends = np.cumsum([len(k) for k in keys])[:-1]
@@ -123,7 +127,7 @@ def read_answers(rows: pa.Table, keys: np.ndarray, parts: int) -> np.ndarray:
     bounds, _ = _split(keys, parts)
     out = np.zeros(len(keys), np.int64)
     for part, raw in zip(rows["part"].to_pylist(), rows["totals"].to_pylist()):
-        out[bounds[part] : bounds[part + 1]] = _unpack_counts(raw)
+        out[bounds[part] : bounds[part + 1]] = _unpack_counts(raw, bounds[part + 1] - bounds[part])
     return out
 
 
@@ -141,9 +145,9 @@ def owned(asked: DataFrame, width: int = 8) -> tuple[int, int]:
     """Number of distinct keys with a count above zero, and the sum of all counts."""
 
     def add(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([_unpack(k, width) for k in rows["keys"].to_pylist()])
-        counts = np.concatenate([_unpack_counts(c) for c in rows["counts"].to_pylist()])
-        return pa.table({"kinds": pa.array([len(np.unique(keys[counts > 0]))], pa.int64()), "total": pa.array([int(counts.sum(dtype=np.int64))], pa.int64())})
+        keys = [_unpack(k, width) for k in rows["keys"].to_pylist()]
+        counts = np.concatenate([_unpack_counts(c, len(k)) for c, k in zip(rows["counts"].to_pylist(), keys)])
+        return pa.table({"kinds": pa.array([len(np.unique(np.concatenate(keys)[counts > 0]))], pa.int64()), "total": pa.array([int(counts.sum(dtype=np.int64))], pa.int64())})
 
     row = asked.groupBy("part").applyInArrow(add, "kinds long, total long").agg(F.sum("kinds").alias("k"), F.sum("total").alias("t")).first()
     return row["k"] or 0, row["t"] or 0

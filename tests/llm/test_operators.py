@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aevault.llm import bpe, decontaminate, grammar, jaccard, lines, passages, pieces, scoring, toxicity, vectors
+from aevault.llm import blocks, bpe, decontaminate, grammar, jaccard, lines, passages, pieces, scoring, toxicity, vectors
 
 _RANDOM = random.Random(5)
 _WORDS = [a + b for a in ("ba", "lo", "ti", "Mu", "é") for b in ("ra", "n", "sto", "x", "li", "ü")]
@@ -109,6 +109,15 @@ def test_scores_are_the_same_for_one_block_and_many(spark, order):
     assert many == pytest.approx(one)
 
 
+def test_counts_above_four_bytes_are_added_up_whole(spark):
+    keys = np.array([5, 1 << 40, 1 << 63], np.uint64)
+    asked = [blocks.ask(b, keys, np.array([3_000_000_000, 7, n]), 2) for b, n in ((0, 1), (1, 1 << 33))]
+    df = spark.createDataFrame([tuple(r.values()) for t in asked for r in t.to_pylist()], blocks.ASK)
+    got = blocks.answers(df).where("block = 1").toArrow()
+    assert blocks.read_answers(got, keys, 2).tolist() == [6_000_000_000, 14, (1 << 33) + 1]
+    assert blocks.owned(df) == (3, 6_000_000_015 + (1 << 33))
+
+
 def test_byte_bpe_gives_the_ids_and_texts_of_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
