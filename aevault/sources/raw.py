@@ -68,9 +68,9 @@ def read_csv(
     declared type. A value that does not convert fails the load when the rows are read;
     with ``null_bad_values`` it becomes null. ``by_name`` matches header names instead of
     positions; a declared column that the header lacks fails the load, unless ``optional``
-    names it, and is null then. A row with more or fewer fields than the header fails the
-    load too; with ``ignore_extra`` surplus fields are dropped and short rows filled up. Without
-    a schema, column types are inferred by ``infer_types``. ``multi_line`` reads quoted
+    names it, and is null then. Without a schema, column types are inferred by
+    ``infer_types``. Either way a row with more or fewer fields than the header fails the
+    load; with ``ignore_extra`` surplus fields are dropped and short rows filled up. ``multi_line`` reads quoted
     fields that span lines; it makes each file a single split, so it is off by default.
     ``null_text`` lists text values that stand for a missing value (drug report files
     write ``None`` and ``NaN``); they become null before typing.
@@ -84,8 +84,10 @@ def read_csv(
         .option("ignoreTrailingWhiteSpace", False)
         .option("sep", sep)
     )
+    # All columns are parsed, so that a row of another length is noticed whatever is selected.
+    strict = {"mode": "PERMISSIVE" if ignore_extra else "FAILFAST", "columnPruning": False}
     if ddl is None:
-        return infer_types(reader.csv(path))
+        return infer_types(reader.schema(reader.csv(path).schema).options(**strict).csv(path))
     cols = schemas.columns(ddl)
 
     def text(c):
@@ -104,12 +106,50 @@ def read_csv(
         missing = [n for n in (n for n, _ in cols) if n not in header and n not in optional]
         if missing:
             raise SchemaMismatch(f"{path}: columns missing from the header: {missing}")
-    # All columns are parsed, so that a row of another length is noticed whatever is selected.
-    reader = reader.option("mode", "PERMISSIVE" if ignore_extra else "FAILFAST").option("columnPruning", False)
-    df = reader.schema(", ".join(f"`{n}` string" for n in header)).csv(path)
+    df = reader.options(**strict).schema(", ".join(f"`{n}` string" for n in header)).csv(path)
     return df.select([typed(F.col(f"`{n}`"), n, t) if n in header else F.lit(None).cast(t).alias(n) for n, t in cols])
 
 
+def checked_csv(spark: SparkSession, path: str, ddl: str, multi_line: bool = True) -> DataFrame:
+    """Rows of CSV files in the declared columns, with what is wrong with each row beside them.
+
+    Columns are matched by header name; one that the header lacks fails at once. Column
+    ``__fields`` is the number of fields beyond the header's, negative for a short row, and
+    ``__misfit`` names a value that does not fit its column's type (null if all fit).
+    """
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    header = [c.lower() for c in reader.csv(path).columns]
+    missing = [n for n, _ in schemas.columns(ddl) if n not in header]
+    if missing:
+        raise SchemaMismatch(f"{path}: columns missing from the header: {missing}")
+    text = ", ".join(f"`{n}` string" for n in [*header, "__raw"])
+    df = reader.option("columnNameOfCorruptRecord", "__raw").option("columnPruning", False).schema(text).csv(path)
+    # Only rows of another length keep their raw text; a field is what commas outside quotes part.
+    fields = F.size(F.split(F.regexp_replace("__raw", '"[^"]*"', ""), ",")) - len(header)
+    typed, misfits = [], []
+    for name, kind in schemas.columns(ddl):
+        value = F.col(f"`{name}`")
+        typed.append(_strict_value(value, kind).alias(name))
+        if kind != "string":
+            misfits.append(F.when(value.isNotNull() & _strict_value(value, kind).isNull(), F.concat(F.lit(f"{name}: "), value)))
+    return df.select(*typed, F.coalesce(fields, F.lit(0)).alias("__fields"), F.coalesce(*misfits, F.lit(None).cast("string")).alias("__misfit"))
+
+
+def _strict_value(c, type_name: str):
+    """A typed value, or null where the text is not wholly one: partial dates and numbers with letters are not."""
+    if type_name == "date":
+        return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c.try_cast("date"))
+    if type_name == "double":
+        return F.when(~c.rlike(r"[dDfF]$"), c.try_cast("double"))
+    return _typed_value(c, type_name)
+
+
 def _as_bigint(c):
     return F.coalesce(c.try_cast("bigint"), F.when(c.try_cast("decimal(38,6)") == c.try_cast("decimal(38,6)").cast("bigint"), c.try_cast("decimal(38,6)").cast("bigint")))
 
@@ -124,7 +164,7 @@ def _as_date(c):
 
 def _plain_number(c):
     """Digits with at most one point and no leading zeros; codes such as 0012 or 12D are text."""
-    return c.rlike(r"^-?(0|[1-9]\d*)(\.\d+)?$")
+    return c.rlike(r"^-?((0|[1-9]\d*)(\.\d+)?|\.\d+)$")
 
 
 # Candidate types tried in order for each text column: the first that converts every

@@ -45,9 +45,42 @@ def replace_table(df: DataFrame, name: str, bucket_by: str | None = None, bucket
     return spark.table(name)
 
 
+def write_beside(df: DataFrame, name: str) -> str:
+    """Write ``df`` into the spare folder of table ``name`` and return that folder.
+
+    A table has two folders in its namespace and shows one of them. Its rows stay as they
+    are, and ``df`` may read them, until ``show_folder`` turns the table to the new rows.
+    """
+    spark = df.sparkSession
+    *namespace, short = name.replace("`", "").split(".")
+    base = spark.catalog.getDatabase(namespace[0] if namespace else spark.catalog.currentDatabase()).locationUri.rstrip("/")
+    shown = _about(spark, name)["Location"].rstrip("/") if spark.catalog.tableExists(name) else ""
+    folder = f"{base}/{short}" if shown.endswith(f"/{short}__spare") else f"{base}/{short}__spare"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
+
+
+def show_folder(spark: SparkSession, name: str, folder: str, ddl: str) -> DataFrame:
+    """Let table ``name``, with the declared columns, show the rows in ``folder``: one change of the catalog."""
+    declared = [(f.name, f.dataType) for f in schemas.struct(ddl)]
+    if spark.catalog.tableExists(name) and _shape(spark, name) != (declared, 0, None):
+        spark.sql(f"DROP TABLE {name}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.struct(ddl))
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def _about(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+
+
 def _shape(spark: SparkSession, name: str) -> tuple[list, int, str | None]:
     """Columns, number of buckets and bucket column of a stored table."""
-    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    about = _about(spark, name)
     column = about.get("Bucket Columns", "").strip("[]`") or None
     return [(f.name, f.dataType) for f in spark.table(name).schema], int(about.get("Num Buckets", 0)), column
 
