@@ -34,6 +34,17 @@ def above_average(groups: DataFrame, measure: str) -> DataFrame:
     return groups.filter(F.col(measure) > mean)
 
 
+def commonest(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+    """The value found in most rows of each group, as column ``name``; ties go to the first in code point order.
+
+    Rows are counted per group and value before a group's values meet, so no group is
+    gathered in one task. Null values do not count; a group of nulls alone gives no row.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__n"))
+    best = F.min(F.struct((-F.col("__n")).alias("n"), F.col(value).alias("v")))
+    return counts.groupBy(*by).agg(best.alias("__best")).select(*by, F.col("__best.v").alias(name))
+
+
 def any_slot_equals(cols: Sequence[str], value) -> Column:
     """True when any of the repeated columns holds ``value`` (exact match)."""
     return F.array_contains(F.array(*[F.col(c) for c in cols]), value)

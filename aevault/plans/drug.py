@@ -7,6 +7,8 @@ as delivered). Keyed entities mint their key with ``add_surrogate_key``; the unk
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,21 +156,25 @@ def diagnosis(indications: DataFrame, admins: DataFrame) -> DataFrame:
 
 
 def latest_versions(demo: DataFrame) -> DataFrame:
-    """The repaired demographic row of each case's latest version, one row per case id.
+    """The repaired demographic row of each case's latest version, one row per case id."""
+    return latest_rows(repaired_demo(demo))
+
+
+def latest_rows(demo: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``columns`` (all by default) of each case's latest version as given, one row per case id.
 
     The latest version has the highest ``caseversion``, then the latest FDA date, then
     the highest ``primaryid``. It is picked with one grouped ``max_by``, which combines
     map-side, so a case with very many rows never lands whole in one task; copies of the
     chosen version are identical, so any one of them is the row.
     """
-    rep = repaired_demo(demo)
-    cols = rep.columns
+    cols = list(columns or demo.columns)
     order = F.struct(
         F.coalesce(F.col("caseversion"), F.lit(-1)).alias("v"),
         F.coalesce(F.col("fda_dt_num"), F.lit("0001-01-01").cast("date")).alias("d"),
         F.col("primaryid").alias("p"),
     )
-    picked = rep.groupBy("caseid").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("__row"))
+    picked = demo.groupBy("caseid").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("__row"))
     return picked.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aevault import schemas
 from aevault.session import ensure_checkpoint_dir
 from aevault.sources.sinks import run_id
-from aevault.plans import cross, drug, jobs, listings, profiles, reports, signals, vaccine, views
+from aevault.plans import cases, cross, drug, jobs, listings, profiles, reports, risks, signals, vaccine, views
 from aevault.sources.raw import drug_tables, read_raw, table_glob, vaccine_tables
 from aevault.sources.sinks import create_namespace
 from aevault.streaming import reports_stream
@@ -233,6 +233,49 @@ def drug_age_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return drug.age_reconcile(drug.patient_rows(read_raw(spark, root, "drug_demo")))
 
 
+# Risk screens over vaccine reports.
+
+def death_risk_factors(spark: SparkSession, root: str) -> DataFrame:
+    v = vaccine_tables(spark, root)
+    return risks.death_risk_factors(v.reports, v.doses)
+
+
+def match_death_controls(spark: SparkSession, root: str) -> DataFrame:
+    v = vaccine_tables(spark, root)
+    return risks.match_death_controls(v.reports, v.doses)
+
+
+def lot_report_clusters(spark: SparkSession, root: str) -> DataFrame:
+    v = vaccine_tables(spark, root)
+    return risks.lot_report_clusters(v.reports, v.doses)
+
+
+def vaccine_time_profile(spark: SparkSession, root: str) -> DataFrame:
+    v = vaccine_tables(spark, root)
+    return risks.time_profile(risks.time_sketches(v.reports, v.doses))
+
+
+# Drug cases, each counted once.
+
+def drug_duplicate_cases(spark: SparkSession, root: str) -> DataFrame:
+    d = drug_tables(spark, root)
+    return cases.duplicate_cases(d.demo, d.lines, d.reactions)
+
+
+def drug_interaction_signal(spark: SparkSession, root: str) -> DataFrame:
+    d = drug_tables(spark, root)
+    return cases.interaction_signal(d.demo, d.lines, d.reactions)
+
+
+def match_drug_names(spark: SparkSession, root: str) -> DataFrame:
+    return cases.match_names(read_raw(spark, root, "drug_lines"))
+
+
+def drug_safety_profile(spark: SparkSession, root: str) -> DataFrame:
+    d = drug_tables(spark, root)
+    return cases.safety_profile(d.demo, d.lines, d.reactions, d.outcomes, d.indications)
+
+
 # Cross-dataset comparisons.
 
 def _cross_inputs(spark: SparkSession, root: str):

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from aevault import runs
-from aevault.plans import cross, drug, listings, profiles, reports, signals, vaccine
+from aevault.plans import cases, cross, drug, listings, profiles, reports, risks, signals, vaccine
 from tests.conftest import duck_views
 from tests.helpers import bag, rows_of
 
@@ -75,6 +75,13 @@ CASES = {
     "drug_reaction_signal": signals.DRUG_REACTION_SIGNAL_SQL,
     "drug_latest_versions": drug.DRUG_LATEST_VERSIONS_SQL,
     "vaccine_symptom_signal": signals.VACCINE_SYMPTOM_SIGNAL_SQL,
+    "drug_duplicate_cases": cases.DUPLICATE_CASES_SQL,
+    "drug_interaction_signal": cases.INTERACTION_SIGNAL_SQL,
+    "match_drug_names": cases.MATCH_NAMES_SQL,
+    "drug_safety_profile": cases.SAFETY_PROFILE_SQL,
+    "death_risk_factors": risks.DEATH_RISK_FACTORS_SQL,
+    "match_death_controls": risks.MATCH_DEATH_CONTROLS_SQL,
+    "lot_report_clusters": risks.LOT_REPORT_CLUSTERS_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]
