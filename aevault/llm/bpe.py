@@ -1,8 +1,8 @@
 """Byte-level BPE: encode shared chunks once, mend the joins, decode.
 
 Texts are cut where a rolling hash of the last bytes says so, whatever stands before, so
-equal passages of different texts give equal chunks. Each different chunk is encoded
-once. A chunk's tokens hold between its first and last safe cut, a place between a letter
+equal passages of different texts give equal chunks. A task keeps the tokens of the
+chunks that it met, up to a bound, and encodes none of them twice. A chunk's tokens hold between its first and last safe cut, a place between a letter
 and a blank before another letter, which no token or match of the splitting pattern
 spans. The text between the last safe cut of one chunk and the first of the next is
 encoded anew, across as many chunks as it takes to find one.
@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from aevault.llm.blocks import slices
 from aevault.llm.text import U64, utf8
@@ -28,6 +29,10 @@ from aevault.llm.text import U64, utf8
 # The pattern by which byte-level BPE vocabularies of this kind split texts into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SAFE_CUT = re.compile(rb"(?<=[A-Za-z]) (?=[A-Za-z])")
+# White space on which the backtracking of tiktoken's pattern could run out of stack.
+_LONG_BLANK = re.compile(r"\s{1000}")
+# Bytes of chunks and their tokens that one worker keeps.
+_KEPT_BYTES = 32 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -51,9 +56,24 @@ class ByteBpe:
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
             self.lengths[i] = len(token)
         self.mask = U64((1 << max(1, chunk_bytes.bit_length() - 1)) - 1)
+        self.path = path
+        self.chunks: dict[bytes, tuple[np.ndarray, int, int]] = {}
+        self.joins: dict[bytes, np.ndarray] = {}
+        self.kept = 0
 
     def _tokens(self, text: bytes) -> np.ndarray:
-        return np.asarray(self.encoding.encode_to_numpy(text.decode(), allowed_special="all"), np.int32)
+        chars = text.decode()
+        if len(chars) >= 1_000 and _LONG_BLANK.search(chars):
+            return np.asarray(_plain_encoder(self.path).encode(chars, add_special_tokens=False).ids, np.int32)
+        return np.asarray(self.encoding.encode_to_numpy(chars, allowed_special="all"), np.int32)
+
+    def _keep(self, size: int) -> None:
+        """Make room for ``size`` bytes more; the tables start anew when they are full."""
+        if self.kept + size > _KEPT_BYTES:
+            self.chunks.clear()
+            self.joins.clear()
+            self.kept = 0
+        self.kept += size + 300
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """Places where the hash of the four bytes before ends a chunk, between characters."""
@@ -69,29 +89,33 @@ class ByteBpe:
         data, offsets = utf8(column)
         raw = data.tobytes()
         cuts = self._cuts(data)
-        known: dict[bytes, tuple[np.ndarray, int, int]] = {}
-        joins: dict[bytes, np.ndarray] = {}
         out = []
         for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
             bounds = [start, *cuts[np.searchsorted(cuts, start + 1) : np.searchsorted(cuts, end)].tolist(), end]
             pieces, open_from = [], start
             for a, b in zip(bounds[:-1], bounds[1:]):
                 chunk = raw[a:b]
-                if chunk not in known:
-                    known[chunk] = self._inner(chunk)
-                tokens, low, high = known[chunk]
+                found = self.chunks.get(chunk)
+                if found is None:
+                    found = self._inner(chunk)
+                    self._keep(len(chunk) + found[0].nbytes)
+                    self.chunks[chunk] = found
+                tokens, low, high = found
                 if high <= low:
                     continue
-                pieces += [self._join(raw[open_from : a + low], joins), tokens]
+                pieces += [self._join(raw[open_from : a + low]), tokens]
                 open_from = a + high
-            pieces.append(self._join(raw[open_from:end], joins))
+            pieces.append(self._join(raw[open_from:end]))
             out.append(np.concatenate(pieces))
         return out
 
-    def _join(self, text: bytes, joins: dict[bytes, np.ndarray]) -> np.ndarray:
-        if text not in joins:
-            joins[text] = self._tokens(text)
-        return joins[text]
+    def _join(self, text: bytes) -> np.ndarray:
+        found = self.joins.get(text)
+        if found is None:
+            found = self._tokens(text)
+            self._keep(len(text) + found.nbytes)
+            self.joins[text] = found
+        return found
 
     def _inner(self, chunk: bytes) -> tuple[np.ndarray, int, int]:
         """A chunk's tokens between its first and last safe cut, and these cuts."""
@@ -108,6 +132,11 @@ class ByteBpe:
         return [None if x is None else self.encoding.decode_bytes(x).decode("utf-8", errors="replace") for x in ids]
 
 
+@lru_cache(maxsize=2)
+def _plain_encoder(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 @lru_cache(maxsize=2)
 def load(path: str) -> ByteBpe:
     return ByteBpe(path)
