@@ -14,7 +14,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aevault.session import ensure_checkpoint_dir
@@ -131,6 +131,15 @@ def read_answers(rows: pa.Table, keys: np.ndarray, parts: int) -> np.ndarray:
     return out
 
 
+def spread_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """The groups of ``df`` by ``keys``, each placed by all of them.
+
+    Rows that a join left placed by one key would else be grouped where they are, all groups
+    of that key in one task.
+    """
+    return df.repartition(*keys).groupBy(*keys)
+
+
 def per_block(blocks: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``work(block number, rows)`` to each block."""
     return blocks.groupBy("block").applyInArrow(lambda key, rows: work(key[0].as_py(), rows), schema)

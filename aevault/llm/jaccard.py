@@ -176,7 +176,7 @@ def link_similar_texts(
         component = link_sets(sets, percent)
         return pa.table({"id": table["id"], "root": table["id"].take(pa.array(component))})
 
-    links = groups.groupBy("root", "low", "high").applyInArrow(link, "id long, root long")
+    links = blocks.spread_groups(groups, "root", "low", "high").applyInArrow(link, "id long, root long")
     linked = connected_components(links)
     least = named.where("name is not null and id is not null").groupBy("name").agg(F.min("id").alias("least"))
     out = named.join(least, "name", "left").join(linked.withColumnRenamed("node", "least"), "least", "left")

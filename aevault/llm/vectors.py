@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aevault.llm.blocks import checkpointed
+from aevault.llm.blocks import checkpointed, spread_groups
 from aevault.llm.components import connected_components
 
 
@@ -158,7 +158,7 @@ def link_near_vectors(
         return sized.select(*common, "m_piece", "s_piece", F.lit(own == "s").alias("search"))
 
     met = dealt(members, "m", "s").unionByName(dealt(searches, "s", "m"))
-    found = met.groupBy(*cell, "m_piece", "s_piece").applyInArrow(lambda table: _compare(table, cosine), "id long, links long, root long")
+    found = spread_groups(met, *cell, "m_piece", "s_piece").applyInArrow(lambda table: _compare(table, cosine), "id long, links long, root long")
     found = checkpointed(found)
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("id", "root"))

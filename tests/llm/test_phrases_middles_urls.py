@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aevault.llm import bpe, collocations, middle, urls
+from aevault.llm import blocks, bpe, collocations, middle, urls
 
 _RANDOM = random.Random(11)
 
@@ -153,3 +153,14 @@ def test_chunks_are_kept_across_calls_within_a_bound(monkeypatch):
     for text in texts + texts:
         assert own.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
         assert own.kept <= 20_000 + 300
+
+
+def test_pieces_of_a_large_group_are_spread_by_all_keys(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(100).selectExpr("id % 2 AS g", "id % 7 AS piece")
+        joined = rows.join(spark.range(2).withColumnRenamed("id", "g"), "g")
+        plan = blocks.spread_groups(joined, "g", "piece").applyInArrow(lambda t: t, "g long, piece long")._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"hashpartitioning\(g#\d+L?, piece#\d+L?", plan)
