@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aevault.llm.blocks import slices
+from aevault.llm.blocks import checkpointed, slices
 from aevault.llm.text import LOWER, U64, utf8
 
 _BITS = 18
 _LENGTHS = (4, 5)
 _SLICE = 1 << 20
+_SAMPLE_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -100,11 +101,14 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str
     share = min(1.0, sample / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = df.select(F.col(id).alias("id"), F.col(text).alias("text")).dropna().join(F.broadcast(chosen), "id").select("text", "label")
+    # The sample lies scattered over all partitions; in a few, it gives few tables of counts.
+    rows = checkpointed(rows.repartition(_SAMPLE_PARTS))
 
     def count(batches):
+        counts = np.zeros((2, 1 + (1 << _BITS)), np.int32)
         for table in slices(batches, limit=_SLICE):
-            counts = class_counts(table["text"], (np.asarray(table["label"]) > 0).astype(int))
-            yield pa.RecordBatch.from_pydict({"counts": pa.array([counts.astype(np.int32).tobytes()], pa.binary())})
+            counts += class_counts(table["text"], (np.asarray(table["label"]) > 0).astype(int)).astype(np.int32)
+        yield pa.RecordBatch.from_pydict({"counts": pa.array([counts.tobytes()], pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in table["counts"])
