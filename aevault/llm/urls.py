@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aevault.llm.blocks import checkpointed
+from aevault.operators.keys import sized_for_broadcast
 
 # Verdict, host and path of each written rule.
 RULES = (
@@ -112,7 +113,7 @@ def judge_urls(df: DataFrame, url: str = "url", rules: Sequence[tuple[str, str,
     judged = judged.withColumn("__tokens", F.when(F.col("__found").isNull(), F.array_intersect("__tokens", "__used"))).drop("__used")
     kinds = judged.where("__tokens IS NOT NULL").select(F.col("__tokens").alias("tokens")).distinct()
     matched = match_token_rules(kinds, learnt).select(F.col("tokens").alias("__tokens"), F.col("verdict").alias("__matched"))
-    out = judged.join(matched, "__tokens", "left")
+    out = judged.join(sized_for_broadcast(checkpointed(matched)), "__tokens", "left")
     verdict = F.coalesce("__found.verdict", "__matched", F.lit(default))
     return out.select(*[F.col(f"`{c}`") for c in df.columns], "host", "path", F.col("__found.rule").alias("rule"), verdict.alias("verdict"))
 
