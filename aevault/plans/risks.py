@@ -132,12 +132,12 @@ def time_profile(sketches: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the screens above.
 
-_ONSET_SQL = """CASE WHEN regexp_full_match(onset_date, '\\d{2}/\\d{2}/\\d{4}') THEN CAST(try_strptime(onset_date, '%m/%d/%Y') AS DATE)
+ONSET_SQL = """CASE WHEN regexp_full_match(onset_date, '\\d{2}/\\d{2}/\\d{4}') THEN CAST(try_strptime(onset_date, '%m/%d/%Y') AS DATE)
   WHEN regexp_full_match(onset_date, '\\d{2}-\\d{2}-\\d{2}')
     THEN CAST(try_strptime(left(onset_date, 6) || '20' || right(onset_date, 2), '%m-%d-%Y') AS DATE) END"""
 
 _PEOPLE_SQL = f"""(
-  SELECT vaers_id, coalesce(died = 'Y', FALSE) AS died, state, sex, cur_ill, {_ONSET_SQL} AS onset,
+  SELECT vaers_id, coalesce(died = 'Y', FALSE) AS died, state, sex, cur_ill, {ONSET_SQL} AS onset,
     CAST(floor(round(age_yrs) / 10) * 10 AS BIGINT) AS decade FROM vax_reports)"""
 
 DEATH_RISK_FACTORS_SQL = f"""

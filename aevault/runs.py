@@ -11,14 +11,15 @@ import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aevault import schemas
-from aevault.session import ensure_checkpoint_dir
+from aevault.session import ensure_checkpoint_dir, shared_dir
 from aevault.sources.sinks import run_id
 from aevault.plans import cases, cross, drug, jobs, listings, profiles, reports, risks, signals, vaccine, views
 from aevault.sources.raw import drug_tables, read_raw, table_glob, vaccine_tables
-from aevault.sources.sinks import create_namespace
-from aevault.streaming import reports_stream
+from aevault.sources.sinks import attach_table, create_namespace
+from aevault.streaming import cases_stream, reports_stream
 
 
 def _raw(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
@@ -362,13 +363,31 @@ def _run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}/{run_id()}"
 
 
-def _source_name(root: str) -> str:
-    """A short name for a folder of raw tables, the same at each call."""
-    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+def _stream_folder(spark: SparkSession, purpose: str, root: str, table: str) -> str:
+    """The folder of a stream's progress and results, the same in each application.
 
+    It is named for the table read and the first of its files, so a table that was
+    replaced as a whole counts as another one.
+    """
+    files = spark.read.format("binaryFile").load(table_glob(root, table))
+    first = files.agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0]
+    name = hashlib.sha256(f"{root.rstrip('/')} {first}".encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/streams/{purpose}/{name}"
 
-def _stream_folder(spark: SparkSession, purpose: str, root: str) -> str:
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{purpose}/{_source_name(root)}"
+
+def _stream_table(spark: SparkSession, folder: str, ddl: str) -> str:
+    """The result table of a stream, kept in its folder."""
+    *_, purpose, name = folder.split("/")
+    namespace = create_namespace(spark, f"stream_{name}", folder)
+    attach_table(spark, f"`{namespace}`.`{purpose}`", ddl)
+    return f"`{namespace}`.`{purpose}`"
+
+
+def _finish(spark: SparkSession, stream, table: str) -> DataFrame:
+    stream.awaitTermination()
+    # The stream writes through its own session; drop this session's cached file listing.
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def load_vaccine_staging(spark: SparkSession, root: str) -> DataFrame:
@@ -428,7 +447,7 @@ def publish_cross_dataset_views(spark: SparkSession, root: str) -> DataFrame:
 
 def cleanse_vaccine_events_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the reports that no earlier call took through the cleansing; return all output so far."""
-    folder = _stream_folder(spark, "cleanse_vaccine_events", root)
+    folder = _stream_folder(spark, "cleanse_vaccine_events", root, "vax_reports")
     source = reports_stream.report_stream(spark, table_glob(root, "vax_reports"))
     reports_stream.cleanse_stream(source, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/output")
@@ -436,15 +455,27 @@ def cleanse_vaccine_events_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def cases_by_date_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the reports that no earlier call took into the daily counts table; return the table."""
-    folder = _stream_folder(spark, "cases_by_date", root)
-    layers = _layers(spark, jobs.VACCINE_LAYERS)
-    create_namespace(spark, layers.warehouse, layers.location)
-    table = f"`{layers.warehouse}`.`cases_by_date_stream_{_source_name(root)}`"
+    folder = _stream_folder(spark, "cases_by_date", root, "vax_reports")
+    table = _stream_table(spark, folder, "date date, cases bigint, deaths bigint, recovered bigint")
     source = reports_stream.report_stream(spark, table_glob(root, "vax_reports"))
-    reports_stream.cases_by_date_stream(source, table, f"{folder}/checkpoint").awaitTermination()
-    # The stream writes through its own session; drop this session's cached file listing.
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return _finish(spark, reports_stream.cases_by_date_stream(source, table, f"{folder}/checkpoint"), table)
+
+
+def drug_case_register_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the report versions that no earlier call took into the register of cases; return the register."""
+    folder = _stream_folder(spark, "drug_case_register", root, "drug_demo")
+    columns = "caseid bigint, primaryid bigint, caseversion bigint, event_dt_num date, sex string, occr_country string"
+    table = _stream_table(spark, folder, f"{columns}, versions bigint, first_received date, last_received date")
+    source = cases_stream.version_stream(spark, table_glob(root, "drug_demo"))
+    return _finish(spark, cases_stream.case_register_stream(source, table, f"{folder}/checkpoint"), table)
+
+
+def death_clusters_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the reports that no earlier call took into the runs of deaths; return all runs."""
+    folder = _stream_folder(spark, "death_clusters", root, "vax_reports")
+    table = _stream_table(spark, folder, "state string, first_onset date, last_onset date, deaths bigint")
+    source = reports_stream.report_stream(spark, table_glob(root, "vax_reports"))
+    return _finish(spark, cases_stream.death_runs_stream(source, table, f"{folder}/checkpoint"), table)
 
 
 # Signal screens.

@@ -45,6 +45,14 @@ def replace_table(df: DataFrame, name: str, bucket_by: str | None = None, bucket
     return spark.table(name)
 
 
+def attach_table(spark: SparkSession, name: str, ddl: str) -> None:
+    """Make table ``name`` known to this catalog if it is not, with the rows that its folder holds already."""
+    if not spark.catalog.tableExists(name):
+        namespace, short = name.replace("`", "").split(".")
+        folder = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{folder}/{short}'")
+
+
 def write_beside(df: DataFrame, name: str) -> str:
     """Write ``df`` into the spare folder of table ``name`` and return that folder.
 
