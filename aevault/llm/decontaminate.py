@@ -3,7 +3,8 @@
 Items are partitioned by their number of words. For each partition, documents are seen as
 overlapping passages little longer than its items, so that an item inside a document of
 any length makes up much of some passage. A passage and an item that share the smallest
-shingle under any of the hash functions are compared exactly.
+shingle under any of the hash functions are compared exactly. An item of few words has too
+few shingles for that; its whole word sequence is looked up instead.
 """
 
 from __future__ import annotations
@@ -33,13 +34,36 @@ def _marks(least: np.ndarray, function: int, partition: int) -> np.ndarray:
     return mix(least + U64(function + 64 * partition)).view(np.int64)
 
 
+def _sequences(hashes: np.ndarray, first: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key for the ``words`` words from each word on, and whether they lie within one text."""
+    found, inside = windows(hashes, first, words)
+    return mix(found + U64(words)), inside
+
+
+def _copies(key: int, words: int, size: int) -> list[int]:
+    """As many numbers as a sequence of so many words has shingles, at least one."""
+    return [key ^ i for i in range(max(1, words - size + 1))]
+
+
+def _short_items(keys: np.ndarray, inside: np.ndarray, ids: np.ndarray, words: int, size: int, table: np.ndarray, shift: int) -> list[dict]:
+    """Each text and word sequence in it that may be an item."""
+    place = keys >> U64(shift)
+    hit = np.flatnonzero(inside & ((table[place >> U64(5)] >> (place & U64(31)).astype(np.uint32)) & 1).astype(bool))
+    found = set(zip(ids[hit].tolist(), keys[hit].view(np.int64).tolist()))
+    return [{"id": i, "marks": [key], "held": _copies(key, words, size)} for i, key in found]
+
+
 def _items(items: DataFrame, id: str, text: str, size: int) -> DataFrame:
     def read(batches):
         for table in slices(batches):
             words = split(table["text"], lower=True)
-            grams, inside = windows(fingerprints(words), words.first, size)
+            hashes = fingerprints(words)
+            grams, inside = windows(hashes, words.first, size)
             rows = []
             for i, a, b in zip(table["id"].to_pylist(), words.first[:-1], words.first[1:]):
+                if 0 < b - a <= size + 1:
+                    key = int(_sequences(hashes[a:b], np.array([0, b - a]), int(b - a))[0][:1].view(np.int64)[0])
+                    rows.append({"item": i, "partition": int(a - b), "marks": [key], "wanted": _copies(key, int(b - a), size)})
                 own = np.unique(grams[a:b][inside[a:b]])
                 if len(own):
                     part = partition_words(int(b - a))
@@ -64,8 +88,9 @@ def find_items(
 
     Words are compared in lower case (A-Z). Returns ``id``, ``item_id``, ``n_shingles`` of
     the item and ``n_found``, the most that one passage of the document holds; one row per
-    pair. Items of fewer than ``size`` words, and rows with a null id or text on either
-    side, match nothing. Rows that share an id count as one document or item.
+    pair. An item of fewer words has one shingle, its whole word sequence, so leave out
+    items that are common words. Rows with a null id or text on either side, and items without
+    words, match nothing. Rows that share an id count as one document or item.
     """
     signed = _items(items, item_id, text, size)
     # A filter of fixed size keeps back most passages; whatever passes it is joined.
@@ -81,12 +106,16 @@ def find_items(
     def search(batches):
         for rows in slices(batches):
             words = split(rows["text"], lower=True)
-            grams, inside = windows(fingerprints(words), words.first, size)
+            hashes = fingerprints(words)
+            grams, inside = windows(hashes, words.first, size)
             ids = np.asarray(rows["id"])[words.text_of]
             last = np.repeat(words.first[1:], np.diff(words.first))
             scaled = np.where(inside, grams, U64(2**64 - 1))
             out: list[dict] = []
             for partition in partitions:
+                if partition < 0:
+                    out += _short_items(*_sequences(hashes, words.first, -partition), ids, -partition, size, passes.value, shift)
+                    continue
                 out += _passages(scaled, inside, words.first, ids, last, partition, passes.value, shift)
             yield from pa.Table.from_pylist(out, pa.schema([("id", pa.int64()), ("marks", pa.list_(pa.int64())), ("held", pa.list_(pa.int64()))])).to_batches()
 

@@ -163,7 +163,7 @@ def test_any_span_of_a_grammar_can_be_read():
 def test_test_items_are_found_inside_documents(spark):
     items = spark.createDataFrame([(1, _ITEM.upper()), (2, _text(30)), (3, "one two"), (4, None), (None, _ITEM)], "item_id long, text string")
     found = decontaminate.find_items(_documents(spark), items).collect()
-    assert [tuple(r) for r in found] == [(5, 1, 16, 16)]
+    assert sorted(tuple(r) for r in found) == [(5, 1, 16, 16), (9, 3, 1, 1), (10, 3, 1, 1)]
     assert decontaminate.find_items(_documents(spark), items.limit(0)).count() == 0
 
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aevault.llm import blocks, bpe, collocations, middle, urls
+from aevault.llm import blocks, bpe, collocations, decontaminate, middle, urls
 
 _RANDOM = random.Random(11)
 
@@ -164,3 +164,19 @@ def test_pieces_of_a_large_group_are_spread_by_all_keys(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert re.search(r"hashpartitioning\(g#\d+L?, piece#\d+L?", plan)
+
+
+def test_short_items_are_found_by_their_whole_word_sequence(spark):
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(_RANDOM.choices(words, k=n)) for n in (3, 30, 200, 2000)] + [None, ""]
+    long = texts[3].split()
+    items = [" ".join(long[i : i + n]).upper() for n in range(1, 7) for i in _RANDOM.sample(range(1900), 20)] + ["w1 unseen", "", None]
+    found = decontaminate.find_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    )
+    got = {(r.doc_id, r.item_id): (r.n_shingles, r.n_found) for r in found.collect()}
+    want = {
+        (d, i): (2, 2) if len(item.split()) == 6 else (1, 1)
+        for d, text in enumerate(texts) for i, item in enumerate(items) if text and item and f" {item.lower()} " in f" {text} "
+    }
+    assert got == want
