@@ -32,7 +32,7 @@ from aevault.llm.text import U64, fingerprints, split
 from aevault.session import ensure_checkpoint_dir
 
 _BUCKETS = 20
-SHARD = "part int, shard long, n_ids long, first_symbol int, docs binary, lengths binary, rules binary, expansions binary, symbols binary"
+SHARD = "part int, inside long, n_ids long, first_symbol int, docs binary, lengths binary, rules binary, expansions binary, symbols binary"
 
 
 def _bucket(pairs: np.ndarray) -> np.ndarray:
@@ -201,16 +201,18 @@ def write_token_shards(df: DataFrame, tokenizer: str, folder: str, id: str = "do
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id").withColumn("part", F.spark_partition_id())
 
     def pack(batches):
-        for number, table in enumerate(slices(batches, limit=shard_bytes)):
+        before = 0
+        for table in slices(batches, limit=shard_bytes):
             found, first = load(tokenizer).encode(table["text"])
             ids = np.insert(found, first[1:], end)
+            inside, before = before, before + len(ids)
             grammar = Grammar.compress(ids, end)
             docs = [x if x is not None else -(1 << 63) for x in table["id"].to_pylist()]
             yield pa.RecordBatch.from_pylist(
                 [
                     {
                         "part": table["part"][0].as_py(),
-                        "shard": number,
+                        "inside": inside,
                         "n_ids": len(ids),
                         "first_symbol": grammar.first_symbol,
                         "docs": np.array(docs, np.int64).tobytes(),
@@ -227,7 +229,7 @@ def write_token_shards(df: DataFrame, tokenizer: str, folder: str, id: str = "do
 
 
 _SHARD_SCHEMA = pa.schema(
-    [("part", pa.int32()), ("shard", pa.int64()), ("n_ids", pa.int64()), ("first_symbol", pa.int32())]
+    [("part", pa.int32()), ("inside", pa.int64()), ("n_ids", pa.int64()), ("first_symbol", pa.int32())]
     + [(c, pa.binary()) for c in ("docs", "lengths", "rules", "expansions", "symbols")]
 )
 
@@ -235,11 +237,8 @@ _SHARD_SCHEMA = pa.schema(
 def read_token_shards(spark: SparkSession, folder: str, id: str = "doc_id") -> DataFrame:
     """Documents of written shards: ``id``, ``start`` (ids of all documents before), ``ids``."""
     shards = spark.read.parquet(folder)
-    sizes = shards.select("part", "shard", "n_ids")
-    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n"))
+    parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    inside = F.sum("n_ids").over(Window.partitionBy("part").orderBy("shard")) - F.col("n_ids")
-    starts = sizes.withColumn("inside", inside).join(before, "part").select("part", "shard", (F.col("before") + F.col("inside")).alias("start"))
 
     def unpack(batches):
         for batch in batches:
@@ -256,13 +255,13 @@ def read_token_shards(spark: SparkSession, folder: str, id: str = "doc_id") -> D
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(docs, mask=docs == -(1 << 63)),
-                        pa.array(ends[:-1] + get["start"], pa.int64()),
+                        pa.array(ends[:-1] + get["before"] + get["inside"], pa.int64()),
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grammar.read(), pa.int32())),
                     ],
                     ["id", "start", "ids"],
                 )
 
-    found = shards.join(F.broadcast(starts), ["part", "shard"]).mapInArrow(unpack, "id long, start long, ids array<int>")
+    found = shards.join(F.broadcast(before), "part").mapInArrow(unpack, "id long, start long, ids array<int>")
     return found.withColumnRenamed("id", id)
 
 
