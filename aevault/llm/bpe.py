@@ -32,7 +32,7 @@ _SAFE_CUT = re.compile(rb"(?<=[A-Za-z]) (?=[A-Za-z])")
 # White space on which the backtracking of tiktoken's pattern could run out of stack.
 _LONG_BLANK = re.compile(r"\s{1000}")
 # Bytes of chunks and their tokens that one worker keeps.
-_KEPT_BYTES = 32 << 20
+_KEPT_BYTES = 8 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -70,11 +70,15 @@ class ByteBpe:
     def _keep(self, size: int) -> None:
         """Make room for ``size`` bytes more; the tables start anew when they are full."""
         if self.kept + size > _KEPT_BYTES:
-            self.chunks.clear()
-            self.joins.clear()
-            self.kept = 0
+            self.forget()
         self.kept += size + 300
 
+    def forget(self) -> None:
+        """Drop the tokens of all chunks met so far."""
+        self.chunks.clear()
+        self.joins.clear()
+        self.kept = 0
+
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """Places where the hash of the four bytes before ends a chunk, between characters."""
         if len(data) < 5:
@@ -157,6 +161,7 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
             flat = np.concatenate(found) if found else np.zeros(0, np.int32)
             ends = np.cumsum([0, *map(len, found)])
             yield from table.append_column(ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))).to_batches()
+        load(tokenizer).forget()
 
     return df.mapInArrow(add, df.withColumn(ids, F.array(F.lit(0))).schema)
 

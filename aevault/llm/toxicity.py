@@ -14,7 +14,7 @@ from aevault.llm.text import LOWER, U64, utf8
 
 _BITS = 18
 _LENGTHS = (4, 5)
-_SLICE = 1 << 20
+_SLICE = 1 << 19
 _SAMPLE_PARTS = 16
 
 
