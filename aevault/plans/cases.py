@@ -22,12 +22,11 @@ UNKNOWN_INDICATION = "Product used for unknown indication"
 OUTCOMES = {"deaths": "DE", "hospitalizations": "HO", "life_threats": "LT", "disabilities": "DS"}
 
 
-def duplicate_cases(demo: DataFrame, lines: DataFrame, reactions: DataFrame) -> DataFrame:
-    """Pairs of cases that probably report one event under different case ids.
+def matchable_cases(demo: DataFrame, lines: DataFrame, reactions: DataFrame) -> DataFrame:
+    """Cases with a known event date, age, sex and country, once per suspected ingredient and reaction.
 
-    The two agree in event date, age, age unit, sex and country, none of them null, and
-    share a suspected ingredient and a reaction. A date without a day and a sex other than
-    F or M match nothing. Returns ``case_a, case_b, shared_ingredients, shared_reactions``.
+    Two cases probably report one event if they are equal in ``MATCH_COLUMNS``, ``ingredient``
+    and ``reaction`` of any of these rows.
     """
     known = (F.col("event_dt") >= 10_000_000) & F.col("sex").isin("F", "M")
     cases = latest_rows(demo, ["caseid", "primaryid", *MATCH_COLUMNS]).where(known).dropna(subset=list(MATCH_COLUMNS))
@@ -35,8 +34,17 @@ def duplicate_cases(demo: DataFrame, lines: DataFrame, reactions: DataFrame) ->
     suspects = suspects.groupBy("primaryid").agg(F.collect_set("prod_ai").alias("ingredients"))
     terms = reactions.where(F.col("pt").isNotNull()).groupBy("primaryid").agg(F.collect_set("pt").alias("reactions"))
     rows = cases.join(suspects, "primaryid").join(terms, "primaryid").drop("primaryid")
-    # Cases meet only in groups that share an ingredient and a reaction besides the columns above.
-    rows = rows.withColumn("ingredient", F.explode("ingredients")).withColumn("reaction", F.explode("reactions"))
+    return rows.withColumn("ingredient", F.explode("ingredients")).withColumn("reaction", F.explode("reactions"))
+
+
+def duplicate_cases(demo: DataFrame, lines: DataFrame, reactions: DataFrame) -> DataFrame:
+    """Pairs of cases that probably report one event under different case ids.
+
+    The two agree in event date, age, age unit, sex and country, none of them null, and
+    share a suspected ingredient and a reaction. A date without a day and a sex other than
+    F or M match nothing. Returns ``case_a, case_b, shared_ingredients, shared_reactions``.
+    """
+    rows = matchable_cases(demo, lines, reactions)
     pairs = pairs_within(rows, [*MATCH_COLUMNS, "ingredient", "reaction"], "caseid")
     ingredients, terms = (F.array_intersect(f"a.{c}", f"b.{c}") for c in ("ingredients", "reactions"))
     # A pair that meets in several groups counts in the first of them.
@@ -144,12 +152,12 @@ def safety_profile(demo: DataFrame, lines: DataFrame, reactions: DataFrame, outc
 
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the analyses above.
 
-_LATEST_SQL = """(
+LATEST_SQL = """(
   SELECT * FROM drug_demo
   QUALIFY row_number() OVER (PARTITION BY caseid ORDER BY caseversion DESC, fda_dt_num DESC, primaryid DESC) = 1)"""
 
 DUPLICATE_CASES_SQL = f"""
-WITH latest AS {_LATEST_SQL},
+WITH latest AS {LATEST_SQL},
 pairs AS (
   SELECT a.caseid AS case_a, b.caseid AS case_b, a.primaryid AS pa, b.primaryid AS pb
   FROM latest a JOIN latest b ON a.event_dt = b.event_dt AND a.age = b.age AND a.age_cod = b.age_cod
@@ -163,7 +171,7 @@ SELECT case_a, case_b, i.n AS shared_ingredients, t.n AS shared_reactions FROM i
 """
 
 INTERACTION_SIGNAL_SQL = f"""
-WITH latest AS {_LATEST_SQL},
+WITH latest AS {LATEST_SQL},
 i AS (SELECT DISTINCT primaryid, prod_ai AS x FROM drug_lines SEMI JOIN latest USING (primaryid) WHERE prod_ai IS NOT NULL),
 r AS (SELECT DISTINCT primaryid, pt AS reaction FROM drug_reactions SEMI JOIN latest USING (primaryid)),
 joint AS (SELECT a.primaryid, a.x AS ingredient_a, b.x AS ingredient_b FROM i a JOIN i b ON a.primaryid = b.primaryid AND a.x < b.x),
@@ -204,7 +212,7 @@ SELECT drugname, count(*) AS rows, standard_name, ingredient FROM l LEFT JOIN be
 """
 
 SAFETY_PROFILE_SQL = f"""
-WITH latest AS {_LATEST_SQL},
+WITH latest AS {LATEST_SQL},
 rows AS (
   SELECT primaryid, drug_seq, coalesce(prod_ai, 'UNKNOWN') AS ingredient
   FROM drug_lines SEMI JOIN latest USING (primaryid) WHERE role_cod IN ('PS', 'SS')),

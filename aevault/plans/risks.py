@@ -6,12 +6,17 @@ count. Text compares exactly.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aevault.functions.ages import round_half_away
 from aevault.operators.asof import join_latest_before
 from aevault.plans.vaccine import typed_column
+from aevault.session import ensure_checkpoint_dir
 
 # Text that stands for no current illness.
 NO_ILLNESS = ("", "none", "n/a")
@@ -59,6 +64,43 @@ def death_risk_factors(reports: DataFrame, doses: DataFrame) -> DataFrame:
     return found.crossJoin(F.broadcast(total)).select("factor", "value", "reports", "deaths", share.alias("death_share"), risk.alias("relative_risk"))
 
 
+def adjusted_death_risk(reports: DataFrame, doses: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """Odds ratios of death for age, sex, illness and each vaccine type, the others held equal.
+
+    A logistic regression over the reports with an age and a sex of F or M; half the sum of
+    the squared coefficients is added to its loss, so rare vaccine types stay near 1. Equal
+    reports are fitted as one with a weight. Returns ``factor, value, reports, odds_ratio``;
+    no rows if none or all of the reports are fatal.
+    """
+    people = reports.where(F.col("sex").isin("F", "M") & F.col("age_yrs").isNotNull())
+    given = doses.groupBy("vaers_id").agg(F.array_sort(F.collect_set("vax_type")).alias("types"))
+    rows = people.select(
+        "vaers_id", _died().cast("double").alias("died"), (round_half_away("age_yrs") / 10).cast("double").alias("age"),
+        (F.col("sex") == "M").cast("double").alias("male"), has_illness().cast("double").alias("ill"),
+    ).join(given, "vaers_id", "left").withColumn("types", F.coalesce("types", F.array().cast("array<string>")))
+    ensure_checkpoint_dir(reports.sparkSession)
+    kinds = rows.groupBy("died", "age", "male", "ill", "types").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total, deaths = kinds.agg(F.sum("n"), F.sum(F.col("n") * F.col("died"))).first()
+    names = [("age", "10 years"), ("sex", "M"), ("illness", "Y")]
+    ddl = "factor string, value string, odds_ratio double"
+    found = []
+    if total and 0 < deaths < total:
+        inputs = ["age", "male", "ill"]
+        if kinds.where(F.size("types") > 0).limit(1).count():
+            counter = CountVectorizer(inputCol="types", outputCol="given", binary=True, vocabSize=2**31 - 1).fit(kinds)
+            kinds, inputs = counter.transform(kinds), [*inputs, "given"]
+            names += [("vax_type", t) for t in counter.vocabulary]
+        rows_in = VectorAssembler(inputCols=inputs, outputCol="features").transform(kinds)
+        # The loss is a mean over reports, so the penalty is divided by their number too.
+        fit = LogisticRegression(labelCol="died", weightCol="n", regParam=1 / total, standardization=False, tol=tolerance, maxIter=1000).fit(rows_in)
+        found = [(*name, math.exp(c)) for name, c in zip(names, fit.coefficients.toArray().tolist())]
+    own = _factors(**{f: F.when(F.col(c) > 0, v) for (f, v), c in zip(names, ("age", "male", "ill"))})
+    counted = kinds.select("n", own).unionByName(kinds.select("n", F.lit("vax_type").alias("factor"), F.explode("types").alias("value")))
+    counted = counted.groupBy("factor", "value").agg(F.sum("n").alias("reports"))
+    odds = reports.sparkSession.createDataFrame(found, ddl)
+    return odds.join(counted, ["factor", "value"], "left").select("factor", "value", F.coalesce("reports", F.lit(0)).alias("reports"), "odds_ratio")
+
+
 def match_death_controls(reports: DataFrame, doses: DataFrame) -> DataFrame:
     """Each fatal report and vaccine type with a comparable survivor, for a matched case-control study.
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from aevault import schemas
 from aevault.session import ensure_checkpoint_dir, shared_dir
 from aevault.sources.sinks import run_id
-from aevault.plans import cases, cross, drug, jobs, listings, profiles, reports, risks, signals, vaccine, views
+from aevault.plans import cases, cross, drug, histories, jobs, listings, profiles, reports, risks, signals, vaccine, views
 from aevault.sources.raw import drug_tables, read_raw, table_glob, vaccine_tables
-from aevault.sources.sinks import attach_table, create_namespace
+from aevault.sources.sinks import attach_table, create_namespace, replace_table, snapshot
 from aevault.streaming import cases_stream, reports_stream
 
 
@@ -241,6 +241,11 @@ def death_risk_factors(spark: SparkSession, root: str) -> DataFrame:
     return risks.death_risk_factors(v.reports, v.doses)
 
 
+def adjusted_death_risk(spark: SparkSession, root: str) -> DataFrame:
+    v = vaccine_tables(spark, root)
+    return risks.adjusted_death_risk(v.reports, v.doses)
+
+
 def match_death_controls(spark: SparkSession, root: str) -> DataFrame:
     v = vaccine_tables(spark, root)
     return risks.match_death_controls(v.reports, v.doses)
@@ -277,6 +282,36 @@ def drug_safety_profile(spark: SparkSession, root: str) -> DataFrame:
     return cases.safety_profile(d.demo, d.lines, d.reactions, d.outcomes, d.indications)
 
 
+def drug_followup_changes(spark: SparkSession, root: str) -> DataFrame:
+    d = drug_tables(spark, root)
+    return histories.followup_changes(d.demo, d.lines, d.reactions, d.outcomes)
+
+
+def rechallenge_evidence(spark: SparkSession, root: str) -> DataFrame:
+    d = drug_tables(spark, root)
+    return histories.rechallenge_evidence(d.demo, d.lines, d.reactions)
+
+
+def drug_case_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write each case as a line of JSON text in a folder of this run; return the documents read back."""
+    d = drug_tables(spark, root)
+    files = histories.case_files(d.demo, d.lines, d.reactions, d.outcomes, d.indications)
+    path = snapshot(files, _run_folder(spark, "case_files"), "cases", "latest")
+    return spark.read.schema(files.schema).json(path)
+
+
+def deduplicate_drug_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five report tables with one case version per event; return the event of each case."""
+    d = drug_tables(spark, root)
+    layers = _layers(spark, jobs.DRUG_LAYERS)
+    namespace = create_namespace(spark, "faers_events", layers.location)
+    events = replace_table(histories.same_events(d.demo, d.lines, d.reactions), f"`{namespace}`.`case_events`")
+    kept = replace_table(histories.one_version_per_event(d.demo, events), f"`{namespace}`.`kept_versions`")
+    for name, table in _raw(spark, root, *[t for t in schemas.RAW_TABLES if t.startswith("drug_")]).items():
+        replace_table(table.join(kept, "primaryid", "left_semi").select(*table.columns), f"`{namespace}`.`{name}`")
+    return events
+
+
 # Cross-dataset comparisons.
 
 def _cross_inputs(spark: SparkSession, root: str):

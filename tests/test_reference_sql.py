@@ -11,7 +11,7 @@ import os
 import pytest
 
 from aevault import runs
-from aevault.plans import cases, cross, drug, listings, profiles, reports, risks, signals, vaccine
+from aevault.plans import cases, cross, drug, histories, listings, profiles, reports, risks, signals, vaccine
 from tests.conftest import duck_views
 from tests.helpers import bag, rows_of
 
@@ -79,6 +79,9 @@ CASES = {
     "drug_interaction_signal": cases.INTERACTION_SIGNAL_SQL,
     "match_drug_names": cases.MATCH_NAMES_SQL,
     "drug_safety_profile": cases.SAFETY_PROFILE_SQL,
+    "drug_followup_changes": histories.FOLLOWUP_CHANGES_SQL,
+    "rechallenge_evidence": histories.RECHALLENGE_EVIDENCE_SQL,
+    "deduplicate_drug_cases": histories.SAME_EVENTS_SQL,
     "death_risk_factors": risks.DEATH_RISK_FACTORS_SQL,
     "match_death_controls": risks.MATCH_DEATH_CONTROLS_SQL,
     "lot_report_clusters": risks.LOT_REPORT_CLUSTERS_SQL,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aevault.operators.asof import join_latest_before
@@ -99,3 +101,28 @@ def test_no_rows_give_no_rows(spark):
     for screen in (risks.death_risk_factors, risks.match_death_controls, risks.lot_report_clusters, risks.time_sketches):
         assert screen(reports, doses).count() == 0
     assert reports.select(F.count(risks.has_illness())).first()[0] == 0
+
+
+def test_adjusted_risk_minimizes_the_penalized_loss(spark):
+    draw = random.Random(4)
+    rows = [{"vaers_id": i, "sex": draw.choice("FMU"), "age_yrs": draw.choice([None, 2.0, 35.5, 71.0]), "cur_ill": draw.choice([None, "Flu"])} for i in range(300)]
+    rows = [{**r, "died": "Y" if draw.random() < (0.6 if r["sex"] == "M" else 0.2) else None} for r in rows]
+    given = [(r["vaers_id"], t, None) for r in rows for t in draw.choices(["FLU4", "HEP", "RV5"], k=draw.randrange(3))]
+    found = {(r.factor, r.value): (r.reports, r.odds_ratio) for r in risks.adjusted_death_risk(_reports(spark, rows), _doses(spark, given)).collect()}
+    names = [("age", "10 years"), ("sex", "M"), ("illness", "Y"), ("vax_type", "FLU4"), ("vax_type", "HEP"), ("vax_type", "RV5")]
+    used = [r for r in rows if r["sex"] != "U" and r["age_yrs"] is not None]
+    types = {(i, t) for i, t, _ in given}
+    x = np.array([[1, int(r["age_yrs"] + 0.5) / 10, r["sex"] == "M", r["cur_ill"] == "Flu", *[(r["vaers_id"], t) in types for _, t in names[3:]]] for r in used], float)
+    y = np.array([r["died"] == "Y" for r in used], float)
+    w, penalty = np.zeros(7), np.diag([0.0] + [1.0] * 6)
+    for _ in range(30):  # Newton's method
+        p = 1 / (1 + np.exp(-x @ w))
+        w -= np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + penalty, x.T @ (p - y) + penalty @ w)
+    assert found.keys() == set(names)
+    for i, name in enumerate(names, 1):
+        assert found[name] == (int((x[:, i] > 0).sum()), pytest.approx(np.exp(w[i]), rel=1e-6))
+
+
+def test_adjusted_risk_needs_both_outcomes(spark):
+    for died in ("Y", None):
+        assert risks.adjusted_death_risk(_reports(spark, [{"vaers_id": 1, "died": died}]), _doses(spark, [])).count() == 0
