@@ -1,11 +1,12 @@
 """Near copies among vectors, found through an inverted multi-index.
 
 Vectors are scaled to length 1 and cut into halves; each half has its own codebook, and
-the pairs of codewords form a grid of cells. A search goes through the codewords of both
-halves in the order of the least distance at which their cells can hold a vector, and
-visits the cells whose two distances stay within the search radius together. Every vector
-beyond a cell visited is too far away, so nothing is missed. What the visited cells hold
-is compared exactly.
+the pairs of codewords form a grid of cells that grows with the table. A search goes
+through the codewords of both halves in the order of the least distance at which their
+cells can hold a vector, and visits the cells whose two distances stay within a search
+radius together. The radius is measured on a sample: within it lie the cells of the wanted
+share of partners that are only just similar enough. What the visited cells hold is
+compared exactly.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from aevault.llm.blocks import checkpointed, spread_groups
 from aevault.llm.components import connected_components
 
 
+_CHUNK = 1024  # vectors compared with all codewords at a time
+
+
 def codebook(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
     """``size`` or fewer codewords of the points by k-means, from evenly spread starting points."""
     points = np.unique(points, axis=0)
     words = points[np.linspace(0, len(points) - 1, min(size, len(points))).astype(int)]
     for _ in range(rounds):
-        nearest = _distances(points, words).argmin(1)
+        nearest = np.concatenate([_distances(points[i : i + _CHUNK], words).argmin(1) for i in range(0, len(points), _CHUNK)])
         counts = np.bincount(nearest, minlength=len(words))
         sums = np.stack([np.bincount(nearest, weights=column, minlength=len(words)) for column in points.T], axis=1)
         words = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], words)
@@ -59,6 +63,28 @@ def visits(points: np.ndarray, books: tuple[np.ndarray, np.ndarray], radius2: fl
     return home1 * len(books[1]) + home2, cells
 
 
+def search_radius(points: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float, recall: float) -> float:
+    """The squared radius within which searches visit the cells of the share ``recall`` of partners.
+
+    Each point gets a made-up partner in a random direction with a cosine of exactly
+    ``cosine``. With a recall of 1 the radius is the distance of such partners: nothing within
+    it can lie in a cell that is not visited.
+    """
+    if recall >= 1:
+        return 2 * (1 - cosine) + 1e-9
+    points, half = np.unique(points, axis=0), points.shape[1] // 2
+    away = np.random.default_rng(0).standard_normal(points.shape)
+    away -= (away * points).sum(1, keepdims=True) * points
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    partners = cosine * points + np.sqrt(1 - cosine**2) * away
+    needed = []
+    for i in range(0, len(points), _CHUNK):
+        own, other = points[i : i + _CHUNK], partners[i : i + _CHUNK]
+        reach = [(_reach(own[:, a:b], book)[1], _reach(other[:, a:b], book)[0]) for a, b, book in ((0, half, books[0]), (half, None, books[1]))]
+        needed.append(sum(distance[np.arange(len(own)), home] for distance, home in reach))
+    return float(np.quantile(np.concatenate(needed), recall)) + 1e-9
+
+
 def _unit(raw: list[bytes]) -> np.ndarray:
     found = np.stack([np.frombuffer(r, np.float64) for r in raw])
     return found / np.linalg.norm(found / np.abs(found).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(found).max(1, keepdims=True)
@@ -91,8 +117,9 @@ def link_near_vectors(
     vector: str = "embedding",
     label: str = "label",
     cosine: float = 0.98,
-    codewords: int = 16,
-    sample: int = 8192,
+    recall: float = 0.999,
+    cell_mean: int = 32,
+    most_codewords: int = 2048,
     cell_vectors: int = 1024,
 ) -> DataFrame:
     """Group vectors of equal label whose cosine is at least ``cosine``.
@@ -100,9 +127,14 @@ def link_near_vectors(
     Returns one row per row of ``df``: ``id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id that links lead to) and ``kept`` (the row has that id).
     Vectors that are null, empty, zero or not finite throughout, and those without an id or a
-    label, link with nothing. Vectors of different lengths are never alike. The codebooks are
-    fitted to at most about ``sample`` vectors; the result does not depend on them. Equal
-    vectors are compared once for all.
+    label, link with nothing. Vectors of different lengths are never alike. Equal vectors are
+    compared once for all; rows that repeat an id with another vector are one node of the links.
+
+    Every pair linked has the cosine asked for. Of the pairs that only just have it, each
+    search misses about 1 - ``recall``, and fewer of closer ones; a pair that one of its two
+    searches finds still joins their groups. ``recall=1`` finds all pairs at a much higher cost.
+    There are enough codewords for about ``cell_mean`` vectors a cell, at most ``most_codewords``
+    per half, fitted to a sample of about 32 vectors a codeword, at least 8,192.
     """
     rows = df.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.col(label).cast("string").alias("label"))
     size = F.aggregate("vector", F.lit(0.0), lambda s, x: F.greatest(s, F.abs(x)))
@@ -115,13 +147,14 @@ def link_near_vectors(
     kinds = checkpointed(kinds)
     # Two different vectors may have the same smallest id; the name tells them apart.
     total = kinds.count()
-    share = min(1.0, sample / max(1, total))
+    codewords = min(most_codewords, max(16, int(np.ceil(np.sqrt(total / cell_mean)))))
+    share = min(1.0, max(8192, 32 * codewords) / max(1, total))
     chosen = kinds.where(F.pmod(F.xxhash64("name"), F.lit(1 << 30)) <= int(share * (1 << 30))).select("vector", "length").collect()
-    books = {}
+    books, radius = {}, {}
     for length in {r["length"] for r in chosen}:
         points = _unit([np.array(r["vector"], np.float64).tobytes() for r in chosen if r["length"] == length])
         books[length] = (codebook(points[:, : length // 2], codewords), codebook(points[:, length // 2 :], codewords))
-    radius2 = 2 * (1 - cosine) + 1e-9
+        radius[length] = search_radius(points, books[length], cosine, recall)
 
     def place(batches):
         for batch in batches:
@@ -130,7 +163,9 @@ def link_near_vectors(
                 own = batch.filter(pa.array(lengths == length))
                 raw = [np.array(v, np.float64).tobytes() for v in own["vector"].to_pylist()]
                 pair = books.get(int(length), (np.zeros((1, length // 2)), np.zeros((1, length - length // 2))))
-                home, cells = visits(_unit(raw), pair, radius2)
+                points = _unit(raw)
+                found = [visits(points[i : i + _CHUNK], pair, radius.get(int(length), 0.0)) for i in range(0, len(points), _CHUNK)]
+                home, cells = np.concatenate([h for h, _ in found]), [c for _, some in found for c in some]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "id": own["id"],

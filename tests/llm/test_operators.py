@@ -233,6 +233,33 @@ def test_vector_links_equal_those_of_all_pairs(spark):
     assert near
 
 
+@pytest.mark.parametrize("recall", [0.999, 1.0])
+def test_searches_of_a_fine_grid_find_the_links_that_comparing_all_pairs_finds(spark, recall):
+    rng = np.random.default_rng(2)
+    points = np.repeat(rng.normal(size=(500, 32)), 4, axis=0) + rng.normal(size=(2000, 32)) * 0.1
+    rows = [(i, p.tolist(), "a") for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    found = {r.vec_id: r.n_links for r in vectors.link_near_vectors(df, recall=recall, cell_mean=1).collect()}
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    want = (points @ points.T >= 0.98).sum(1) - 1
+    assert want.sum() > 1000
+    assert all(found[i] <= n for i, n in enumerate(want))
+    assert sum(found.values()) >= (0.99 if recall < 1 else 1) * want.sum()
+
+
+def test_the_share_of_vectors_compared_falls_as_the_grid_grows():
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(4000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    shares = []
+    for size in (8, 32, 128):
+        books = vectors.codebook(points[:, :16], size), vectors.codebook(points[:, 16:], size)
+        home, cells = vectors.visits(points, books, vectors.search_radius(points, books, 0.98, 0.999))
+        held = np.bincount(home, minlength=size * size)
+        shares.append(np.mean([held[c].sum() for c in cells]) / len(points))
+    assert shares[0] > 2 * shares[1] > 4 * shares[2]
+
+
 @pytest.mark.parametrize("work", [jaccard.link_similar_texts, passages.drop_repeated_passages, lines.drop_repeated_lines, lambda d: scoring.score_texts(d, F.lit(True))])
 def test_empty_tables_give_empty_results(spark, work):
     assert work(_documents(spark).limit(0)).count() == 0
