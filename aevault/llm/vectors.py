@@ -21,6 +21,7 @@ from aevault.llm.components import connected_components
 
 
 _CHUNK = 1024  # vectors compared with all codewords at a time
+_PARTNERS = 20_000  # partners that a recall is measured on
 
 
 def codebook(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
@@ -66,13 +67,14 @@ def visits(points: np.ndarray, books: tuple[np.ndarray, np.ndarray], radius2: fl
 def search_radius(points: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float, recall: float) -> float:
     """The squared radius within which searches visit the cells of the share ``recall`` of partners.
 
-    Each point gets a made-up partner in a random direction with a cosine of exactly
-    ``cosine``. With a recall of 1 the radius is the distance of such partners: nothing within
+    Each point gets made-up partners in random directions with a cosine of exactly
+    ``cosine``, at least ``_PARTNERS`` in all. With a recall of 1 the radius is the distance of such partners: nothing within
     it can lie in a cell that is not visited.
     """
     if recall >= 1:
         return 2 * (1 - cosine) + 1e-9
     points, half = np.unique(points, axis=0), points.shape[1] // 2
+    points = np.repeat(points, -(-_PARTNERS // len(points)), axis=0)
     away = np.random.default_rng(0).standard_normal(points.shape)
     away -= (away * points).sum(1, keepdims=True) * points
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
@@ -117,7 +119,7 @@ def link_near_vectors(
     vector: str = "embedding",
     label: str = "label",
     cosine: float = 0.98,
-    recall: float = 0.999,
+    recall: float = 1.0,
     cell_mean: int = 32,
     most_codewords: int = 2048,
     cell_vectors: int = 1024,
@@ -130,9 +132,10 @@ def link_near_vectors(
     label, link with nothing. Vectors of different lengths are never alike. Equal vectors are
     compared once for all; rows that repeat an id with another vector are one node of the links.
 
-    Every pair linked has the cosine asked for. Of the pairs that only just have it, each
-    search misses about 1 - ``recall``, and fewer of closer ones; a pair that one of its two
-    searches finds still joins their groups. ``recall=1`` finds all pairs at a much higher cost.
+    Every pair linked has the cosine asked for, and by default all such pairs are found. With a
+    ``recall`` below 1 searches visit far fewer cells and miss about that share of the pairs that
+    only just have the cosine, fewer of closer ones. A pair that one of its two searches finds
+    still joins their groups, but counts in ``n_links`` of that one alone.
     There are enough codewords for about ``cell_mean`` vectors a cell, at most ``most_codewords``
     per half, fitted to a sample of about 32 vectors a codeword, at least 8,192.
     """
@@ -209,6 +212,6 @@ def link_near_vectors(
     )
 
 
-def near_copies_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of embeddings of one label with a cosine of 0.98 or more."""
-    return link_near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+def near_copies_of_embeddings(spark: SparkSession, root: str, recall: float = 0.999) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more, found with the given recall."""
+    return link_near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), recall=recall)
