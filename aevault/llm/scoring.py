@@ -14,6 +14,8 @@ the part of the automaton that its texts can reach, and traverses it for all its
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,33 +83,99 @@ def _state_keys(levels: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
     return keys[order_of], order_of
 
 
-def _traverse(levels: list[tuple], totals: list[np.ndarray], followers: list[np.ndarray], tokens: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
-    """log10 weight of each token's step under the word counts alone and under the full automaton.
+@dataclass
+class Automaton:
+    """The part of the model that a block can reach. State 0 has seen nothing; it has an arc for every word.
+
+    ``arcs`` holds ``state * words + word`` in order, with the log10 weight and the next
+    state of each arc; the first ``words`` of them leave state 0.
+    """
+
+    words: int
+    arcs: np.ndarray
+    weight: np.ndarray
+    to: np.ndarray
+    failure: np.ndarray
+    fallback: np.ndarray
+
+
+def _automaton(levels: list[tuple], totals: list[np.ndarray], followers: list[np.ndarray], base: np.ndarray) -> Automaton:
+    """States and arcs from the n-grams of a block, the corpus counts of these and of their next tokens.
 
-    The step of each distinct (state, token) is resolved once: by the state's arc where
-    training saw the token there, else by the failure arc and the lower state's step.
+    A weight mixes the n-gram's share with the weight of the same step one state below.
     """
     words, at = levels[0]
-    base = np.log10((totals[0] + 1.0) / (tokens + kinds + 1.0))[at]
-    step = base
+    first_state = 1 + np.cumsum([0, *[len(grams) for grams, _ in levels[:-1]]])
+    arcs, weights = [np.arange(len(words))], [base]
+    to = [np.where(totals[0] > 0, 1 + arcs[0], 0) if len(levels) > 1 else np.zeros(len(words), np.int64)]
+    failure, fallback = [np.zeros(1)], [np.zeros(1, np.int64)]
+    lower = base
     for n in range(1, len(levels)):
-        grams, at = levels[n]
-        seen = totals[n]
-        here = np.flatnonzero(at >= 0)
+        grams, ends = levels[n]
+        here = np.flatnonzero(ends >= 0)
         place = np.zeros(len(grams), np.int64)
-        place[at[here]] = here
-        state = levels[n - 1][1][place - 1]
+        place[ends[here]] = here
+        state, below = _states(levels, n), levels[n - 1][1][place]
         visits, escapes = totals[n - 1][state], followers[n - 1][state]
-        lower = step[place]
-        known = visits > 0
-        failure = np.zeros(len(grams))
-        failure[known] = np.log10(escapes[known] / (visits[known] + escapes[known]))
-        arc = failure + lower
-        hit = seen > 0
-        arc[hit] = np.log10((seen[hit] + escapes[hit] * 10.0 ** lower[hit]) / (visits[hit] + escapes[hit]))
-        step = step.copy()
-        step[here] = arc[at[here]]
-    return base, step
+        seen = totals[n] > 0
+        weight = np.zeros(len(grams))
+        mixed = totals[n][seen] + escapes[seen] * 10.0 ** lower[below[seen]]
+        weight[seen] = np.log10(mixed / (visits + escapes)[seen])
+        arcs.append((first_state[n - 1] + state[seen]) * len(words) + at[place[seen]])
+        weights.append(weight[seen])
+        longest = n + 1 < len(levels)
+        to.append(first_state[n] + np.flatnonzero(seen) if longest else first_state[n - 1] + below[seen])
+        lower = weight
+    for n in range(len(levels) - 1):
+        grams, ends = levels[n]
+        here = np.flatnonzero(ends >= 0)
+        place = np.zeros(len(grams), np.int64)
+        place[ends[here]] = here
+        failure.append(np.log10(np.maximum(followers[n], 1) / np.maximum(totals[n] + followers[n], 1)))
+        fallback.append(first_state[n - 1] + levels[n - 1][1][place] if n else np.zeros(len(grams), np.int64))
+    order_of = np.argsort(np.concatenate(arcs), kind="stable")
+    joined = [np.concatenate(parts)[order_of] for parts in (arcs, weights, to)]
+    return Automaton(len(words), *joined, np.concatenate(failure), np.concatenate(fallback))
+
+
+def _traverse(model: Automaton, tokens: np.ndarray, first: np.ndarray, order: int, stretch: int = 512) -> np.ndarray:
+    """log10 weight of each text, from one left-to-right walk through the automaton.
+
+    Texts are walked side by side, one token a step, long ones in stretches. A state is
+    known from the ``order`` - 1 tokens before it, so each stretch starts that much earlier
+    and adds weights from its own first token on.
+    """
+    lengths = np.diff(first)
+    pieces = -(-lengths // stretch)
+    text = np.repeat(np.arange(len(lengths)), pieces)
+    start = first[text] + stretch * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    end = np.minimum(start + stretch, first[text + 1])
+    at = np.maximum(start - (order - 1), first[text])
+    by_length = np.argsort(at - end, kind="stable")
+    text, start, end, at = text[by_length], start[by_length], end[by_length], at[by_length]
+    state, score = np.zeros(len(text), np.int64), np.zeros(len(text))
+    walking = len(text)
+    while True:
+        while walking and at[walking - 1] >= end[walking - 1]:
+            walking -= 1
+        if not walking:
+            return np.bincount(text, weights=score, minlength=len(lengths))
+        token = tokens[at[:walking]]
+        step = np.zeros(walking)
+        arc = token.copy()
+        looking = np.flatnonzero(state[:walking])
+        while len(looking):
+            wanted = state[looking] * model.words + token[looking]
+            found = np.minimum(np.searchsorted(model.arcs, wanted), len(model.arcs) - 1)
+            hit = model.arcs[found] == wanted
+            arc[looking[hit]] = found[hit]
+            looking = looking[~hit]
+            step[looking] += model.failure[state[looking]]
+            state[looking] = model.fallback[state[looking]]
+            looking = looking[state[looking] > 0]
+        score[:walking] += np.where(at[:walking] >= start[:walking], step + model.weight[arc], 0.0)
+        state[:walking] = model.to[arc]
+        at[:walking] += 1
 
 
 def score_texts(df: DataFrame, learn: Column, text: str = "text", order: int = 2, block_bytes: int = 8 << 20) -> DataFrame:
@@ -163,14 +231,15 @@ def score_texts(df: DataFrame, learn: Column, text: str = "text", order: int = 2
         totals = _by_level(blocks.read_answers(got.filter(pa.array(~of_states)), keys, parts), order_of, levels)
         states, order_of = _state_keys(levels)
         followers = _by_level(blocks.read_answers(got.filter(pa.array(of_states)), states, parts), order_of, levels[:-1]) if order > 1 else []
-        base, step = _traverse(levels, totals, followers, tokens, kinds)
+        base = np.log10((totals[0] + 1.0) / (tokens + kinds + 1.0))
         _, first = _tokens(table["text"])
-        known = (totals[0] > 0)[levels[0][1]]
+        words = levels[0][1]
+        known = (totals[0] > 0)[words]
         out = {n: table[n] for n in names}
         out["n_tokens"] = pa.array(np.diff(first), pa.int64())
         out["n_known"] = pa.array(np.add.reduceat(known.astype(np.int64), first[:-1]), pa.int64())
-        out["base_score"] = pa.array(np.add.reduceat(base, first[:-1]))
-        out["score"] = pa.array(np.add.reduceat(step, first[:-1]))
+        out["base_score"] = pa.array(np.add.reduceat(base[words], first[:-1]))
+        out["score"] = pa.array(_traverse(_automaton(levels, totals, followers, base), words, first, order))
         return pa.table(out)
 
     asked = blocks.per_block(dealt, ask, blocks.ASK)

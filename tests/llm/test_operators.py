@@ -102,6 +102,24 @@ def test_scores_add_up_and_follow_the_word_counts(spark):
     assert learnt.score > learnt.base_score
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_are_those_of_the_written_out_model(spark, order):
+    texts = {i + 1: [*_words(t), None] for i, t in enumerate(TEXTS)}
+    grams = Counter(tuple(t[i - n : i]) for d, t in texts.items() if d < 12 for n in range(1, order + 1) for i in range(n, len(t) + 1))
+    followers = Counter(g[:-1] for g in grams)
+    total = sum(n for g, n in grams.items() if len(g) == 1)
+
+    def chance(context: tuple, token) -> float:
+        if not context:
+            return (grams[(token,)] + 1) / (total + followers[()] + 1)
+        lower, seen = chance(context[1:], token), followers[context]
+        return (grams[(*context, token)] + seen * lower) / (grams[context] + seen) if seen else lower
+
+    found = scoring.score_texts(_documents(spark).where("doc_id is not null"), F.col("doc_id") < 12, order=order, block_bytes=9000)
+    want = {d: sum(np.log10(chance(tuple(t[max(0, i - order + 1) : i]), t[i])) for i in range(len(t))) for d, t in texts.items()}
+    assert {r.doc_id: r.score for r in found.collect()} == pytest.approx(want)
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_scores_are_the_same_for_one_block_and_many(spark, order):
     df = _documents(spark).where("doc_id is not null")
