@@ -24,6 +24,8 @@ from aevault.session import ensure_checkpoint_dir
 _POSITION_BITS = 33
 _COPY = "__aev_copy"
 _COPIES = "__aev_copies"
+_NTH = "__aev_nth"
+_VALUE = "__aev_value"
 _POS = "__aev_pos"
 _PART = "__aev_part"
 _OFFSET = "__aev_offset"
@@ -69,12 +71,40 @@ def add_surrogate_key(
 
 def _numbered_copies(df: DataFrame) -> DataFrame:
     """The rows of ``df`` with a number that tells identical rows apart."""
+    return _each_copy(df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(_COPIES)))
+
+
+def _each_copy(counted: DataFrame) -> DataFrame:
+    """Each row as often as its count says, with the number of the copy."""
     last = F.col(_COPIES) - 1
-    counted = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(_COPIES))
     chunks = counted.withColumn(_COPY, F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(_CHUNK).cast("bigint"))))
     return chunks.withColumn(_COPY, F.explode(F.sequence(F.col(_COPY), F.least(F.col(_COPY) + (_CHUNK - 1), last)))).drop(_COPIES)
 
 
+def keyed_changes(old: DataFrame, fresh: DataFrame, key: str, last: int) -> tuple[DataFrame, DataFrame | None]:
+    """What turns the keyed rows ``old`` into the rows ``fresh``, whose keys are not known yet.
+
+    Returns the rows to add, with keys from ``last`` + 1 on, and the keys of the rows to
+    remove (None if there are none). A row that is in both keeps its key, copies one by one; where copies become
+    fewer, those with the highest keys go. Rows are compared by their counts, so a value
+    that a third of the rows hold is never gathered in one task.
+    """
+    ensure_checkpoint_dir(old.sparkSession)
+    columns = [c for c in old.columns if c != key]
+    sides = old.select(*columns, F.lit(-1).alias(_COPIES)).union(fresh.select(*columns, F.lit(1)))
+    changed = sides.groupBy(*columns).agg(F.sum(_COPIES).alias(_COPIES)).where(F.col(_COPIES) != 0).checkpoint()
+    more = _each_copy(changed.where(F.col(_COPIES) > 0)).withColumnRenamed(_COPY, _NTH)
+    added = add_surrogate_key(more, key, columns, distinct=True).select(key, *columns).withColumn(key, F.col(key) + last)
+    fewer = changed.where(F.col(_COPIES) < 0).select(F.struct(*columns).alias(_VALUE), _COPIES, F.monotonically_increasing_id().alias(_PART))
+    if fewer.isEmpty():
+        return added, None
+    found = old.select(key, F.struct(*columns).alias(_VALUE)).join(sized_for_broadcast(fewer), _VALUE).select(_PART, key, _COPIES)
+    ranked = add_surrogate_key(found, _POS, [_PART, key], distinct=True)
+    ends = ranked.groupBy(_PART).agg(F.max(_POS).alias(_OFFSET))
+    removed = ranked.join(ends, _PART).where(F.col(_POS) - F.col(_OFFSET) > F.col(_COPIES)).select(key)
+    return added, removed
+
+
 def build_dimension(df: DataFrame, cols: Sequence[str], key: str, order_by: Sequence[str] | None = None) -> DataFrame:
     """Distinct values of ``cols`` (null counts as a value), numbered by ``order_by``."""
     return add_surrogate_key(df.select(*cols).distinct(), key, list(order_by or cols), distinct=True)

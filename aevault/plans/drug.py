@@ -114,8 +114,8 @@ def ingredient_dim(lines: DataFrame) -> DataFrame:
     return build_dimension(ai, ["active_ingredient"], "ingredient_id")
 
 
-def admin(lines: DataFrame, names: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """Administration fact: each drug row with drug and ingredient keys and dosing."""
+def admin_rows(lines: DataFrame, names: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """Administration fact without its key: each drug row with drug and ingredient keys and dosing."""
     rows = repaired_lines(lines).select(
         F.col("primaryid").alias("case_id"),
         "drugname",
@@ -135,24 +135,34 @@ def admin(lines: DataFrame, names: DataFrame, ingredients: DataFrame) -> DataFra
     )
     rows = attach_key(rows, names, {"drugname": "drug_name"}, "drug_id")
     rows = attach_key(rows, ingredients, {"prod_ai": "active_ingredient"}, "ingredient_id")
-    return add_surrogate_key(rows.select(*ADMIN_COLUMNS), "admin_id", list(ADMIN_COLUMNS))
+    return rows.select(*ADMIN_COLUMNS)
 
 
-def reaction_fact(reactions: DataFrame, cases: DataFrame) -> DataFrame:
+def admin(lines: DataFrame, names: DataFrame, ingredients: DataFrame) -> DataFrame:
+    return add_surrogate_key(admin_rows(lines, names, ingredients), "admin_id", list(ADMIN_COLUMNS))
+
+
+def reaction_rows(reactions: DataFrame, cases: DataFrame) -> DataFrame:
     """Each reaction with each case row of its version; orphans keep a null case."""
     c = cases.select(F.col("case_id"))
     r = reactions.select("primaryid", F.col("pt").alias("reaction"), F.col("drug_rec_act").alias("recur_reaction"))
-    rows = r.join(c, r["primaryid"] == c["case_id"], "left").select("case_id", "reaction", "recur_reaction")
-    return add_surrogate_key(rows, "reaction_id", ["case_id", "reaction", "recur_reaction"])
+    return r.join(c, r["primaryid"] == c["case_id"], "left").select("case_id", "reaction", "recur_reaction")
 
 
-def diagnosis(indications: DataFrame, admins: DataFrame) -> DataFrame:
+def reaction_fact(reactions: DataFrame, cases: DataFrame) -> DataFrame:
+    return add_surrogate_key(reaction_rows(reactions, cases), "reaction_id", ["case_id", "reaction", "recur_reaction"])
+
+
+def diagnosis_rows(indications: DataFrame, admins: DataFrame) -> DataFrame:
     """Each indication with each administration of the drug it names (null if none)."""
     a = admins.select("admin_id", F.col("case_id").alias("__case"), F.col("drug_seq").alias("__seq"))
     i = indications.select("primaryid", "indi_drug_seq", F.col("indi_pt").alias("diagnosis"))
     cond = (i["primaryid"] == a["__case"]) & (i["indi_drug_seq"] == a["__seq"])
-    rows = i.join(a, cond, "left").select("admin_id", "diagnosis")
-    return add_surrogate_key(rows, "diagnosis_id", ["admin_id", "diagnosis"])
+    return i.join(a, cond, "left").select("admin_id", "diagnosis")
+
+
+def diagnosis(indications: DataFrame, admins: DataFrame) -> DataFrame:
+    return add_surrogate_key(diagnosis_rows(indications, admins), "diagnosis_id", ["admin_id", "diagnosis"])
 
 
 def latest_versions(demo: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from aevault import schemas
 from aevault.sources.raw import validate_schema
@@ -35,16 +36,20 @@ def replace_table(df: DataFrame, name: str, bucket_by: str | None = None, bucket
     if spark.catalog.tableExists(name) and _shape(spark, name) != ([(f.name, f.dataType) for f in df.schema], n, bucket_by):
         spark.sql(f"DROP TABLE {name}")
     if not spark.catalog.tableExists(name):
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-        clustered = f" CLUSTERED BY (`{bucket_by}`) SORTED BY (`{bucket_by}`) INTO {n} BUCKETS" if bucket_by else ""
         *namespace, short = name.replace("`", "").split(".")
         folder = spark.catalog.getDatabase(namespace[0] if namespace else spark.catalog.currentDatabase()).locationUri
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{clustered} LOCATION '{folder.rstrip('/')}/{short}'")
+        _create(spark, name, df.schema, f"{folder.rstrip('/')}/{short}", n, bucket_by)
     df.write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+def _create(spark: SparkSession, name: str, schema: StructType, folder: str, buckets: int = 0, bucket_by: str | None = None) -> None:
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    clustered = f" CLUSTERED BY (`{bucket_by}`) SORTED BY (`{bucket_by}`) INTO {buckets} BUCKETS" if bucket_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{clustered} LOCATION '{folder}'")
+
+
 def attach_table(spark: SparkSession, name: str, ddl: str) -> None:
     """Make table ``name`` known to this catalog if it is not, with the rows that its folder holds already."""
     if not spark.catalog.tableExists(name):
@@ -59,27 +64,49 @@ def write_beside(df: DataFrame, name: str) -> str:
     A table has two folders in its namespace and shows one of them. Its rows stay as they
     are, and ``df`` may read them, until ``show_folder`` turns the table to the new rows.
     """
-    spark = df.sparkSession
+    folder = _other_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(folder)
+    return folder
+
+
+def _other_folder(spark: SparkSession, name: str) -> str:
+    """The folder of table ``name`` that it does not show."""
     *namespace, short = name.replace("`", "").split(".")
     base = spark.catalog.getDatabase(namespace[0] if namespace else spark.catalog.currentDatabase()).locationUri.rstrip("/")
     shown = _about(spark, name)["Location"].rstrip("/") if spark.catalog.tableExists(name) else ""
-    folder = f"{base}/{short}" if shown.endswith(f"/{short}__spare") else f"{base}/{short}__spare"
-    df.write.mode("overwrite").parquet(folder)
+    return f"{base}/{short}" if shown.endswith(f"/{short}__spare") else f"{base}/{short}__spare"
+
+
+def write_beside_in_buckets(df: DataFrame, name: str) -> str:
+    """``write_beside`` for a stored table whose bucketing, if it has any, the new rows keep."""
+    spark = df.sparkSession
+    _, buckets, column = _shape(spark, name)
+    if not column:
+        return write_beside(df, name)
+    folder = _other_folder(spark, name)
+    writing = f"{name.rstrip('`')}__writing`"
+    spark.sql(f"DROP TABLE IF EXISTS {writing}")
+    _create(spark, writing, df.schema, folder, buckets, column)
+    df.repartition(buckets, column).write.insertInto(writing, overwrite=True)
+    spark.sql(f"DROP TABLE {writing}")
     return folder
 
 
+def turn_to(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Let a stored table show the rows in ``folder``, with its columns and bucketing: one change of the catalog."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def show_folder(spark: SparkSession, name: str, folder: str, ddl: str) -> DataFrame:
     """Let table ``name``, with the declared columns, show the rows in ``folder``: one change of the catalog."""
     declared = [(f.name, f.dataType) for f in schemas.struct(ddl)]
     if spark.catalog.tableExists(name) and _shape(spark, name) != (declared, 0, None):
         spark.sql(f"DROP TABLE {name}")
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
-    else:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.struct(ddl))
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{folder}'")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    if not spark.catalog.tableExists(name):
+        _create(spark, name, schemas.struct(ddl), folder)
+    return turn_to(spark, name, folder)
 
 
 def _about(spark: SparkSession, name: str) -> dict[str, str]:

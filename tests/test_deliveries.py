@@ -67,6 +67,89 @@ def test_a_first_merge_reports_its_rows(spark, layers):
     assert [tuple(r) for r in report] == [("drug_demo", 4, 6, 2, 8), *[(t, 2, 3, 1, 4) for t in CHILD]]
 
 
+def _reports(spark, versions: dict[int, str], copies: int = 2):
+    """Reports of two drugs, whose sender, second drug and reaction are named by the given text."""
+    demo = [{"primaryid": v, "caseid": v // 10, "mfr_sndr": s, "age": 40, "age_cod": "YR"} for v, s in versions.items() for _ in range(2)]
+    lines = [{"primaryid": v, "drug_seq": q, "drugname": d, "prod_ai": d} for v, s in versions.items() for q, d in ((1, "BASE"), (2, s))]
+    indications = [{"primaryid": v, "indi_drug_seq": q, "indi_pt": "Pain"} for v in versions for q in (1, 2, *[99] * copies)]
+    return {
+        "drug_demo": raw(spark, "drug_demo", demo),
+        "drug_lines": raw(spark, "drug_lines", lines),
+        "drug_reactions": raw(spark, "drug_reactions", [{"primaryid": v, "pt": s} for v, s in versions.items()]),
+        "drug_outcomes": raw(spark, "drug_outcomes", [{"primaryid": v, "outc_cod": "DE"} for v in versions if v % 20 > 10]),
+        "drug_indications": raw(spark, "drug_indications", indications),
+    }
+
+
+def _warehouse(spark, layers):
+    return {n: spark.table(f"{layers.warehouse}.{n}") for n in jobs.DRUG_KEYS}
+
+
+def _named(tables):
+    """The rows of each table by key, with the keys of other tables replaced by the rows that they name."""
+    held = {n: [r.asDict() for r in t.collect()] for n, t in tables.items()}
+    rows = {n: {r[jobs.DRUG_KEYS[n]]: r for r in held[n]} for n in held}
+    for r in held["drug_case"]:
+        r["manu_id"] = rows["drug_maker"][r["manu_id"]]["drug_manu"]
+    for r in held["drug_admin"]:
+        r["drug_id"] = r["drug_id"] and rows["drug_name_dim"][r["drug_id"]]["drug_name"]
+        r["ingredient_id"] = rows["drug_ingredient_dim"][r["ingredient_id"]]["active_ingredient"]
+    for r in held["drug_diagnosis"]:
+        drug = rows["drug_admin"].get(r["admin_id"])
+        r["admin_id"] = drug and (drug["case_id"], drug["drug_seq"])
+    keys = {"manu_id", "patient_id", "event_id", "drug_id", "ingredient_id", "admin_id", "reaction_id", "diagnosis_id"}
+    return {n: sorted((r[k], repr({c: v for c, v in r.items() if c != k or k not in keys})) for r in held[n]) for n, k in jobs.DRUG_KEYS.items()}
+
+
+def _values(named):
+    return {n: sorted(v for _, v in rows) for n, rows in named.items()}
+
+
+def test_a_refreshed_warehouse_keeps_its_keys_and_equals_a_new_build(spark, layers, monkeypatch):
+    jobs.build_drug_tables(spark, _reports(spark, {11: "F", 21: "G", 31: None, 41: "F"}), layers)
+    before = _named(_warehouse(spark, layers))
+    delivery = _reports(spark, {21: "G", 41: "A", 51: "B"})
+
+    turned = []
+
+    def stop_at_sixth(spark, name, folder):
+        if len(turned) == 5:
+            raise RuntimeError("stopped")
+        turned.append(name)
+        return turn(spark, name, folder)
+
+    turn = deliveries.turn_to
+    monkeypatch.setattr(deliveries, "turn_to", stop_at_sixth)
+    with pytest.raises(RuntimeError):
+        deliveries.refresh_drug_warehouse(spark, delivery, layers)
+    monkeypatch.undo()
+    deliveries.refresh_drug_warehouse(spark, delivery, layers)
+    after = _named(_warehouse(spark, layers))
+
+    name = f"{layers.warehouse}_new"
+    whole = jobs.build_drug_tables(spark, _reports(spark, {11: "F", 21: "G", 31: None, 41: "A", 51: "B"}), jobs.Layers(name, name, f"{layers.location}/new"))
+    assert _values(after) == _values(_named(whole))
+    for table, rows in after.items():
+        had, highest = set(before[table]), max(k for k, _ in before[table])
+        assert all(r in had or r[0] > highest or table == "drug_case" for r in rows), table
+        assert len({k for k, _ in rows}) == len(rows) or table == "drug_case", table
+
+    report = {r.table_name: tuple(r)[1:] for r in deliveries.refresh_drug_warehouse(spark, delivery, layers).collect()}
+    assert _named(_warehouse(spark, layers)) == after
+    assert report["drug_case"] == (10, 0, 10)
+
+
+def test_keys_of_removed_rows_are_not_given_again(spark, layers):
+    jobs.build_drug_tables(spark, _reports(spark, {11: "F", 21: "G"}), layers)
+    highest = max(r.diagnosis_id for r in spark.table(f"{layers.warehouse}.drug_diagnosis").collect())
+    deliveries.refresh_drug_warehouse(spark, _reports(spark, {21: "G"}, copies=0), layers)
+    assert spark.table(f"{layers.warehouse}.drug_diagnosis").count() == 6
+    report = deliveries.refresh_drug_warehouse(spark, _reports(spark, {31: "G"}, copies=1), layers).collect()
+    assert {r.table_name: tuple(r)[1:] for r in report}["drug_diagnosis"] == (6, 3, 9)
+    keys = sorted(r.diagnosis_id for r in spark.table(f"{layers.warehouse}.drug_diagnosis").collect())
+    assert keys[-3:] == [highest + 1, highest + 2, highest + 3]
+
+
 SYMPTOMS = ",".join(schemas.column_names(schemas.VAX_SYMPTOMS))
 DOSES = ",".join(schemas.column_names(schemas.VAX_DOSES)).upper()
 
