@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aevault.operators.keys import add_surrogate_key, attach_key, build_dimension
+from aevault.operators.keys import add_surrogate_key, attach_key, build_dimension, sized_for_broadcast
 from tests.helpers import bag
 
 
@@ -72,3 +72,10 @@ def test_lookup_beyond_the_broadcast_bound_gives_the_same_rows(spark):
         return df._jdf.queryExecution().logical().toString().count("strategy=broadcast")
 
     assert hints(small) == hints(large) + 1
+
+
+def test_a_table_beyond_the_broadcast_bound_is_not_broadcast_for_its_small_files(spark):
+    ids = spark.range(0, 100)
+    joined = spark.range(0, 50).join(sized_for_broadcast(ids, max_rows=10), "id", "left_semi")
+    assert joined.count() == 50
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
