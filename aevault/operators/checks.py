@@ -13,8 +13,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 REPORT_COLUMNS = ("check", "rows", "violations", "passed")
+# From so many text columns on, their digest is shorter than they are.
+DIGEST_COLUMNS = 4
 
 
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,16 +43,27 @@ def duplicate_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     """One row: ``rows`` and ``distinct_rows`` over ``cols`` (all columns by default).
 
     Nulls in the same column compare equal. One grouped aggregate with map-side
-    combining, then a global sum.
+    combining, then a global sum. Where there are many text columns, their SHA-256 digest
+    is grouped in their place, so that long rows are neither moved nor held.
     """
     cols = list(cols or df.columns)
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    text = [f.name for f in df.schema if f.name in cols and f.dataType == StringType()]
+    keys = [F.col(f"`{c}`") for c in cols]
+    if len(text) >= DIGEST_COLUMNS:
+        keys = [*[F.col(f"`{c}`") for c in cols if c not in text], _text_digest(text).alias("__text")]
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     return groups.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )
 
 
+def _text_digest(cols: Sequence[str]) -> Column:
+    """SHA-256 of the texts, each after its length, so that no two rows of texts are written alike."""
+    parts = [F.concat(F.octet_length(f"`{c}`").cast("string"), F.lit(":"), F.col(f"`{c}`")) for c in cols]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(p, F.lit("-")) for p in parts]), 256))
+
+
 def check_duplicates(df: DataFrame, name: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Rows against distinct rows over ``cols``; leave generated keys out of ``cols``."""
     return _with_passed(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from aevault.operators.checks import (
     check_duplicates,
     check_foreign_key,
     check_primary_key,
     code_audit,
+    duplicate_counts,
     relationship,
     value_domain,
 )
@@ -78,3 +81,12 @@ def test_staging_key_profile_on_built_tables(spark):
         ("drug_lines", "primaryid,drug_seq"): (2, 1, False),
         ("drug_outcomes", "primaryid,outc_cod"): (2, 2, True),
     }
+
+
+def test_rows_of_many_texts_are_told_apart_without_moving_the_texts(spark):
+    rows = [(1, "a", None, "", "b"), (1, None, "a", "", "b"), (1, "a", "", None, "b"), (1, "a1:b", "", "", ""), (1, "a", "b", "", ""), (1, "a", None, "", "b"), (None, None, None, None, None)]
+    df = spark.createDataFrame([*rows, rows[-1]], "n long, t1 string, t2 string, t3 string, t4 string")
+    counts = duplicate_counts(df)
+    assert tuple(counts.first()) == (8, 6)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(n#" in plan and not re.search(r"hashpartitioning\([^)]*t1#", plan)
