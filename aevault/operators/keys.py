@@ -10,6 +10,8 @@ per-partition counts (one row per partition, so small enough to broadcast) turns
 positions into global numbers. Rows that are identical in every column are counted first
 and told apart by a copy number, last in the order, so even a value held by a third of the
 rows spreads over many partitions, and a task that runs again places every row as before.
+Wide rows are counted so only if one of them has very many copies; a few copies may share a
+partition, where it does not matter which of them takes which number.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ _POS = "__aev_pos"
 _PART = "__aev_part"
 _OFFSET = "__aev_offset"
 
-# Copies of one row that are numbered in one step.
+# Copies of one row that are numbered in one step, and that one task may hold.
 _CHUNK = 10_000
+# From so many columns on, a hash of each row is counted first, since moving rows costs more.
+_WIDE = 7
 
 # Dimensions up to this many rows and bytes of values are broadcast to the join; larger
 # ones are joined by shuffle, where adaptive execution still splits skewed keys.
@@ -56,7 +60,7 @@ def add_surrogate_key(
     columns = list(df.columns)
     rest = [c for c in columns if c not in order_by]
     order = [F.col(c).asc_nulls_first() for c in [*order_by, *rest]]
-    rows = df.withColumn(_COPY, F.lit(0)) if distinct else _numbered_copies(df)
+    rows = df.withColumn(_COPY, F.lit(0)) if distinct or _few_copies(df) else _numbered_copies(df)
     order.append(F.col(_COPY))
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop(_COPY).withColumn(_POS, F.monotonically_increasing_id())
     positioned = ranged.checkpoint(eager=True)
@@ -69,6 +73,14 @@ def add_surrogate_key(
     return keyed.select((F.col(_OFFSET) + local + 1).cast("bigint").alias(name), *[F.col(c) for c in columns])
 
 
+def _few_copies(df: DataFrame) -> bool:
+    """Whether no row of ``df``, if it is wide, has so many copies that they must be spread."""
+    if len(df.columns) < _WIDE:
+        return False
+    same = df.groupBy(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])).agg(F.count(F.lit(1)).alias(_COPIES))
+    return (same.agg(F.max(_COPIES)).first()[0] or 0) <= _CHUNK
+
+
 def _numbered_copies(df: DataFrame) -> DataFrame:
     """The rows of ``df`` with a number that tells identical rows apart."""
     return _each_copy(df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(_COPIES)))

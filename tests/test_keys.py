@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from aevault.operators import keys
 from aevault.operators.keys import add_surrogate_key, attach_key, build_dimension, sized_for_broadcast
 from tests.helpers import bag
 
@@ -79,3 +80,17 @@ def test_a_table_beyond_the_broadcast_bound_is_not_broadcast_for_its_small_files
     joined = spark.range(0, 50).join(sized_for_broadcast(ids, max_rows=10), "id", "left_semi")
     assert joined.count() == 50
     assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_wide_rows_are_counted_whole_only_if_one_has_very_many_copies(spark, monkeypatch):
+    values = [F.when(F.col("id") % 7 != i, F.col("id") % (i + 2)).alias(f"c{i}") for i in range(8)]
+    df = spark.range(0, 400).select(*values).union(spark.range(0, 30).select(*[F.lit(1)] * 8))
+    expected = bag(_numbered(df, df.columns).select("k", *df.columns).collect())
+    counted = []
+    numbered = keys._numbered_copies
+    monkeypatch.setattr(keys, "_numbered_copies", lambda rows: counted.append(rows) or numbered(rows))
+    assert bag(add_surrogate_key(df, "k", ["c0"]).collect()) == expected
+    assert not counted
+    monkeypatch.setattr(keys, "_CHUNK", 20)
+    assert bag(add_surrogate_key(df, "k", ["c0"]).collect()) == expected
+    assert len(counted) == 1
