@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aevault.operators.compare import commonest
+from aevault.operators.keys import attach_key, build_dimension, sized_for_broadcast
 from aevault.operators.pairs import pairs_within
 from aevault.plans.drug import latest_rows, repaired_lines
 
@@ -64,31 +65,40 @@ def interaction_signal(demo: DataFrame, lines: DataFrame, reactions: DataFrame,
     of these cases; the number ``expected`` among the cases naming both, if the odds that each
     ingredient alone adds to those of cases naming neither just added up; ``omega``, the
     logarithm (base 2) of their ratio, each raised by a half; its lower 95 % bound, and
-    ``signal`` where that is above 0. Ingredient and reaction are counted first, and only
-    ingredients that enough cases name with a reaction form pairs for it.
+    ``signal`` where that is above 0. Ingredients and reactions are numbered in code point
+    order first, so that the many pairs that are counted are pairs of numbers.
     """
-    ids = latest_rows(demo, ["primaryid"])
+    ids = latest_rows(demo, ["primaryid"]).hint("merge")
     count = F.count(F.lit(1))
-    named = lines.where("prod_ai IS NOT NULL").select("primaryid", F.col("prod_ai").alias("ingredient")).distinct().join(ids, "primaryid", "left_semi")
-    terms = reactions.where("pt IS NOT NULL").select("primaryid", F.col("pt").alias("reaction")).distinct().join(ids, "primaryid", "left_semi")
-    both = named.join(terms, "primaryid")
-    with_term = both.groupBy("ingredient", "reaction").agg(count.alias("n")).where(F.col("n") >= min_reports)
-    frequent = both.join(with_term, ["ingredient", "reaction"], "left_semi")
-
-    def paired(df: DataFrame, on: list[str]) -> DataFrame:
-        a, b = df.withColumnRenamed("ingredient", "ingredient_a"), df.withColumnRenamed("ingredient", "ingredient_b")
-        return a.join(b, on).where("ingredient_a < ingredient_b")
-
-    out = paired(frequent, ["primaryid", "reaction"]).groupBy("ingredient_a", "ingredient_b", "reaction").agg(count.alias("reports"))
-    out = out.where(F.col("reports") >= min_reports)
-    likely = named.join(with_term.select("ingredient").distinct(), "ingredient", "left_semi")
-    out = out.join(paired(likely, ["primaryid"]).groupBy("ingredient_a", "ingredient_b").agg(count.alias("n_ab")), ["ingredient_a", "ingredient_b"])
-    per_ingredient = named.groupBy("ingredient").agg(count.alias("n"))
-    for side in "ab":
-        name = f"ingredient_{side}"
-        out = out.join(per_ingredient.select(F.col("ingredient").alias(name), F.col("n").alias(f"n_{side}")), name)
-        out = out.join(with_term.select(F.col("ingredient").alias(name), "reaction", F.col("n").alias(f"r_{side}")), [name, "reaction"])
-    out = out.join(terms.groupBy("reaction").agg(count.alias("r_all")), "reaction")
+
+    def numbered(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+        """The different values of ``column`` with their numbers, and the numbers named by each case."""
+        rows = df.where(F.col(column).isNotNull()).select("primaryid", column)
+        values = build_dimension(rows, [column], "number")
+        rows = attach_key(rows, values, {column: column}, "number", how="inner").select("primaryid", "number")
+        return values, rows.join(ids, "primaryid", "left_semi").groupBy("primaryid").agg(F.collect_set("number").alias(column))
+
+    ingredients, named = numbered(lines, "prod_ai")
+    terms_named, terms = numbered(reactions, "pt")
+    both = named.join(terms.hint("merge"), "primaryid").withColumn("reaction", F.explode("pt"))
+
+    def paired(df: DataFrame) -> DataFrame:
+        first = df.withColumn("a", F.explode("prod_ai"))
+        return first.withColumn("b", F.explode(F.filter("prod_ai", lambda x: x > F.col("a"))))
+
+    out = paired(both).groupBy("a", "b", "reaction").agg(count.alias("reports")).where(F.col("reports") >= min_reports)
+    out = out.join(paired(named).groupBy("a", "b").agg(count.alias("n_ab")), ["a", "b"])
+    per_ingredient = named.select(F.explode("prod_ai").alias("x")).groupBy("x").agg(count.alias("n"))
+    per_reaction = terms.select(F.explode("pt").alias("reaction")).groupBy("reaction").agg(count.alias("r_all"))
+    with_term = both.select(F.explode("prod_ai").alias("x"), "reaction").groupBy("x", "reaction").agg(count.alias("r"))
+    with_term = with_term.where(F.col("r") >= min_reports).join(per_ingredient, "x").join(per_reaction, "reaction")
+    for side, more in (("a", ["r_all"]), ("b", [])):
+        single = with_term.select(F.col("x").alias(side), "reaction", F.col("r").alias(f"r_{side}"), F.col("n").alias(f"n_{side}"), *more)
+        out = out.join(single, [side, "reaction"])
+    for number, values, column, name in (("a", ingredients, "prod_ai", "ingredient_a"), ("b", ingredients, "prod_ai", "ingredient_b"), ("reaction", terms_named, "pt", "term")):
+        values = values.select(F.col("number").alias(number), F.col(column).alias(name))
+        out = out.join(sized_for_broadcast(values), number).drop(number)
+    out = out.withColumnRenamed("term", "reaction")
     out = out.crossJoin(F.broadcast(ids.agg(count.alias("n_all"))))
 
     c = F.col

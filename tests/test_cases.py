@@ -74,6 +74,13 @@ def test_interaction_of_two_ingredients(spark):
     assert cases.interaction_signal(demo, lines, always).first().expected == 4.0
 
 
+def test_pairs_of_ingredients_are_counted_as_numbers(spark):
+    demo = _demo(spark, [{"caseid": 1, **EVENT}])
+    signal = cases.interaction_signal(demo, _lines(spark, [(11, 1, "C", "A"), (11, 2, "C", "B")]), _reactions(spark, [(11, "Rash")]), min_reports=1)
+    assert [tuple(r)[:4] for r in signal.collect()] == [("A", "B", "Rash", 1)]
+    assert "hashpartitioning(ingredient" not in signal._jdf.queryExecution().executedPlan().toString()
+
+
 def test_drug_names_are_standardized_until_nothing_changes(spark):
     spellings = {
         "Zelamab®": "ZELAMAB", " zelamab.": "ZELAMAB", "ZELAMAB 20 MG": "ZELAMAB", "Zelamab 2.5 mg. 20 mg .": "ZELAMAB",
