@@ -41,6 +41,8 @@ _WIDE = 7
 # ones are joined by shuffle, where adaptive execution still splits skewed keys.
 DEFAULT_BROADCAST_ROWS = 500_000
 DEFAULT_BROADCAST_BYTES = 64 << 20
+# Up to this many ids alone are broadcast to leave their rows out of a table.
+BROADCAST_IDS = 3_000_000
 
 
 def add_surrogate_key(
@@ -133,6 +135,19 @@ def sized_for_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, m
     return F.broadcast(df) if found["n"] <= max_rows and (found["bytes"] or 0) <= max_bytes else df.hint("merge")
 
 
+def rows_listed(df: DataFrame, listed: DataFrame, key: str, max_ids: int = BROADCAST_IDS) -> DataFrame:
+    """The rows of ``df`` whose id ``key`` is in ``listed``, copies included.
+
+    Only the different ids are compared by shuffle. If few of them are not listed, these are
+    broadcast to leave their rows out, and no whole row moves; otherwise rows and ids are joined by shuffle.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    others = df.select(key).where(F.col(key).isNotNull()).distinct().join(listed.select(key).hint("merge"), key, "left_anti").checkpoint()
+    if others.count() > max_ids:
+        return df.join(listed.select(key).hint("merge"), key, "left_semi").select(df.columns)
+    return df.where(F.col(key).isNotNull()).join(F.broadcast(others), key, "left_anti").select(df.columns)
+
+
 def attach_key(
     fact: DataFrame,
     dim: DataFrame,

@@ -34,7 +34,7 @@ def matchable_cases(demo: DataFrame, lines: DataFrame, reactions: DataFrame) ->
     suspects = lines.where(F.col("role_cod").isin(*SUSPECT_ROLES) & F.col("prod_ai").isNotNull())
     suspects = suspects.groupBy("primaryid").agg(F.collect_set("prod_ai").alias("ingredients"))
     terms = reactions.where(F.col("pt").isNotNull()).groupBy("primaryid").agg(F.collect_set("pt").alias("reactions"))
-    rows = cases.join(suspects, "primaryid").join(terms, "primaryid").drop("primaryid")
+    rows = cases.join(suspects.hint("merge"), "primaryid").join(terms.hint("merge"), "primaryid").drop("primaryid")
     return rows.withColumn("ingredient", F.explode("ingredients")).withColumn("reaction", F.explode("reactions"))
 
 

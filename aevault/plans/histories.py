@@ -112,7 +112,7 @@ def same_events(demo: DataFrame, lines: DataFrame, reactions: DataFrame) -> Data
 def one_version_per_event(demo: DataFrame, events: DataFrame) -> DataFrame:
     """Ids of the report versions to keep: the latest of each event's first case."""
     first = events.where("caseid = event_id").select("caseid")
-    return latest_rows(demo, ["caseid", "primaryid"]).join(first, "caseid", "left_semi").select("primaryid")
+    return latest_rows(demo, ["caseid", "primaryid"]).join(first.hint("merge"), "caseid", "left_semi").select("primaryid")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the histories above.

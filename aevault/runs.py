@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aevault import schemas
+from aevault.operators.keys import rows_listed
 from aevault.session import ensure_checkpoint_dir, shared_dir
 from aevault.sources.sinks import run_id
 from aevault.plans import cases, cross, drug, histories, jobs, listings, profiles, reports, risks, signals, vaccine, views
@@ -308,7 +309,7 @@ def deduplicate_drug_cases(spark: SparkSession, root: str) -> DataFrame:
     events = replace_table(histories.same_events(d.demo, d.lines, d.reactions), f"`{namespace}`.`case_events`")
     kept = replace_table(histories.one_version_per_event(d.demo, events), f"`{namespace}`.`kept_versions`")
     for name, table in _raw(spark, root, *[t for t in schemas.RAW_TABLES if t.startswith("drug_")]).items():
-        replace_table(table.join(kept, "primaryid", "left_semi").select(*table.columns), f"`{namespace}`.`{name}`")
+        replace_table(rows_listed(table, kept, "primaryid"), f"`{namespace}`.`{name}`")
     return events
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aevault.operators import keys
-from aevault.operators.keys import add_surrogate_key, attach_key, build_dimension, sized_for_broadcast
+from aevault.operators.keys import add_surrogate_key, attach_key, build_dimension, rows_listed, sized_for_broadcast
 from tests.helpers import bag
 
 
@@ -94,3 +94,11 @@ def test_wide_rows_are_counted_whole_only_if_one_has_very_many_copies(spark, mon
     monkeypatch.setattr(keys, "_CHUNK", 20)
     assert bag(add_surrogate_key(df, "k", ["c0"]).collect()) == expected
     assert len(counted) == 1
+
+
+def test_listed_rows_stay_where_they_are_if_few_others_are_left_out(spark):
+    rows = spark.createDataFrame([(i, "x") for i in (1, 1, 2, 3, None)], "id long, text string")
+    listed = spark.createDataFrame([(1,), (3,), (9,), (None,)], "id long")
+    for most in (0, 1):
+        assert bag(rows_listed(rows, listed, "id", max_ids=most).collect()) == [(1, "x"), (1, "x"), (3, "x")]
+    assert "hashpartitioning" not in rows_listed(rows, listed, "id")._jdf.queryExecution().executedPlan().toString()
