@@ -6,6 +6,8 @@ point order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,25 +73,32 @@ def case_files(demo: DataFrame, lines: DataFrame, reactions: DataFrame, outcomes
     """One nested document per case: its latest version with drugs, their indications, reactions and outcomes.
 
     An indication belongs to the drug of its version that it numbers; those that number none are
-    listed apart. Lists are in order and never null.
+    listed apart. Lists are in order and never null. Everything of a version meets by its id, so
+    each table is shuffled once, and of the demographics only the columns that are shown.
     """
-    cases = repaired_demo(latest_rows(demo)).select("caseid", "primaryid", "event_dt_num", "age", "age_cod", "sex", "occr_country")
-    ids = cases.select("primaryid")
+    columns = ["caseid", "primaryid", "event_dt_num", "age", "age_cod", "sex", "occr_country"]
+    cases = latest_rows(repaired_demo(demo), columns)
     drugs = repaired_lines(lines).select("primaryid", "drug_seq", F.struct("drug_seq", "role_cod", "drugname", "prod_ai").alias("drug"))
-    drugs = drugs.join(ids, "primaryid", "left_semi").groupBy("primaryid", "drug_seq").agg(F.min("drug").alias("drug"))
-    uses = indications.join(ids, "primaryid", "left_semi").groupBy("primaryid", F.col("indi_drug_seq").alias("drug_seq"))
-    uses = uses.agg(F.array_sort(F.collect_set("indi_pt")).alias("uses"))
-    both = drugs.join(uses, ["primaryid", "drug_seq"], "full")
-    entry = F.struct("drug.*", _or_empty("uses").alias("indications"))
-    lists = both.groupBy("primaryid").agg(
-        F.array_sort(F.collect_list(F.when(F.col("drug").isNotNull(), entry))).alias("drugs"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(F.col("drug").isNull(), F.col("uses")))))).alias("other_indications"),
-    )
-    out = cases.join(lists, "primaryid", "left")
-    out = out.join(_values(reactions, "pt", "reactions"), "primaryid", "left").join(_values(outcomes, "outc_cod", "outcomes"), "primaryid", "left")
-    none = F.array().cast(lists.schema["drugs"].dataType)
-    texts = [F.array_sort(_or_empty(c)).alias(c) for c in ("other_indications", "reactions", "outcomes")]
-    return out.select(*[c for c in cases.columns], F.coalesce("drugs", none).alias("drugs"), *texts)
+    drugs = drugs.repartition("primaryid").groupBy("primaryid", "drug_seq").agg(F.min("drug").alias("drug"))
+    drugs = drugs.groupBy("primaryid").agg(F.collect_list("drug").alias("drugs"))
+    uses = indications.where("indi_pt IS NOT NULL").groupBy("primaryid").agg(F.collect_set(F.struct("indi_drug_seq", "indi_pt")).alias("uses"))
+    out = cases.join(drugs.hint("merge"), "primaryid", "left").join(uses.hint("merge"), "primaryid", "left")
+    for values in (_values(reactions, "pt", "reactions"), _values(outcomes, "outc_cod", "outcomes")):
+        out = out.join(values.hint("merge"), "primaryid", "left")
+    for name, of in (("drugs", drugs), ("uses", uses)):
+        out = out.withColumn(name, F.coalesce(name, F.array().cast(of.schema[name].dataType)))
+
+    def terms(chosen: Callable[[Column], Column]) -> Column:
+        return F.array_sort(F.array_distinct(F.transform(F.filter("uses", chosen), lambda u: u["indi_pt"])))
+
+    def with_uses(d: Column) -> Column:
+        own = terms(lambda u: u["indi_drug_seq"] == d["drug_seq"]).alias("indications")
+        return F.struct(*[d[c].alias(c) for c in ("drug_seq", "role_cod", "drugname", "prod_ai")], own)
+
+    numbers = F.array_compact(F.col("drugs.drug_seq"))
+    others = terms(lambda u: ~F.coalesce(F.array_contains(numbers, u["indi_drug_seq"]), F.lit(False)))
+    texts = [F.array_sort(_or_empty(c)).alias(c) for c in ("reactions", "outcomes")]
+    return out.select(*columns, F.array_sort(F.transform("drugs", with_uses)).alias("drugs"), others.alias("other_indications"), *texts)
 
 
 def same_events(demo: DataFrame, lines: DataFrame, reactions: DataFrame) -> DataFrame:

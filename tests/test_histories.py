@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import re
 
 from aevault import runs, schemas
 from aevault.operators.components import connected_components
@@ -57,6 +58,12 @@ def test_a_case_file_holds_everything_of_the_latest_version(spark):
     assert tuple(second)[-4:] == ([], [], [], [])
 
 
+def test_case_files_shuffle_drugs_by_version_alone(spark):
+    tables = [raw(spark, t, []) for t in ("drug_demo", "drug_lines", "drug_reactions", "drug_outcomes", "drug_indications")]
+    plan = histories.case_files(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(primaryid#\d+L, drug_seq", plan)
+
+
 def test_case_files_are_written_as_one_line_of_json_each(spark, small_root):
     files = runs.drug_case_files(spark, small_root)
     lines = [json.loads(r.value) for r in spark.read.text(files.inputFiles()).collect()]
