@@ -128,10 +128,11 @@ def sized_for_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, m
     """Hint a broadcast when ``df`` is small in rows and in bytes, else a join by shuffle.
 
     Estimates from the size of compressed files would still broadcast some large tables,
-    at many times that size in the driver's memory. At most ``max_rows`` + 1 rows are measured.
+    at many times that size in the driver's memory. Each partition is measured where it is,
+    so no rows are gathered for it.
     """
     size = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(0).cast("bigint"))
-    found = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).first()
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).first()
     return F.broadcast(df) if found["n"] <= max_rows and (found["bytes"] or 0) <= max_bytes else df.hint("merge")
 
 

@@ -102,3 +102,12 @@ def test_listed_rows_stay_where_they_are_if_few_others_are_left_out(spark):
     for most in (0, 1):
         assert bag(rows_listed(rows, listed, "id", max_ids=most).collect()) == [(1, "x"), (1, "x"), (3, "x")]
     assert "hashpartitioning" not in rows_listed(rows, listed, "id")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sizes_are_measured_without_gathering_rows(spark, monkeypatch):
+    df = spark.range(10)
+    limit, taken = type(df).limit, []
+    monkeypatch.setattr(type(df), "limit", lambda self, n: taken.append(n) or limit(self, n))
+    assert "broadcast" in sized_for_broadcast(df, max_rows=10)._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in sized_for_broadcast(df, max_rows=9)._jdf.queryExecution().logical().toString()
+    assert set(taken) == {1}
